@@ -90,10 +90,14 @@ def _regex_escape(ch: str) -> str:
     return "\\x{%X}" % ord(ch)
 
 
+# The white-space characters that trimming removes (Python's ``str.isspace``).
+WS_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
+
 def trim_ws(col: Column) -> Column:
     """Strip leading and trailing white space, tabs and no-break spaces included."""
     col = as_col(col)
-    return F.regexp_replace(col, rf"^{WS}+|{WS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def blank_to_null(col: Column) -> Column:

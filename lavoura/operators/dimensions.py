@@ -44,16 +44,21 @@ def upsert_dim_crop(spark: SparkSession, names: list[str] | tuple[str, ...] = SE
     """Insert crop names (trimmed, lower-cased) that are new; existing ids never change.
 
     A new name takes the next id above the maximum, in list order; repeated
-    names count once.
+    names count once.  The name list lives on the driver already, so only
+    the listed names found in the dimension and its maximum id come back
+    from the cluster; the dimension itself is never collected.
     """
     if existing is None:
         existing = spark.createDataFrame([], CROP_SCHEMA)
-    rows = [(i, n) for i, n in enumerate(names)]
-    listed = spark.createDataFrame(rows, "pos int, raw string").select(
-        "pos", F.lower(trim_ws(F.col("raw"))).alias("nome_padronizado")
-    )
-    firsts = listed.where(F.col("nome_padronizado") != "").groupBy("nome_padronizado").agg(F.min("pos").alias("pos"))
-    return _append_new(existing, firsts, "nome_padronizado", "id_cultura", ["pos"], ["nome_padronizado"])
+    wanted = list(dict.fromkeys(n.strip().lower() for n in names if n and n.strip()))
+    found = existing.agg(
+        F.coalesce(F.max("id_cultura"), F.lit(0)).alias("m"),
+        F.collect_set(F.when(F.col("nome_padronizado").isin(*wanted), F.col("nome_padronizado"))).alias("present"),
+    ).first()
+    present = set(found["present"])
+    new = [n for n in wanted if n not in present]
+    added = spark.createDataFrame([(found["m"] + i + 1, n) for i, n in enumerate(new)], CROP_SCHEMA)
+    return existing.select("id_cultura", "nome_padronizado").unionByName(added)
 
 
 def build_municipality_dimension(municipios: DataFrame, existing: DataFrame | None = None) -> DataFrame:

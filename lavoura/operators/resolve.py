@@ -104,23 +104,43 @@ def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNO
     )
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Checkpoint a lookup and mark it for broadcast when its row count is within ``limit``.
-
-    Above the limit the lookup is returned unmarked and the join falls back
-    to a shuffle join, which adaptive execution can split on skew.
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
+    """Mark a lookup for broadcast when its row count is within ``limit``.
+
+    With ``materialize`` the lookup is first checkpointed to the shared
+    checkpoint folder, so counting it and joining it do not compute it
+    twice; pass ``False`` for inputs that are already stored.  Above the
+    limit the lookup is returned unmarked and the join falls back to a
+    shuffle join, which adaptive execution can split on skew.
     """
-    saved = df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True) if materialize else df
     return F.broadcast(saved) if saved.count() <= limit else saved
 
 
-def attach_crop_id(df: DataFrame, raw_col: str, dim_crop: DataFrame, out: str = "id_cultura") -> DataFrame:
-    """Left-join ``id_cultura`` for the raw crop text in ``raw_col``; rows are never added or lost."""
-    names = df.select(F.col(raw_col).alias("raw"))
-    lookup = small_side(resolve_crop_names(names, dim_crop)).select(
-        F.col("raw").alias("__craw"), F.col("id_cultura").alias(out)
+def attach_crop_id(
+    df: DataFrame,
+    raw_col: str,
+    dim_crop: DataFrame,
+    out: str = "id_cultura",
+    names: DataFrame | None = None,
+    text_out: str | None = None,
+) -> DataFrame:
+    """Left-join ``id_cultura`` for the raw crop text in ``raw_col``; rows are never added or lost.
+
+    The lookup is built from the distinct raw texts of ``names`` (column
+    ``raw``; by default the texts of ``df``), so crop matching and text
+    normalisation run once per distinct text rather than once per row.
+    With ``text_out`` the normalised crop text is attached as well.
+    """
+    names = df.select(F.col(raw_col).alias("raw")) if names is None else names
+    resolved = resolve_crop_names(names, dim_crop).withColumn("__ctext", normalize_text(F.col("raw")))
+    lookup = small_side(resolved).select(
+        F.col("raw").alias("__craw"), F.col("id_cultura").alias(out), "__ctext"
     )
-    return df.join(lookup, df[raw_col] == lookup["__craw"], "left").drop("__craw")
+    joined = df.join(lookup, df[raw_col] == lookup["__craw"], "left").drop("__craw")
+    if text_out is None:
+        return joined.drop("__ctext")
+    return joined.withColumnRenamed("__ctext", text_out)
 
 
 def municipality_code_key(col: Column) -> Column:
@@ -131,7 +151,9 @@ def municipality_code_key(col: Column) -> Column:
 
 def attach_municipality_by_code(df: DataFrame, code_col: str, dim_mun: DataFrame, out: str = "id_municipio") -> DataFrame:
     """Left-join the municipality id whose code equals the first 7 characters of ``code_col``."""
-    lookup = small_side(dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias(out)))
+    lookup = small_side(
+        dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias(out)), materialize=False
+    )
     keyed = df.withColumn("__key", municipality_code_key(F.col(code_col)))
     return keyed.join(lookup, keyed["__key"] == lookup["__code"], "left").drop("__key", "__code")
 
@@ -163,7 +185,9 @@ def attach_municipality_by_name(
 
 def attach_maintainer(df: DataFrame, name_col: str, dim_maint: DataFrame, out: str = "id_mantenedor") -> DataFrame:
     """Left-join the maintainer id by exact trimmed name (case and accents matter)."""
-    lookup = small_side(dim_maint.select(F.col("nome").alias("__mname"), F.col("id_mantenedor").alias(out)))
+    lookup = small_side(
+        dim_maint.select(F.col("nome").alias("__mname"), F.col("id_mantenedor").alias(out)), materialize=False
+    )
     keyed = df.withColumn("__mkey", trim_ws(F.col(name_col)))
     return keyed.join(lookup, keyed["__mkey"] == lookup["__mname"], "left").drop("__mkey", "__mname")
 

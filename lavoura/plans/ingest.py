@@ -85,11 +85,12 @@ def stage_climate_risk(lake: Landing) -> Staged:
         "line_no",
         F.col("geocodigo").alias("cod_municipio_ibge"),
         F.col("nome_cultura"),
-        normalize_text(F.col("nome_cultura")).alias("cultura"),
         trim_ws(F.col("cod_solo")).alias("tipo_solo"),
         *[F.col(c) for c in lines.columns if c.startswith("dec") and c[3:].isdigit()],
     )
-    cleaned = attach_crop_id(cleaned, "nome_cultura", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "nome_cultura", lake.dim_cultura, names=lake.crop_texts("zarc_risk", "nome_cultura"), text_out="cultura"
+    )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["zarc"]).withColumn(RESOLVED, _all_present("id_cultura", "id_municipio"))
     return Staged("zarc_risk", "zarc", staged, ["id_cultura", "id_municipio", "tipo_solo", "periodo_plantio", "risco_climatico"])
@@ -117,13 +118,14 @@ def stage_crop_estimates(lake: Landing) -> Staged:
         "line_no",
         F.col("produto"),
         *_trimmed({"dataset": "dataset", "ano_agricola": "ano_agricola", "safra": "dsc_safra_previsao", "uf": "uf"}),
-        normalize_text(F.col("produto")).alias("cultura"),
         parse_decimal_point(F.col("area_plantada_mil_ha")).alias("area_plantada_mil_ha"),
         parse_decimal_point(F.col("producao_mil_t")).alias("producao_mil_t"),
         parse_decimal_point(F.col("produtividade_mil_ha_mil_t")).alias("produtividade_t_ha"),
         F.lit(None).cast("int").alias("id_municipio"),
     )
-    cleaned = attach_crop_id(cleaned, "produto", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "produto", lake.dim_cultura, names=lake.crop_texts("conab_levantamento", "produto"), text_out="cultura"
+    )
     staged = with_failures(cleaned, CONTRACTS["conab_producao"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("conab_levantamento", "conab_producao", staged, CROP_ESTIMATE_COLUMNS)
 
@@ -152,9 +154,7 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
         "source_file",
         "line_no",
         F.col("produto"),
-        *_trimmed({"dataset": "dataset"}),
-        normalize_text(F.col("produto")).alias("cultura"),
-        *_trimmed({"uf": "uf"}),
+        *_trimmed({"dataset": "dataset", "uf": "uf"}),
         parse_int_or_zero(F.col("ano")).alias("ano"),
         parse_int_or_zero(F.col("mes")).alias("mes"),
         parse_decimal_comma(F.col("valor_produto_kg")).alias("valor_kg"),
@@ -162,7 +162,9 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
         parse_int_or_zero(F.col("semana")).alias("semana"),
         trim_ws(F.col("data_inicial_final_semana")).alias("data_referencia"),
     )
-    cleaned = attach_crop_id(cleaned, "produto", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "produto", lake.dim_cultura, names=lake.crop_texts("conab_precos", "produto"), text_out="cultura"
+    )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["conab_precos"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("conab_precos", "conab_precos", staged, PRICE_COLUMNS)
@@ -210,7 +212,9 @@ def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged
         F.col("mantenedor"),
     )
     dim_maint = maintainer_dimension(lake) if dim_maint is None else dim_maint
-    cleaned = attach_crop_id(cleaned, "nome_comum", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "nome_comum", lake.dim_cultura, names=lake.crop_texts("rnc_cultivares", "nome_comum")
+    )
     cleaned = attach_maintainer(cleaned, "mantenedor", dim_maint)
     staged = with_failures(cleaned, CONTRACTS["cultivares"]).withColumn(RESOLVED, F.lit(True))
     return Staged("rnc_cultivares", "cultivares", staged, CULTIVAR_COLUMNS)
@@ -253,9 +257,10 @@ def stage_pesticides(lake: Landing) -> Staged:
             "cultura_raw": "cultura",
             "praga_comum": "praga_nome_comum",
         }),
-        normalize_text(F.col("cultura")).alias("cultura"),
     )
-    cleaned = attach_crop_id(cleaned, "__crop_raw", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("agrofit_produtos", "cultura"), text_out="cultura"
+    )
     staged = with_failures(cleaned, CONTRACTS["agrofit"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("agrofit_produtos", "agrofit", staged, PESTICIDE_COLUMNS)
 
@@ -330,14 +335,15 @@ def stage_seed_fields(lake: Landing) -> Staged:
             "uf": "ds_uf",
             "status": "ds_status",
         }),
-        normalize_text(F.col("ds_especie")).alias("cultura"),
         parse_day_first_date(F.col("dt_plantio")).alias("data_plantio"),
         parse_day_first_date(F.col("dt_colheita")).alias("data_colheita"),
         parse_decimal_comma(F.col("nr_area")).alias("area_ha"),
         parse_decimal_comma(F.col("nr_producao_bruta")).alias("producao_bruta_t"),
         parse_decimal_comma(F.col("nr_producao_est")).alias("producao_est_t"),
     )
-    cleaned = attach_crop_id(cleaned, "__crop_raw", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("sigef_producao", "ds_especie"), text_out="cultura"
+    )
     cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["sigef_producao"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
@@ -373,14 +379,15 @@ def stage_saved_seed(lake: Landing) -> Staged:
             "especie": "especie",
             "cultivar_raw": "cultivar",
         }),
-        normalize_text(F.col("especie")).alias("cultura"),
         parse_decimal_comma(F.col("areatotal")).alias("area_total_ha"),
         parse_decimal_comma(F.col("areaplantada")).alias("area_plantada_ha"),
         parse_decimal_comma(F.col("areaestimada")).alias("area_estimada_ha"),
         parse_decimal_comma(F.col("quantreservada")).alias("quantidade_reservada_t"),
         parse_day_first_date(F.col("dataplantio")).alias("data_plantio"),
     )
-    cleaned = attach_crop_id(cleaned, "__crop_raw", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("sigef_reserva", "especie"), text_out="cultura"
+    )
     cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["sigef_reserva"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
@@ -435,14 +442,16 @@ def stage_municipal_production(lake: Landing) -> DataFrame:
     cleaned = wide.select(
         F.col("d1c").alias("cod_municipio_ibge"),
         F.col("categoria_nome"),
-        normalize_text(F.col("categoria_nome")).alias("cultura"),
         parse_int(F.col("d3n")).alias("ano"),
         "area_plantada_ha",
         "area_colhida_ha",
         "qtde_produzida_ton",
         "valor_producao_mil_reais",
     )
-    cleaned = attach_crop_id(cleaned, "categoria_nome", lake.dim_cultura)
+    cleaned = attach_crop_id(
+        cleaned, "categoria_nome", lake.dim_cultura, names=lake.crop_texts("sidra_responses", "categoria_nome"),
+        text_out="cultura",
+    )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     return with_failures(cleaned, CONTRACTS["sidra"])
 
@@ -519,3 +528,28 @@ def line_stages(lake: Landing) -> list[Staged]:
 def quarantine_of(staged: Staged) -> DataFrame:
     """Failing lines with their failure arrays."""
     return staged.quarantine().select("source_file", "line_no", FAILURES)
+
+
+# ------------------------------------------------------------------------ jobs
+
+def _job(fn):
+    def run(spark, root: str, mode: str = "quarantine") -> DataFrame:
+        return fn(Landing.of(spark, root), mode)
+
+    run.__name__ = fn.__name__ + "_job"
+    run.__doc__ = fn.__doc__
+    return run
+
+
+ingest_climate_risk_job = _job(ingest_climate_risk)
+ingest_crop_estimates_job = _job(ingest_crop_estimates)
+ingest_monthly_prices_job = _job(ingest_monthly_prices)
+ingest_weekly_prices_job = _job(ingest_weekly_prices)
+ingest_cultivars_job = _job(ingest_cultivars)
+ingest_pesticides_job = _job(ingest_pesticides)
+ingest_fertilizer_sites_job = _job(ingest_fertilizer_sites)
+ingest_seed_fields_job = _job(ingest_seed_fields)
+ingest_saved_seed_job = _job(ingest_saved_seed)
+ingest_ndvi_job = _job(ingest_ndvi)
+ingest_municipal_production_job = _job(ingest_municipal_production)
+ingest_weather_job = _job(ingest_weather)

@@ -10,13 +10,27 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop
 from ..sources.landed import read_lines, read_raw
 
 
 class Landing:
-    """Landed raw tables under ``root`` plus the crop and municipality dimensions."""
+    """Landed raw tables under ``root`` plus the crop and municipality dimensions.
+
+    ``Landing.of(spark, root)`` returns one shared instance per session and
+    root, so jobs run in the same session build the dimensions once.
+    """
+
+    _shared: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, crops: tuple[str, ...] = SEED_CROPS) -> "Landing":
+        key = (spark.sparkContext.applicationId, root, tuple(crops))
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, root, crops)
+        return cls._shared[key]
 
     def __init__(self, spark: SparkSession, root: str, crops: tuple[str, ...] = SEED_CROPS,
                  dim_cultura: DataFrame | None = None, dim_municipio: DataFrame | None = None):
@@ -36,6 +50,14 @@ class Landing:
         """The landed line table with repeated copies of a line counted once."""
         return read_lines(self.spark, self.root, name, columns)
 
+    def crop_texts(self, name: str, column: str) -> DataFrame:
+        """Raw crop texts of one landed column (as ``raw``), straight from the scan.
+
+        Copies of a line carry the same text, so the distinct texts can be
+        taken without first removing copies.
+        """
+        return self.raw(name).select(F.col(column).alias("raw"))
+
     @cached_property
     def dim_cultura(self) -> DataFrame:
         """Crop dimension seeded with :data:`SEED_CROPS` (ids 1..n in list order)."""
