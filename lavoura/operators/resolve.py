@@ -64,7 +64,8 @@ def _ngrams(key: Column, max_len: Column | int | None) -> Column:
     )
 
 
-def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNONYMS) -> DataFrame:
+def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNONYMS,
+                       longest: int | None = None) -> DataFrame:
     """Map each distinct raw crop text of column ``raw`` to an ``id_cultura``.
 
     First rule that answers wins: blank gives null; text equal to a
@@ -77,7 +78,8 @@ def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNO
     keyed = distinct.select("raw", _with_synonyms(crop_key(F.col("raw")), synonyms).alias("key"))
 
     dim = dim_crop.select("id_cultura", "nome_padronizado", crop_key(F.col("nome_padronizado")).alias("dkey"))
-    longest = dim.agg(F.max(F.size(F.split("dkey", " ", -1))).alias("m")).first()["m"] or 1
+    if longest is None:
+        longest = longest_crop_name(dim_crop)
 
     exact = dim.groupBy(F.col("nome_padronizado").alias("raw")).agg(F.min("id_cultura").alias("exact_id"))
     forward = (
@@ -104,6 +106,20 @@ def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNO
     )
 
 
+def longest_crop_name(dim_crop: DataFrame) -> int:
+    """Number of words of the longest crop name in the dimension (at least 1)."""
+    words = F.size(F.split(crop_key(F.col("nome_padronizado")), " ", -1))
+    return dim_crop.agg(F.max(words).alias("m")).first()["m"] or 1
+
+
+def crop_lookup(names: DataFrame, dim_crop: DataFrame, longest: int | None = None) -> DataFrame:
+    """Checked-size lookup ``raw`` to (``id_cultura``, normalised ``cultura``) for distinct raw texts."""
+    resolved = resolve_crop_names(names, dim_crop, longest=longest).withColumn(
+        "cultura", normalize_text(F.col("raw"))
+    )
+    return small_side(resolved)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Mark a lookup for broadcast when its row count is within ``limit``.
 
@@ -124,19 +140,20 @@ def attach_crop_id(
     out: str = "id_cultura",
     names: DataFrame | None = None,
     text_out: str | None = None,
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``id_cultura`` for the raw crop text in ``raw_col``; rows are never added or lost.
 
     The lookup is built from the distinct raw texts of ``names`` (column
     ``raw``; by default the texts of ``df``), so crop matching and text
     normalisation run once per distinct text rather than once per row.
-    With ``text_out`` the normalised crop text is attached as well.
+    With ``text_out`` the normalised crop text is attached as well.  A
+    prepared ``lookup`` (see :func:`crop_lookup`) is used as given.
     """
-    names = df.select(F.col(raw_col).alias("raw")) if names is None else names
-    resolved = resolve_crop_names(names, dim_crop).withColumn("__ctext", normalize_text(F.col("raw")))
-    lookup = small_side(resolved).select(
-        F.col("raw").alias("__craw"), F.col("id_cultura").alias(out), "__ctext"
-    )
+    if lookup is None:
+        names = df.select(F.col(raw_col).alias("raw")) if names is None else names
+        lookup = crop_lookup(names, dim_crop)
+    lookup = lookup.select(F.col("raw").alias("__craw"), F.col("id_cultura").alias(out), F.col("cultura").alias("__ctext"))
     joined = df.join(lookup, df[raw_col] == lookup["__craw"], "left").drop("__craw")
     if text_out is None:
         return joined.drop("__ctext")

@@ -89,7 +89,7 @@ def stage_climate_risk(lake: Landing) -> Staged:
         *[F.col(c) for c in lines.columns if c.startswith("dec") and c[3:].isdigit()],
     )
     cleaned = attach_crop_id(
-        cleaned, "nome_cultura", lake.dim_cultura, names=lake.crop_texts("zarc_risk", "nome_cultura"), text_out="cultura"
+        cleaned, "nome_cultura", lake.dim_cultura, lookup=lake.crop_lookup("zarc_risk", "nome_cultura"), text_out="cultura"
     )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["zarc"]).withColumn(RESOLVED, _all_present("id_cultura", "id_municipio"))
@@ -124,7 +124,7 @@ def stage_crop_estimates(lake: Landing) -> Staged:
         F.lit(None).cast("int").alias("id_municipio"),
     )
     cleaned = attach_crop_id(
-        cleaned, "produto", lake.dim_cultura, names=lake.crop_texts("conab_levantamento", "produto"), text_out="cultura"
+        cleaned, "produto", lake.dim_cultura, lookup=lake.crop_lookup("conab_levantamento", "produto"), text_out="cultura"
     )
     staged = with_failures(cleaned, CONTRACTS["conab_producao"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("conab_levantamento", "conab_producao", staged, CROP_ESTIMATE_COLUMNS)
@@ -163,7 +163,7 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
         trim_ws(F.col("data_inicial_final_semana")).alias("data_referencia"),
     )
     cleaned = attach_crop_id(
-        cleaned, "produto", lake.dim_cultura, names=lake.crop_texts("conab_precos", "produto"), text_out="cultura"
+        cleaned, "produto", lake.dim_cultura, lookup=lake.crop_lookup("conab_precos", "produto"), text_out="cultura"
     )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["conab_precos"]).withColumn(RESOLVED, _all_present("id_cultura"))
@@ -213,7 +213,7 @@ def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged
     )
     dim_maint = maintainer_dimension(lake) if dim_maint is None else dim_maint
     cleaned = attach_crop_id(
-        cleaned, "nome_comum", lake.dim_cultura, names=lake.crop_texts("rnc_cultivares", "nome_comum")
+        cleaned, "nome_comum", lake.dim_cultura, lookup=lake.crop_lookup("rnc_cultivares", "nome_comum")
     )
     cleaned = attach_maintainer(cleaned, "mantenedor", dim_maint)
     staged = with_failures(cleaned, CONTRACTS["cultivares"]).withColumn(RESOLVED, F.lit(True))
@@ -259,7 +259,7 @@ def stage_pesticides(lake: Landing) -> Staged:
         }),
     )
     cleaned = attach_crop_id(
-        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("agrofit_produtos", "cultura"), text_out="cultura"
+        cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("agrofit_produtos", "cultura"), text_out="cultura"
     )
     staged = with_failures(cleaned, CONTRACTS["agrofit"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("agrofit_produtos", "agrofit", staged, PESTICIDE_COLUMNS)
@@ -342,7 +342,7 @@ def stage_seed_fields(lake: Landing) -> Staged:
         parse_decimal_comma(F.col("nr_producao_est")).alias("producao_est_t"),
     )
     cleaned = attach_crop_id(
-        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("sigef_producao", "ds_especie"), text_out="cultura"
+        cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("sigef_producao", "ds_especie"), text_out="cultura"
     )
     cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["sigef_producao"]).withColumn(
@@ -386,7 +386,7 @@ def stage_saved_seed(lake: Landing) -> Staged:
         parse_day_first_date(F.col("dataplantio")).alias("data_plantio"),
     )
     cleaned = attach_crop_id(
-        cleaned, "__crop_raw", lake.dim_cultura, names=lake.crop_texts("sigef_reserva", "especie"), text_out="cultura"
+        cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("sigef_reserva", "especie"), text_out="cultura"
     )
     cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["sigef_reserva"]).withColumn(
@@ -449,7 +449,7 @@ def stage_municipal_production(lake: Landing) -> DataFrame:
         "valor_producao_mil_reais",
     )
     cleaned = attach_crop_id(
-        cleaned, "categoria_nome", lake.dim_cultura, names=lake.crop_texts("sidra_responses", "categoria_nome"),
+        cleaned, "categoria_nome", lake.dim_cultura, lookup=lake.crop_lookup("sidra_responses", "categoria_nome"),
         text_out="cultura",
     )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop
+from ..operators.resolve import crop_lookup, longest_crop_name
 from ..sources.landed import read_lines, read_raw
 
 
@@ -36,6 +37,7 @@ class Landing:
                  dim_cultura: DataFrame | None = None, dim_municipio: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self._lookups: dict = {}
         self.crops = crops
         if dim_cultura is not None:
             self.__dict__["dim_cultura"] = dim_cultura
@@ -58,6 +60,18 @@ class Landing:
         """
         return self.raw(name).select(F.col(column).alias("raw"))
 
+    def crop_lookup(self, name: str, column: str) -> DataFrame:
+        """Crop lookup for the distinct raw texts of one landed column, built once per landing."""
+        key = (name, column)
+        if key not in self._lookups:
+            self._lookups[key] = crop_lookup(self.crop_texts(name, column), self.dim_cultura, self.crop_words)
+        return self._lookups[key]
+
+    @cached_property
+    def crop_words(self) -> int:
+        """Words in the longest crop name of the dimension."""
+        return longest_crop_name(self.dim_cultura)
+
     @cached_property
     def dim_cultura(self) -> DataFrame:
         """Crop dimension seeded with :data:`SEED_CROPS` (ids 1..n in list order)."""
