@@ -57,8 +57,11 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = ";", encoding: str
 
 
 def scan_null_tokens(spark: SparkSession, path: str, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Read comma-separated UTF-8 files where a field equal to one of ``tokens`` is null."""
-    df = _skip_leading_spaces(_csv(spark, ",").csv(path))
+    """Read comma-separated UTF-8 files where a field equal to one of ``tokens`` is null.
+
+    Spaces before a field are skipped, also before an opening quote.
+    """
+    df = _skip_leading_spaces(_csv(spark, ",").option("ignoreLeadingWhiteSpace", True).csv(path))
     nulls = F.array(*[F.lit(t) for t in tokens])
     return df.select(*[F.when(~F.array_contains(nulls, F.col(c)), F.col(c)).alias(c) for c in df.columns])
 
