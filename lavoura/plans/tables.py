@@ -231,3 +231,45 @@ def plan_weather_windows(dim_mun: DataFrame, as_of=None, limit: int | None = Non
 def plan_weather_windows_job(spark: SparkSession, root: str) -> DataFrame:
     """Weather fetch plan for every municipality of the official list, ending two days before today."""
     return plan_weather_windows(Landing.of(spark, root).dim_municipio)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL over the landed tables (each registered as a view under its name)
+# stating what some of the jobs above return; the tests compare the two.
+
+MUNICIPALITY_RECORDS_SQL = """
+SELECT CAST(id AS VARCHAR) AS codigo_ibge, nome,
+       upper(coalesce(nullif(microrregiao.mesorregiao.uf.sigla, ''),
+                      nullif(regiao_imediata.regiao_intermediaria.uf.sigla, ''), 'XX')) AS uf
+FROM municipios_ibge
+"""
+
+MUNICIPALITY_DIMENSION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS id_municipio, CAST(id AS VARCHAR) AS codigo_ibge, nome,
+       upper(coalesce(nullif(microrregiao.mesorregiao.uf.sigla, ''),
+                      nullif(regiao_imediata.regiao_intermediaria.uf.sigla, ''), 'XX')) AS uf
+FROM municipios_ibge
+"""
+
+DECIMAL_COMMA_TEXTS_SQL = """
+WITH t AS (SELECT valor_produto_kg AS texto FROM conab_precos UNION SELECT nr_area FROM sigef_producao)
+SELECT texto,
+       CASE WHEN regexp_full_match(trim(texto), '-?[0-9]+(,[0-9]+)?')
+            THEN CAST(replace(trim(texto), ',', '.') AS DOUBLE) END AS valor
+FROM t
+"""
+
+RISK_MUNICIPALITIES_SQL = """
+SELECT codigo_ibge, municipio, uf FROM (
+  SELECT substr(trim(geocodigo), 1, 7) AS codigo_ibge, municipio, uf,
+         row_number() OVER (PARTITION BY substr(trim(geocodigo), 1, 7) ORDER BY source_file, line_no) AS rn
+  FROM zarc_risk WHERE geocodigo IS NOT NULL)
+WHERE rn = 1
+"""
+
+RISK_PERIODS_SQL = """
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) * FROM zarc_risk)
+SELECT source_file, line_no, periodo_plantio, trim(risco) AS risco_climatico
+FROM (UNPIVOT l ON COLUMNS('^dec[0-9]+$') INTO NAME periodo_plantio VALUE risco)
+WHERE trim(risco) <> ''
+"""
