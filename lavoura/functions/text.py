@@ -120,7 +120,7 @@ def normalize_text(col: Column) -> Column:
 def strip_wrapping_quotes(col: Column) -> Column:
     """Remove one pair of matching ``'`` or ``"`` around the whole value."""
     col = as_col(col)
-    return F.regexp_replace(col, r"^(['\"])(.*)\1$", "$2")
+    return F.regexp_replace(col, r"(?s)^(['\"])(.*)\1$", "$2")
 
 
 def scrub_text(col: Column) -> Column:

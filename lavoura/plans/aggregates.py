@@ -20,6 +20,7 @@ from ..functions.text import status_match
 from ..operators.resolve import small_side
 from . import ingest as I
 from .lake import Landing
+from .. import sql_fragments as Q
 
 SUM_TYPE = "decimal(38,9)"
 
@@ -31,9 +32,9 @@ def exact_sum(col: Column | str) -> Column:
 
 
 def exact_avg(col: Column | str) -> Column:
-    """Mean of the non-null values, summed exactly (null when none)."""
+    """Mean of the non-null values: the exact sum (as double) over the count; null when none."""
     c = F.col(col) if isinstance(col, str) else col
-    return (F.sum(c.cast(SUM_TYPE)) / F.count(c)).cast("double")
+    return F.sum(c.cast(SUM_TYPE)).cast("double") / F.count(c)
 
 
 # ----------------------------------------------------------------- risk
@@ -234,3 +235,16 @@ def mean_price_job(spark: SparkSession, root: str) -> DataFrame:
 def state_estimates_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated production per crop, state and crop year."""
     return state_estimates(I.ingest_crop_estimates(Landing.of(spark, root)))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+MONTHLY_RAIN_SQL = Q.MONTHLY_RAIN
+
+ANNUAL_CLIMATE_SQL = f"""
+SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.exact_avg('temp_media_c')} AS temp_media_c,
+       {Q.exact_avg('umidade_media')} AS umidade_media, {Q.exact_sum('precipitacao_total_mm')} AS precipitacao_anual_mm
+FROM ({Q.WEATHER_FACT}) w GROUP BY 1, 2
+"""
+
+ACTIVE_ESTABLISHMENTS_SQL = Q.ACTIVE_ESTABLISHMENTS

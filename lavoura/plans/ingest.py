@@ -38,6 +38,7 @@ from ..operators.resolve import (
 )
 from ..sources.json_bodies import decode_survey_json, decode_weather_json
 from .lake import Landing
+from .. import sql_fragments as Q
 
 RESOLVED = "__resolved"
 
@@ -553,3 +554,22 @@ ingest_saved_seed_job = _job(ingest_saved_seed)
 ingest_ndvi_job = _job(ingest_ndvi)
 ingest_municipal_production_job = _job(ingest_municipal_production)
 ingest_weather_job = _job(ingest_weather)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+DAILY_WEATHER_SQL = Q.WEATHER_FACT
+
+FERTILIZER_SITES_SQL = Q.FERTILIZER_SITES
+
+NDVI_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (source_file, line_no) * FROM ndvi_safra),
+dim AS ({Q.DIM_MUNICIPIO}),
+c AS (SELECT source_file, line_no, {Q.wtrim('codigo_ibge')} AS codigo_ibge, {Q.integer('ano')} AS ano,
+             {Q.decimal_point('ndvi_max_safra')} AS mx, {Q.decimal_point('ndvi_mean_safra')} AS mn FROM l),
+ok AS (SELECT * FROM c WHERE codigo_ibge IS NOT NULL AND ano IS NOT NULL AND ano > 1900
+         AND (mx IS NULL OR mx BETWEEN -1 AND 1) AND (mn IS NULL OR mn BETWEEN -1 AND 1)),
+j AS (SELECT ok.*, dim.id_municipio FROM ok JOIN dim ON dim.codigo_ibge = {Q.code_key('ok.codigo_ibge')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_municipio, ano ORDER BY source_file, line_no) AS rn FROM j)
+SELECT id_municipio, ano, mx AS ndvi_max_safra, mn AS ndvi_mean_safra FROM r WHERE rn = 1
+"""

@@ -19,6 +19,7 @@ from ..operators.numbering import number_rows
 from ..operators.resolve import small_side
 from . import ingest as I
 from .lake import Landing
+from .. import sql_fragments as Q
 
 
 def given(value) -> bool:
@@ -271,3 +272,29 @@ def paginate_job(spark: SparkSession, root: str, page: int = 1, page_size: int =
     """One page of the municipality listing ordered by code."""
     listing = list_municipalities(Landing.of(spark, root).dim_municipio, uf)
     return paginate(listing, ["codigo_ibge"], page, page_size)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+MUNICIPALITY_LISTING_SQL = Q.DIM_MUNICIPIO
+
+CROP_LISTING_SQL = (
+    "SELECT * FROM (VALUES (1, 'soja'), (2, 'milho'), (3, 'trigo'), (4, 'algodao'), (5, 'cana-de-acucar')) "
+    "t(id_cultura, nome_padronizado)"
+)
+
+FERTILIZER_LISTING_SQL = f"""
+SELECT row_number() OVER (ORDER BY uf NULLS FIRST, municipio NULLS FIRST, nr_registro_estabelecimento NULLS FIRST,
+                                   razao_social NULLS FIRST, area_atuacao NULLS FIRST, atividade NULLS FIRST) AS id_fertilizante,
+       uf, municipio, nr_registro_estabelecimento, razao_social, area_atuacao, atividade
+FROM ({Q.FERTILIZER_SITES}) f
+"""
+
+WEATHER_LISTING_SQL = f"""
+WITH w AS ({Q.WEATHER_FACT}), dim AS ({Q.DIM_MUNICIPIO}),
+j AS (SELECT w.data, w.precipitacao_total_mm, w.temp_media_c, w.umidade_media, dim.nome AS municipio_nome, dim.uf
+      FROM w JOIN dim ON dim.id_municipio = w.id_municipio)
+SELECT row_number() OVER (ORDER BY data NULLS FIRST, precipitacao_total_mm NULLS FIRST, temp_media_c NULLS FIRST,
+                                   umidade_media NULLS FIRST, municipio_nome NULLS FIRST, uf NULLS FIRST) AS id_meteo, *
+FROM j
+"""

@@ -16,6 +16,7 @@ from ..operators.resolve import small_side
 from . import aggregates as A
 from . import ingest as I
 from .lake import Landing
+from .. import sql_fragments as Q
 
 # Technology grade by number of pesticide label rows (lower bounds).
 TECH_GRADES = [(100, "Alto"), (30, "Médio")]
@@ -270,3 +271,18 @@ def estimate_audit_job(spark: SparkSession, root: str) -> DataFrame:
     est = A.state_estimates(I.ingest_crop_estimates(lake))
     prod = A.state_production(I.ingest_municipal_production(lake), lake.dim_municipio)
     return estimate_audit(est, prod, lake)
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+APPLICATION_WINDOW_SQL = f"""
+WITH r AS ({Q.MONTHLY_RAIN}), dim AS ({Q.DIM_MUNICIPIO}), a AS ({Q.ACTIVE_ESTABLISHMENTS}),
+j AS (SELECT r.*, dim.nome AS municipio, coalesce(dim.uf, '') AS uf, CAST(coalesce(a.ativos, 0) AS BIGINT) AS n
+      FROM r JOIN dim ON dim.id_municipio = r.id_municipio LEFT JOIN a ON a.uf = coalesce(dim.uf, ''))
+SELECT id_municipio, ano, mes, municipio, uf, printf('%04d-%02d', ano, mes) AS mes_referencia,
+       n AS estabelecimentos_insumos, {Q.r2('chuva_mm')} AS acumulado_chuvas_mm,
+       CASE WHEN chuva_mm IS NULL THEN NULL ELSE (chuva_mm BETWEEN 50 AND 200) AND n >= 3 END AS janela_perfeita_aplicacao,
+       CASE WHEN n >= 50 THEN 'Alta' WHEN n >= 15 THEN 'Média' WHEN n >= 1 THEN 'Baixa' ELSE 'Sem cobertura' END
+         AS capacidade_de_atendimento
+FROM j
+"""

@@ -25,6 +25,8 @@ from ..operators.resolve import (
 )
 from ..sources.json_bodies import decode_municipality_json, decode_survey_json, decode_weather_json
 from .lake import Landing
+from .. import sql_fragments as Q
+from ..functions.text import SPELLING_FIXES
 
 # Raw crop-name columns of every landed source.
 CROP_NAME_COLUMNS = (
@@ -273,3 +275,88 @@ SELECT source_file, line_no, periodo_plantio, trim(risco) AS risco_climatico
 FROM (UNPIVOT l ON COLUMNS('^dec[0-9]+$') INTO NAME periodo_plantio VALUE risco)
 WHERE trim(risco) <> ''
 """
+
+WEATHER_DAYS_SQL = Q.WEATHER_DAYS
+
+SURVEY_RECORDS_SQL = """
+WITH b AS (SELECT response_id, categoria_nome, CAST(json_extract(body, '$') AS JSON[]) AS arr FROM sidra_responses)
+SELECT response_id, CAST(i - 1 AS INTEGER) AS pos, categoria_nome,
+       json_extract_string(arr[i], '$.D1C') AS d1c, json_extract_string(arr[i], '$.D1N') AS d1n,
+       json_extract_string(arr[i], '$.D2N') AS d2n, json_extract_string(arr[i], '$.D3N') AS d3n,
+       json_extract_string(arr[i], '$.V') AS v
+FROM b, generate_series(2, len(b.arr)) g(i)
+"""
+
+SURVEY_WIDE_SQL = f"""
+WITH r AS ({SURVEY_RECORDS_SQL}),
+v AS (SELECT d1c, d1n, d3n, categoria_nome, d2n, {Q.decimal_point('v')} AS x FROM r
+      WHERE d1c IS NOT NULL AND d1n IS NOT NULL AND d3n IS NOT NULL AND categoria_nome IS NOT NULL),
+w AS (SELECT d1c, d1n, d3n, categoria_nome,
+             avg(x) FILTER (WHERE contains(d2n, 'Área plantada')) AS area_plantada_ha,
+             avg(x) FILTER (WHERE contains(d2n, 'Área colhida')) AS area_colhida_ha,
+             avg(x) FILTER (WHERE contains(d2n, 'Quantidade produzida')) AS qtde_produzida_ton,
+             avg(x) FILTER (WHERE contains(d2n, 'Valor da produção')) AS valor_producao_mil_reais
+      FROM v GROUP BY 1, 2, 3, 4)
+SELECT * FROM w
+WHERE coalesce(area_plantada_ha, area_colhida_ha, qtde_produzida_ton, valor_producao_mil_reais) IS NOT NULL
+"""
+
+DAY_FIRST_DATES_SQL = f"""
+WITH t AS (SELECT dt_plantio AS texto FROM sigef_producao UNION SELECT dt_colheita FROM sigef_producao),
+p AS (SELECT texto, {Q.day_first_date('texto')} AS data FROM t)
+SELECT texto, data, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INTEGER) AS mes FROM p
+"""
+
+SCRUBBED_NAMES_SQL = f"""
+SELECT texto, {Q.scrubbed('texto')} AS limpo FROM (SELECT DISTINCT cultivar AS texto FROM rnc_cultivares)
+"""
+
+_SCRUBBED = f"SELECT DISTINCT {Q.scrubbed('cultivar')} AS texto FROM rnc_cultivares"
+
+NAME_ALIASES_SQL = f"""
+SELECT texto,
+       {Q.blank_null(Q.quotes_stripped(Q.wtrim("CASE WHEN strpos(texto, '/') > 0 THEN substr(texto, 1, strpos(texto, '/') - 1) ELSE texto END")))} AS cultivar,
+       {Q.blank_null(Q.quotes_stripped(Q.wtrim("CASE WHEN strpos(texto, '/') > 0 THEN substr(texto, strpos(texto, '/') + 1) END")))} AS nome_secundario
+FROM ({_SCRUBBED}) WHERE texto IS NOT NULL
+"""
+
+SPELLING_FIXED_SQL = (
+    "SELECT texto, CASE texto "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SPELLING_FIXES.items())
+    + f" ELSE texto END AS corrigido FROM ({_SCRUBBED})"
+)
+
+MAINTAINER_SECTORS_SQL = f"""
+SELECT mantenedor, {Q.sector('mantenedor')} AS setor FROM (SELECT DISTINCT mantenedor FROM rnc_cultivares)
+"""
+
+MAINTAINER_DIMENSION_SQL = f"""
+WITH n AS (SELECT {Q.wtrim('mantenedor')} AS nome, source_file, line_no FROM rnc_cultivares WHERE mantenedor IS NOT NULL),
+f AS (SELECT nome, source_file, line_no, row_number() OVER (PARTITION BY nome ORDER BY source_file, line_no) AS rn
+      FROM n WHERE nome <> '')
+SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) AS INTEGER) AS id_mantenedor, nome, {Q.sector('nome')} AS setor
+FROM f WHERE rn = 1
+"""
+
+MAINTAINER_IDS_SQL = f"""
+SELECT r.source_file, r.line_no, r.mantenedor, d.id_mantenedor
+FROM rnc_cultivares r LEFT JOIN ({MAINTAINER_DIMENSION_SQL}) d ON d.nome = {Q.wtrim('r.mantenedor')}
+"""
+
+RISK_MUNICIPALITY_IDS_SQL = f"""
+SELECT z.source_file, z.line_no, z.geocodigo, d.id_municipio
+FROM zarc_risk z LEFT JOIN ({Q.DIM_MUNICIPIO}) d ON d.codigo_ibge = {Q.code_key('z.geocodigo')}
+"""
+
+SITE_MUNICIPALITY_IDS_SQL = f"""
+WITH names AS (SELECT lower({Q.wtrim('nome')}) AS k, uf, max(id_municipio) AS id FROM ({Q.DIM_MUNICIPIO}) GROUP BY 1, 2)
+SELECT s.source_file, s.line_no, s.municipio, s.unidade_da_federacao, CAST(names.id AS INTEGER) AS id_municipio
+FROM sipeagro_estabelecimentos s
+LEFT JOIN names ON names.k = lower({Q.wtrim('s.municipio')}) AND names.uf = upper({Q.wtrim('s.unidade_da_federacao')})
+"""
+
+SEEDED_CROPS_SQL = (
+    "SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{n}')" for i, n in enumerate(SEED_CROPS, start=1))
+    + ") t(id_cultura, nome_padronizado)"
+)

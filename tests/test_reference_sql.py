@@ -3,9 +3,13 @@ import math
 import duckdb
 import pytest
 
+from lavoura.plans import aggregates as A
+from lavoura.plans import ingest as I
+from lavoura.plans import listings as LS
+from lavoura.plans import reports as R
 from lavoura.plans import tables as T
-from lavoura.plans.listings import list_municipalities
 from lavoura.plans.lake import Landing
+from lavoura.plans.listings import list_municipalities
 
 CASES = [
     ("decode_municipality_json", T.decode_municipality_json_job, T.MUNICIPALITY_RECORDS_SQL),
@@ -13,9 +17,34 @@ CASES = [
     ("parse_number", T.parse_number_job, T.DECIMAL_COMMA_TEXTS_SQL),
     ("distinct_municipalities", T.distinct_municipalities_job, T.RISK_MUNICIPALITIES_SQL),
     ("unpivot_periods", T.unpivot_periods_job, T.RISK_PERIODS_SQL),
+    ("decode_weather_json", T.decode_weather_json_job, T.WEATHER_DAYS_SQL),
+    ("decode_survey_json", T.decode_survey_json_job, T.SURVEY_RECORDS_SQL),
+    ("pivot_measures", T.pivot_measures_job, T.SURVEY_WIDE_SQL),
+    ("parse_date", T.parse_date_job, T.DAY_FIRST_DATES_SQL),
+    ("scrub_text", T.scrub_text_job, T.SCRUBBED_NAMES_SQL),
+    ("split_alias", T.split_alias_job, T.NAME_ALIASES_SQL),
+    ("correct_spelling", T.correct_spelling_job, T.SPELLING_FIXED_SQL),
+    ("classify_sector", T.classify_sector_job, T.MAINTAINER_SECTORS_SQL),
+    ("upsert_dim_maintainer", T.upsert_dim_maintainer_job, T.MAINTAINER_DIMENSION_SQL),
+    ("resolve_maintainer", T.resolve_maintainer_job, T.MAINTAINER_IDS_SQL),
+    ("resolve_municipality_code", T.resolve_municipality_code_job, T.RISK_MUNICIPALITY_IDS_SQL),
+    ("resolve_municipality_name", T.resolve_municipality_name_job, T.SITE_MUNICIPALITY_IDS_SQL),
+    ("upsert_dim_crop", T.upsert_dim_crop_job, T.SEEDED_CROPS_SQL),
+    ("list_crops", LS.list_crops_job, LS.CROP_LISTING_SQL),
+    ("list_municipalities", LS.list_municipalities_job, LS.MUNICIPALITY_LISTING_SQL),
+    ("ingest_weather", I.ingest_weather_job, I.DAILY_WEATHER_SQL),
+    ("ingest_fertilizer_sites", I.ingest_fertilizer_sites_job, I.FERTILIZER_SITES_SQL),
+    ("ingest_ndvi", I.ingest_ndvi_job, I.NDVI_SQL),
+    ("monthly_rain", A.monthly_rain_job, A.MONTHLY_RAIN_SQL),
+    ("annual_climate", A.annual_climate_job, A.ANNUAL_CLIMATE_SQL),
+    ("active_establishments", A.active_establishments_job, A.ACTIVE_ESTABLISHMENTS_SQL),
+    ("application_window", R.application_window_job, R.APPLICATION_WINDOW_SQL),
+    ("list_fertilizer_sites", LS.list_fertilizer_sites_job, LS.FERTILIZER_LISTING_SQL),
+    ("list_weather", LS.list_weather_job, LS.WEATHER_LISTING_SQL),
 ]
 
-TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk")
+TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sidra_responses", "open_meteo_responses",
+          "rnc_cultivares", "sipeagro_estabelecimentos", "ndvi_safra")
 
 
 def _norm(v):
