@@ -29,7 +29,7 @@ def validate_contract(stages: list[I.Staged]) -> DataFrame:
 def validate_contract_job(spark: SparkSession, root: str) -> DataFrame:
     """Contract failures of the cleaned lines of every validated landed source."""
     lake = Landing.of(spark, root)
-    return validate_contract([st for st in I.line_stages(lake) if st.source in VALIDATED])
+    return validate_contract(I.line_stages(lake, VALIDATED))
 
 
 def cleaning_profile(lake: Landing, stages: list[I.Staged]) -> DataFrame:

@@ -80,14 +80,15 @@ def _all_present(*cols: str) -> Column:
 
 def stage_climate_risk(lake: Landing) -> Staged:
     """Risk-zoning lines with crop and municipality ids, before the period unpivot."""
-    lines = lake.lines("zarc_risk")
+    periods = [c for c in lake.raw("zarc_risk").columns if c.startswith("dec") and c[3:].isdigit()]
+    lines = lake.lines("zarc_risk", ["geocodigo", "nome_cultura", "cod_solo", *periods])
     cleaned = lines.select(
         "source_file",
         "line_no",
         F.col("geocodigo").alias("cod_municipio_ibge"),
         F.col("nome_cultura"),
         trim_ws(F.col("cod_solo")).alias("tipo_solo"),
-        *[F.col(c) for c in lines.columns if c.startswith("dec") and c[3:].isdigit()],
+        *periods,
     )
     cleaned = attach_crop_id(
         cleaned, "nome_cultura", lake.dim_cultura, lookup=lake.crop_lookup("zarc_risk", "nome_cultura"), text_out="cultura"
@@ -113,7 +114,10 @@ CROP_ESTIMATE_COLUMNS = [
 
 
 def stage_crop_estimates(lake: Landing) -> Staged:
-    lines = lake.lines("conab_levantamento")
+    lines = lake.lines("conab_levantamento", [
+        "dataset", "ano_agricola", "dsc_safra_previsao", "uf", "produto", "area_plantada_mil_ha", "producao_mil_t",
+        "produtividade_mil_ha_mil_t",
+    ])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -148,7 +152,10 @@ WEEKLY_DATASETS = ("precos_uf_semanal", "precos_mun_semanal")
 
 
 def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
-    lines = lake.lines("conab_precos")
+    lines = lake.lines("conab_precos", [
+        "dataset", "produto", "uf", "cod_ibge", "ano", "mes", "semana", "data_inicial_final_semana",
+        "valor_produto_kg", "dsc_nivel_comercializacao",
+    ])
     if datasets is not None:
         lines = lines.where(F.col("dataset").isin(*datasets))
     cleaned = lines.select(
@@ -197,7 +204,10 @@ def maintainer_dimension(lake: Landing) -> DataFrame:
 
 
 def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged:
-    lines = lake.lines("rnc_cultivares")
+    lines = lake.lines("rnc_cultivares", [
+        "cultivar", "nome_comum", "situacao", "mantenedor", "nr_formulario", "nr_registro", "data_registro",
+        "data_validade",
+    ])
     main, alias = split_alias(correct_spelling(scrub_text(F.col("cultivar"))))
     cleaned = lines.select(
         "source_file",
@@ -243,7 +253,10 @@ PESTICIDE_COLUMNS = [
 
 
 def stage_pesticides(lake: Landing) -> Staged:
-    lines = lake.lines("agrofit_produtos")
+    lines = lake.lines("agrofit_produtos", [
+        "nr_registro", "marca_comercial", "ingrediente_ativo", "titular_de_registro", "classe", "situacao", "cultura",
+        "praga_nome_comum",
+    ])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -281,7 +294,10 @@ FERTILIZER_COLUMNS = [
 
 
 def stage_fertilizer_sites(lake: Landing) -> Staged:
-    lines = lake.lines("sipeagro_estabelecimentos")
+    lines = lake.lines("sipeagro_estabelecimentos", [
+        "unidade_da_federacao", "municipio", "numero_registro_estabelecimento", "status_do_registro", "cnpj",
+        "razao_social", "nome_fantasia", "area_atuacao", "atividade", "classificacao",
+    ])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -322,7 +338,10 @@ SEED_FIELD_COLUMNS = [
 
 
 def stage_seed_fields(lake: Landing) -> Staged:
-    lines = lake.lines("sigef_producao")
+    lines = lake.lines("sigef_producao", [
+        "ds_safra", "ds_especie", "ds_categoria", "ds_cultivar", "ds_municipio", "ds_uf", "ds_status", "dt_plantio",
+        "dt_colheita", "nr_area", "nr_producao_bruta", "nr_producao_est",
+    ])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -367,7 +386,10 @@ SAVED_SEED_COLUMNS = [
 
 
 def stage_saved_seed(lake: Landing) -> Staged:
-    lines = lake.lines("sigef_reserva")
+    lines = lake.lines("sigef_reserva", [
+        "tipoperiodo", "periodo", "areatotal", "municipio", "uf", "especie", "cultivar", "areaplantada",
+        "areaestimada", "quantreservada", "dataplantio",
+    ])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -408,7 +430,7 @@ NDVI_COLUMNS = ["id_municipio", "ano", "ndvi_max_safra", "ndvi_mean_safra"]
 
 
 def stage_ndvi(lake: Landing) -> Staged:
-    lines = lake.lines("ndvi_safra")
+    lines = lake.lines("ndvi_safra", ["codigo_ibge", "ano", "ndvi_max_safra", "ndvi_mean_safra"])
     cleaned = lines.select(
         "source_file",
         "line_no",
@@ -511,19 +533,22 @@ def ingest_weather(lake: Landing, mode: str = "quarantine") -> DataFrame:
 
 # ----------------------------------------------------------------- the stages
 
-def line_stages(lake: Landing) -> list[Staged]:
-    """Staged rows of every landed line source, in a fixed order."""
-    return [
-        stage_climate_risk(lake),
-        stage_crop_estimates(lake),
-        stage_prices(lake, None),
-        stage_cultivars(lake),
-        stage_pesticides(lake),
-        stage_fertilizer_sites(lake),
-        stage_seed_fields(lake),
-        stage_saved_seed(lake),
-        stage_ndvi(lake),
-    ]
+STAGES = {
+    "zarc_risk": stage_climate_risk,
+    "conab_levantamento": stage_crop_estimates,
+    "conab_precos": lambda lake: stage_prices(lake, None),
+    "rnc_cultivares": stage_cultivars,
+    "agrofit_produtos": stage_pesticides,
+    "sipeagro_estabelecimentos": stage_fertilizer_sites,
+    "sigef_producao": stage_seed_fields,
+    "sigef_reserva": stage_saved_seed,
+    "ndvi_safra": stage_ndvi,
+}
+
+
+def line_stages(lake: Landing, sources: tuple[str, ...] | None = None) -> list[Staged]:
+    """Staged rows of the given landed line sources (all of them by default), in a fixed order."""
+    return [build(lake) for name, build in STAGES.items() if sources is None or name in sources]
 
 
 def quarantine_of(staged: Staged) -> DataFrame:

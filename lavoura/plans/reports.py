@@ -61,9 +61,16 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             ),
             F.struct("area_plantada_ha", "qtde_produzida_ton"),
         ).alias("resultado_safra")
+    ).checkpoint(eager=True)
+    # Risk and climate are aggregated only for the keys the survey has: the
+    # key sets are small (checked) and semi-join the large facts first.
+    crop_keys = small_side(harvest.select("id_municipio", "id_cultura").distinct())
+    year_keys = small_side(harvest.select("id_municipio", F.col("ano").alias("__ano")).distinct())
+    modal = A.modal_risk(risk.join(crop_keys, ["id_municipio", "id_cultura"], "left_semi")).withColumnRenamed(
+        "risco", "risco_zarc_predominante"
     )
-    modal = A.modal_risk(risk).withColumnRenamed("risco", "risco_zarc_predominante")
-    climate = A.annual_climate(weather).select(
+    needed_days = weather.withColumn("__ano", F.year("data")).join(year_keys, ["id_municipio", "__ano"], "left_semi")
+    climate = A.annual_climate(needed_days.drop("__ano")).select(
         "id_municipio",
         "ano",
         F.when(

@@ -128,7 +128,9 @@ def pivot_measures_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unpivot_periods_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per risk line and planting period with a risk value."""
-    lines = Landing.of(spark, root).lines("zarc_risk")
+    raw = Landing.of(spark, root).raw("zarc_risk")
+    periods = [c for c in raw.columns if c.startswith("dec") and c[3:].isdigit()]
+    lines = Landing.of(spark, root).lines("zarc_risk", periods)
     return unpivot_periods(lines, ["source_file", "line_no"]).select(
         "source_file", "line_no", "periodo_plantio", "risco_climatico"
     )

@@ -3,9 +3,8 @@
 Each landed table is one Parquet dataset named after its source under a
 landing root.  Line-oriented tables carry ``source_file``, ``line_no`` and
 ``landed_at``; a loader retry can repeat a line exactly, so readers drop such
-copies by the (``source_file``, ``line_no``) key.  That key has one value per
-line, so the de-duplication shuffle spreads evenly even when one file holds
-a large share of all lines.
+copies.  The line key has one value per line, so the de-duplication shuffle
+spreads evenly even when one file holds a large share of all lines.
 """
 
 from __future__ import annotations
@@ -55,5 +54,12 @@ def read_lines(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """Keep one copy of each (``source_file``, ``line_no``) line."""
-    return df.dropDuplicates(list(LINE_KEY))
+    """Keep one copy of each (``source_file``, ``line_no``) line.
+
+    A retry repeats a line exactly, landing columns included, so copies are
+    equal in every column and ``distinct`` over the selected columns keeps
+    exactly one row per line.  It plans as a hash aggregate that also drops
+    copies map-side before the shuffle, where a key-only de-duplication
+    would need a sort aggregate carrying every column.
+    """
+    return df.distinct()
