@@ -248,3 +248,37 @@ FROM ({Q.WEATHER_FACT}) w GROUP BY 1, 2
 """
 
 ACTIVE_ESTABLISHMENTS_SQL = Q.ACTIVE_ESTABLISHMENTS
+
+MODAL_RISK_SQL = f"""
+WITH c AS (SELECT id_municipio, id_cultura, risco_climatico, count(*) AS n FROM ({Q.RISK_FACT}) GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_municipio, id_cultura ORDER BY n DESC, risco_climatico) AS rn FROM c)
+SELECT id_municipio, id_cultura, risco_climatico AS risco FROM r WHERE rn = 1
+"""
+
+ACTIVE_CULTIVARS_SQL = f"""
+SELECT id_cultura, count(DISTINCT nr_registro) FILTER (WHERE upper(situacao) LIKE '%REGISTRAD%') AS cultivares_ativos
+FROM ({Q.CULTIVARS}) GROUP BY 1
+"""
+
+SEED_VOLUME_SQL = f"SELECT id_cultura, {Q.exact_sum('producao_bruta_t')} AS volume_t FROM ({Q.SEED_FIELDS}) GROUP BY 1"
+
+PRODUCT_COUNT_SQL = f"SELECT id_cultura, count(*) AS produtos FROM ({Q.PESTICIDES}) GROUP BY 1"
+
+TOP_PESTS_SQL = f"""
+WITH c AS (SELECT id_cultura, praga_comum, count(*) AS ocorrencias FROM ({Q.PESTICIDES})
+           WHERE praga_comum IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_cultura ORDER BY ocorrencias DESC, praga_comum) AS rank FROM c)
+SELECT id_cultura, CAST(rank AS INTEGER) AS rank, praga_comum, ocorrencias FROM r WHERE rank <= 10
+"""
+
+DISTINCT_BRANDS_SQL = f"""
+WITH b AS (SELECT DISTINCT id_cultura, marca_comercial FROM ({Q.PESTICIDES}) WHERE marca_comercial IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_cultura ORDER BY marca_comercial) AS rn FROM b)
+SELECT id_cultura, marca_comercial FROM r WHERE rn <= 20
+"""
+
+STATE_PRODUCTION_SQL = Q.STATE_PRODUCTION
+
+MEAN_PRICE_SQL = Q.MEAN_PRICE
+
+STATE_ESTIMATES_SQL = Q.STATE_ESTIMATES

@@ -598,3 +598,21 @@ j AS (SELECT ok.*, dim.id_municipio FROM ok JOIN dim ON dim.codigo_ibge = {Q.cod
 r AS (SELECT *, row_number() OVER (PARTITION BY id_municipio, ano ORDER BY source_file, line_no) AS rn FROM j)
 SELECT id_municipio, ano, mx AS ndvi_max_safra, mn AS ndvi_mean_safra FROM r WHERE rn = 1
 """
+
+PESTICIDES_SQL = Q.PESTICIDES
+
+CROP_ESTIMATES_SQL = Q.CROP_ESTIMATES
+
+MONTHLY_PRICES_SQL = Q.MONTHLY_PRICES
+
+WEEKLY_PRICES_SQL = Q.WEEKLY_PRICES
+
+SEED_FIELDS_SQL = Q.SEED_FIELDS
+
+SAVED_SEED_SQL = Q.SAVED_SEED
+
+CLIMATE_RISK_SQL = Q.RISK_FACT
+
+CULTIVARS_SQL = Q.CULTIVARS
+
+MUNICIPAL_PRODUCTION_SQL = Q.MUNICIPAL_PRODUCTION

@@ -298,3 +298,40 @@ SELECT row_number() OVER (ORDER BY data NULLS FIRST, precipitacao_total_mm NULLS
                                    umidade_media NULLS FIRST, municipio_nome NULLS FIRST, uf NULLS FIRST) AS id_meteo, *
 FROM j
 """
+
+MUNICIPAL_PRODUCTION_LISTING_SQL = Q.numbered(
+    f"""SELECT p.ano, p.area_plantada_ha, p.area_colhida_ha, p.qtde_produzida_ton, p.valor_producao_mil_reais,
+               c.nome_padronizado AS cultura, d.nome AS municipio_nome, d.uf
+        FROM ({Q.MUNICIPAL_PRODUCTION}) p JOIN ({Q.CROP_DIM}) c USING (id_cultura) JOIN ({Q.DIM_MUNICIPIO}) d USING (id_municipio)""",
+    "id_producao",
+    ["ano", "area_plantada_ha", "area_colhida_ha", "qtde_produzida_ton", "valor_producao_mil_reais", "cultura",
+     "municipio_nome", "uf"],
+)
+
+CROP_ESTIMATE_LISTING_SQL = Q.numbered(
+    f"""SELECT e.uf, e.ano_agricola, e.safra, e.area_plantada_mil_ha, e.producao_mil_t, e.produtividade_t_ha,
+               c.nome_padronizado AS cultura
+        FROM ({Q.CROP_ESTIMATES}) e JOIN ({Q.CROP_DIM}) c USING (id_cultura) WHERE e.dataset = 'producao_estimativa'""",
+    "id_conab",
+    ["uf", "ano_agricola", "safra", "area_plantada_mil_ha", "producao_mil_t", "produtividade_t_ha", "cultura"],
+)
+
+SEED_FIELD_LISTING_SQL = Q.numbered(
+    f"""SELECT s.safra, s.especie, s.categoria, s.area_ha, s.producao_bruta_t, s.producao_est_t,
+               c.nome_padronizado AS cultura, d.nome AS municipio_nome, d.uf
+        FROM ({Q.SEED_FIELDS}) s JOIN ({Q.CROP_DIM}) c USING (id_cultura) JOIN ({Q.DIM_MUNICIPIO}) d USING (id_municipio)""",
+    "id_sigef_producao",
+    ["safra", "especie", "categoria", "area_ha", "producao_bruta_t", "producao_est_t", "cultura", "municipio_nome", "uf"],
+)
+
+PESTICIDE_LISTING_SQL = Q.numbered(
+    f"""SELECT p.nr_registro, p.marca_comercial, p.classe, p.praga_comum, c.nome_padronizado AS cultura
+        FROM ({Q.PESTICIDES}) p JOIN ({Q.CROP_DIM}) c USING (id_cultura)""",
+    "id_agrofit",
+    ["nr_registro", "marca_comercial", "classe", "praga_comum", "cultura"],
+)
+
+CLIMATE_RISK_LISTING_SQL = f"""
+SELECT r.periodo_plantio, r.tipo_solo, r.risco_climatico, c.nome_padronizado AS cultura, d.nome AS municipio, d.uf
+FROM ({Q.RISK_FACT}) r JOIN ({Q.CROP_DIM}) c USING (id_cultura) JOIN ({Q.DIM_MUNICIPIO}) d USING (id_municipio)
+"""

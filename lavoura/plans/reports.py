@@ -293,3 +293,7 @@ SELECT id_municipio, ano, mes, municipio, uf, printf('%04d-%02d', ano, mes) AS m
          AS capacidade_de_atendimento
 FROM j
 """
+
+ECONOMIC_VIABILITY_SQL = Q.ECONOMIC_VIABILITY
+
+ESTIMATE_AUDIT_SQL = Q.ESTIMATE_AUDIT

@@ -280,28 +280,9 @@ WHERE trim(risco) <> ''
 
 WEATHER_DAYS_SQL = Q.WEATHER_DAYS
 
-SURVEY_RECORDS_SQL = """
-WITH b AS (SELECT response_id, categoria_nome, CAST(json_extract(body, '$') AS JSON[]) AS arr FROM sidra_responses)
-SELECT response_id, CAST(i - 1 AS INTEGER) AS pos, categoria_nome,
-       json_extract_string(arr[i], '$.D1C') AS d1c, json_extract_string(arr[i], '$.D1N') AS d1n,
-       json_extract_string(arr[i], '$.D2N') AS d2n, json_extract_string(arr[i], '$.D3N') AS d3n,
-       json_extract_string(arr[i], '$.V') AS v
-FROM b, generate_series(2, len(b.arr)) g(i)
-"""
+SURVEY_RECORDS_SQL = Q.SURVEY_RECORDS
 
-SURVEY_WIDE_SQL = f"""
-WITH r AS ({SURVEY_RECORDS_SQL}),
-v AS (SELECT d1c, d1n, d3n, categoria_nome, d2n, {Q.decimal_point('v')} AS x FROM r
-      WHERE d1c IS NOT NULL AND d1n IS NOT NULL AND d3n IS NOT NULL AND categoria_nome IS NOT NULL),
-w AS (SELECT d1c, d1n, d3n, categoria_nome,
-             avg(x) FILTER (WHERE contains(d2n, 'Área plantada')) AS area_plantada_ha,
-             avg(x) FILTER (WHERE contains(d2n, 'Área colhida')) AS area_colhida_ha,
-             avg(x) FILTER (WHERE contains(d2n, 'Quantidade produzida')) AS qtde_produzida_ton,
-             avg(x) FILTER (WHERE contains(d2n, 'Valor da produção')) AS valor_producao_mil_reais
-      FROM v GROUP BY 1, 2, 3, 4)
-SELECT * FROM w
-WHERE coalesce(area_plantada_ha, area_colhida_ha, qtde_produzida_ton, valor_producao_mil_reais) IS NOT NULL
-"""
+SURVEY_WIDE_SQL = Q.SURVEY_WIDE
 
 DAY_FIRST_DATES_SQL = f"""
 WITH t AS (SELECT dt_plantio AS texto FROM sigef_producao UNION SELECT dt_colheita FROM sigef_producao),
@@ -332,13 +313,7 @@ MAINTAINER_SECTORS_SQL = f"""
 SELECT mantenedor, {Q.sector('mantenedor')} AS setor FROM (SELECT DISTINCT mantenedor FROM rnc_cultivares)
 """
 
-MAINTAINER_DIMENSION_SQL = f"""
-WITH n AS (SELECT {Q.wtrim('mantenedor')} AS nome, source_file, line_no FROM rnc_cultivares WHERE mantenedor IS NOT NULL),
-f AS (SELECT nome, source_file, line_no, row_number() OVER (PARTITION BY nome ORDER BY source_file, line_no) AS rn
-      FROM n WHERE nome <> '')
-SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) AS INTEGER) AS id_mantenedor, nome, {Q.sector('nome')} AS setor
-FROM f WHERE rn = 1
-"""
+MAINTAINER_DIMENSION_SQL = Q.MAINTAINERS
 
 MAINTAINER_IDS_SQL = f"""
 SELECT r.source_file, r.line_no, r.mantenedor, d.id_mantenedor
@@ -362,3 +337,7 @@ SEEDED_CROPS_SQL = (
     + ", ".join(f"({i}, '{n}')" for i, n in enumerate(SEED_CROPS, start=1))
     + ") t(id_cultura, nome_padronizado)"
 )
+
+CROP_IDS_SQL = "SELECT raw AS raw_name, id_cultura FROM (" + Q.crop_ids(
+    " UNION ALL ".join(f"SELECT {col} AS raw FROM {table}" for table, col in CROP_NAME_COLUMNS)
+) + ")"

@@ -168,3 +168,265 @@ SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INT
        {exact_sum('precipitacao_total_mm')} AS chuva_mm
 FROM ({WEATHER_FACT}) w GROUP BY 1, 2, 3
 """
+
+
+def normalized(expr: str) -> str:
+    """Accent- and case-folded text (``ª``/``º`` read as ``a``/``o``)."""
+    return wtrim(f"lower(strip_accents(replace(replace({expr}, 'ª', 'a'), 'º', 'o')))")
+
+
+def crop_match_key(expr: str) -> str:
+    return f"replace(replace({normalized(expr)}, '-', ' '), '_', ' ')"
+
+
+CROP_DIM = (
+    "SELECT * FROM (VALUES (1, 'soja'), (2, 'milho'), (3, 'trigo'), (4, 'algodao'), (5, 'cana-de-acucar')) "
+    "t(id_cultura, nome_padronizado)"
+)
+
+CROP_SYNONYM_CASE = (
+    "CASE WHEN contains({k}, 'glycine max') THEN 'soja' WHEN contains({k}, 'zea mays') THEN 'milho' "
+    "WHEN contains({k}, 'triticum aestivum') THEN 'trigo' WHEN contains({k}, 'gossypium hirsutum') THEN 'algodao' "
+    "WHEN contains({k}, 'avena strigosa') THEN 'aveia' WHEN contains({k}, 'avena sativa') THEN 'aveia' "
+    "WHEN contains({k}, 'saccharum') THEN 'cana de acucar' ELSE {k} END"
+)
+
+
+def crop_ids(names_sql: str) -> str:
+    """(raw, id_cultura, cultura) for the distinct non-null raw crop texts of ``names_sql`` (column ``raw``)."""
+    key = CROP_SYNONYM_CASE.format(k=crop_match_key("raw"))
+    return f"""
+SELECT k.raw, CAST(CASE WHEN {wtrim('k.raw')} = '' THEN NULL ELSE coalesce(e.eid, m.fid) END AS INTEGER) AS id_cultura,
+       {normalized('k.raw')} AS cultura
+FROM (SELECT raw, {key} AS key FROM (SELECT DISTINCT raw FROM ({names_sql}) WHERE raw IS NOT NULL)) k
+LEFT JOIN (SELECT nome_padronizado AS raw, min(id_cultura) AS eid FROM ({CROP_DIM}) GROUP BY 1) e ON e.raw = k.raw
+LEFT JOIN (
+  SELECT k2.raw, min(d.id_cultura) AS fid
+  FROM (SELECT raw, {key} AS key FROM (SELECT DISTINCT raw FROM ({names_sql}) WHERE raw IS NOT NULL)) k2
+  JOIN (SELECT id_cultura, {crop_match_key('nome_padronizado')} AS dkey FROM ({CROP_DIM})) d
+    ON contains(' ' || k2.key || ' ', ' ' || d.dkey || ' ') OR contains(' ' || d.dkey || ' ', ' ' || k2.key || ' ')
+  GROUP BY k2.raw) m ON m.raw = k.raw
+"""
+
+
+def decimal_comma(expr: str) -> str:
+    t = wtrim(expr)
+    return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(,[0-9]+)?') THEN CAST(replace({t}, ',', '.') AS DOUBLE) END"
+
+
+def integer_or_zero(expr: str) -> str:
+    return f"coalesce({integer(expr)}, 0)"
+
+
+def lines(table: str) -> str:
+    return f"(SELECT DISTINCT ON (source_file, line_no) * FROM {table})"
+
+
+PESTICIDES = f"""
+WITH l AS {lines('agrofit_produtos')}, c AS ({crop_ids("SELECT cultura AS raw FROM agrofit_produtos")})
+SELECT {wtrim('l.nr_registro')} AS nr_registro, {wtrim('l.marca_comercial')} AS marca_comercial,
+       {wtrim('l.ingrediente_ativo')} AS ingrediente_ativo, {wtrim('l.titular_de_registro')} AS titular_registro,
+       {wtrim('l.classe')} AS classe, {wtrim('l.situacao')} AS situacao, {wtrim('l.cultura')} AS cultura_raw,
+       {wtrim('l.praga_nome_comum')} AS praga_comum, c.cultura, c.id_cultura
+FROM l JOIN c ON c.raw = l.cultura WHERE c.id_cultura IS NOT NULL
+"""
+
+CROP_ESTIMATES = f"""
+WITH l AS {lines('conab_levantamento')}, c AS ({crop_ids("SELECT produto AS raw FROM conab_levantamento")}),
+x AS (
+  SELECT {wtrim('l.dataset')} AS dataset, {wtrim('l.ano_agricola')} AS ano_agricola,
+         {wtrim('l.dsc_safra_previsao')} AS safra, {wtrim('l.uf')} AS uf, c.cultura,
+         {decimal_point('l.area_plantada_mil_ha')} AS area_plantada_mil_ha, {decimal_point('l.producao_mil_t')} AS producao_mil_t,
+         {decimal_point('l.produtividade_mil_ha_mil_t')} AS produtividade_t_ha, c.id_cultura, CAST(NULL AS INTEGER) AS id_municipio
+  FROM l JOIN c ON c.raw = l.produto)
+SELECT * FROM x WHERE id_cultura IS NOT NULL AND cultura IS NOT NULL
+  AND coalesce(area_plantada_mil_ha, 0) >= 0 AND coalesce(producao_mil_t, 0) >= 0 AND coalesce(produtividade_t_ha, 0) >= 0
+"""
+
+
+def prices(datasets: tuple[str, ...], weekly: bool) -> str:
+    listed = ", ".join(f"'{d}'" for d in datasets)
+    extra = (f", {integer_or_zero('l.semana')} AS semana, {wtrim('l.data_inicial_final_semana')} AS data_referencia"
+             if weekly else "")
+    return f"""
+WITH l AS {lines('conab_precos')}, c AS ({crop_ids("SELECT produto AS raw FROM conab_precos")}), dim AS ({DIM_MUNICIPIO}),
+x AS (
+  SELECT {wtrim('l.dataset')} AS dataset, c.cultura, {wtrim('l.uf')} AS uf, {integer_or_zero('l.ano')} AS ano,
+         {integer_or_zero('l.mes')} AS mes, {decimal_comma('l.valor_produto_kg')} AS valor_kg,
+         {wtrim('l.dsc_nivel_comercializacao')} AS nivel_comercializacao, {wtrim('l.cod_ibge')} AS cod_municipio_ibge,
+         c.id_cultura, dim.id_municipio{extra}
+  FROM l JOIN c ON c.raw = l.produto LEFT JOIN dim ON dim.codigo_ibge = {code_key('l.cod_ibge')}
+  WHERE l.dataset IN ({listed}))
+SELECT * FROM x WHERE id_cultura IS NOT NULL AND cultura IS NOT NULL AND ano > 1900 AND coalesce(valor_kg, 0) >= 0
+"""
+
+
+MONTHLY_PRICES = prices(("precos_uf_mensal", "precos_mun_mensal"), False)
+WEEKLY_PRICES = prices(("precos_uf_semanal", "precos_mun_semanal"), True)
+
+NAME_LOOKUP = f"SELECT lower({wtrim('nome')}) AS k, uf, max(id_municipio) AS id FROM ({DIM_MUNICIPIO}) GROUP BY 1, 2"
+
+SEED_FIELDS = f"""
+WITH l AS {lines('sigef_producao')}, c AS ({crop_ids("SELECT ds_especie AS raw FROM sigef_producao")}),
+names AS ({NAME_LOOKUP}),
+x AS (
+  SELECT {wtrim('l.ds_safra')} AS safra, {wtrim('l.ds_especie')} AS especie, {wtrim('l.ds_categoria')} AS categoria,
+         {wtrim('l.ds_cultivar')} AS cultivar_raw, {wtrim('l.ds_municipio')} AS municipio, {wtrim('l.ds_uf')} AS uf,
+         {wtrim('l.ds_status')} AS status, c.cultura, {day_first_date('l.dt_plantio')} AS data_plantio,
+         {day_first_date('l.dt_colheita')} AS data_colheita, {decimal_comma('l.nr_area')} AS area_ha,
+         {decimal_comma('l.nr_producao_bruta')} AS producao_bruta_t, {decimal_comma('l.nr_producao_est')} AS producao_est_t,
+         c.id_cultura, CAST(names.id AS INTEGER) AS id_municipio
+  FROM l JOIN c ON c.raw = l.ds_especie
+  LEFT JOIN names ON names.k = lower({wtrim('l.ds_municipio')}) AND names.uf = upper({wtrim('l.ds_uf')}))
+SELECT * FROM x WHERE cultura IS NOT NULL AND coalesce(area_ha, 0) >= 0 AND id_cultura IS NOT NULL AND id_municipio IS NOT NULL
+"""
+
+SAVED_SEED = f"""
+WITH l AS {lines('sigef_reserva')}, c AS ({crop_ids("SELECT especie AS raw FROM sigef_reserva")}),
+names AS ({NAME_LOOKUP}),
+x AS (
+  SELECT {wtrim('l.tipoperiodo')} AS tipo_periodo, {wtrim('l.periodo')} AS periodo, {wtrim('l.municipio')} AS municipio,
+         {wtrim('l.uf')} AS uf, {wtrim('l.especie')} AS especie, {wtrim('l.cultivar')} AS cultivar_raw, c.cultura,
+         {decimal_comma('l.areatotal')} AS area_total_ha, {decimal_comma('l.areaplantada')} AS area_plantada_ha,
+         {decimal_comma('l.areaestimada')} AS area_estimada_ha, {decimal_comma('l.quantreservada')} AS quantidade_reservada_t,
+         {day_first_date('l.dataplantio')} AS data_plantio, c.id_cultura, CAST(names.id AS INTEGER) AS id_municipio
+  FROM l JOIN c ON c.raw = l.especie
+  LEFT JOIN names ON names.k = lower({wtrim('l.municipio')}) AND names.uf = upper({wtrim('l.uf')}))
+SELECT * FROM x WHERE cultura IS NOT NULL AND coalesce(area_total_ha, 0) >= 0 AND id_cultura IS NOT NULL AND id_municipio IS NOT NULL
+"""
+
+RISK_FACT = f"""
+WITH l AS {lines('zarc_risk')}, c AS ({crop_ids("SELECT nome_cultura AS raw FROM zarc_risk")}), dim AS ({DIM_MUNICIPIO}),
+x AS (
+  SELECT c.id_cultura, dim.id_municipio, {wtrim('l.cod_solo')} AS tipo_solo, l.* EXCLUDE (cod_solo)
+  FROM l JOIN c ON c.raw = l.nome_cultura JOIN dim ON dim.codigo_ibge = {code_key('l.geocodigo')}
+  WHERE l.geocodigo IS NOT NULL AND c.id_cultura IS NOT NULL),
+u AS (UNPIVOT (SELECT id_cultura, id_municipio, tipo_solo, COLUMNS('^dec[0-9]+$') FROM x)
+      ON COLUMNS('^dec[0-9]+$') INTO NAME periodo_plantio VALUE risco)
+SELECT id_cultura, id_municipio, tipo_solo, periodo_plantio, {wtrim('risco')} AS risco_climatico
+FROM u WHERE {wtrim('risco')} <> ''
+"""
+
+
+# Survey records (element 0 of each body skipped) and their wide form.
+SURVEY_RECORDS = """
+WITH b AS (SELECT response_id, categoria_nome, CAST(json_extract(body, '$') AS JSON[]) AS arr FROM sidra_responses)
+SELECT response_id, CAST(i - 1 AS INTEGER) AS pos, categoria_nome,
+       json_extract_string(arr[i], '$.D1C') AS d1c, json_extract_string(arr[i], '$.D1N') AS d1n,
+       json_extract_string(arr[i], '$.D2N') AS d2n, json_extract_string(arr[i], '$.D3N') AS d3n,
+       json_extract_string(arr[i], '$.V') AS v
+FROM b, generate_series(2, len(b.arr)) g(i)
+"""
+
+SURVEY_WIDE = f"""
+WITH r AS ({SURVEY_RECORDS}),
+v AS (SELECT d1c, d1n, d3n, categoria_nome, d2n, {decimal_point('v')} AS x FROM r
+      WHERE d1c IS NOT NULL AND d1n IS NOT NULL AND d3n IS NOT NULL AND categoria_nome IS NOT NULL),
+w AS (SELECT d1c, d1n, d3n, categoria_nome,
+             avg(x) FILTER (WHERE contains(d2n, 'Área plantada')) AS area_plantada_ha,
+             avg(x) FILTER (WHERE contains(d2n, 'Área colhida')) AS area_colhida_ha,
+             avg(x) FILTER (WHERE contains(d2n, 'Quantidade produzida')) AS qtde_produzida_ton,
+             avg(x) FILTER (WHERE contains(d2n, 'Valor da produção')) AS valor_producao_mil_reais
+      FROM v GROUP BY 1, 2, 3, 4)
+SELECT * FROM w
+WHERE coalesce(area_plantada_ha, area_colhida_ha, qtde_produzida_ton, valor_producao_mil_reais) IS NOT NULL
+"""
+
+
+# Maintainers numbered by first appearance in file order.
+MAINTAINERS = f"""
+WITH n AS (SELECT {wtrim('mantenedor')} AS nome, source_file, line_no FROM rnc_cultivares WHERE mantenedor IS NOT NULL),
+f AS (SELECT nome, source_file, line_no, row_number() OVER (PARTITION BY nome ORDER BY source_file, line_no) AS rn
+      FROM n WHERE nome <> '')
+SELECT CAST(row_number() OVER (ORDER BY source_file, line_no) AS INTEGER) AS id_mantenedor, nome, {sector('nome')} AS setor
+FROM f WHERE rn = 1
+"""
+
+
+
+def spelled(expr: str) -> str:
+    from .functions.text import SPELLING_FIXES
+
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SPELLING_FIXES.items())
+    return f"CASE {expr} {cases} ELSE {expr} END"
+
+
+def _alias_part(expr: str, first: bool) -> str:
+    part = (f"CASE WHEN strpos({expr}, '/') > 0 THEN substr({expr}, 1, strpos({expr}, '/') - 1) ELSE {expr} END"
+            if first else f"CASE WHEN strpos({expr}, '/') > 0 THEN substr({expr}, strpos({expr}, '/') + 1) END")
+    return blank_null(quotes_stripped(wtrim(part)))
+
+
+CULTIVARS = f"""
+WITH l AS {lines('rnc_cultivares')}, c AS ({crop_ids("SELECT nome_comum AS raw FROM rnc_cultivares")}),
+dm AS ({MAINTAINERS}),
+s AS (SELECT l.*, {spelled(scrubbed('l.cultivar'))} AS sp FROM l),
+x AS (
+  SELECT s.source_file, s.line_no, s.nr_registro, c.id_cultura, dm.id_mantenedor,
+         {_alias_part('s.sp', True)} AS cultivar, {_alias_part('s.sp', False)} AS nome_secundario,
+         {wtrim('s.situacao')} AS situacao, {wtrim('s.nr_formulario')} AS nr_formulario,
+         {day_first_date('s.data_registro')} AS data_reg, {day_first_date('s.data_validade')} AS data_val,
+         {scrubbed('s.nome_comum')} AS crop_text
+  FROM s LEFT JOIN c ON c.raw = s.nome_comum LEFT JOIN dm ON dm.nome = {wtrim('s.mantenedor')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY nr_registro ORDER BY source_file, line_no) AS rn
+      FROM x WHERE cultivar IS NOT NULL AND crop_text IS NOT NULL)
+SELECT nr_registro, id_cultura, id_mantenedor, cultivar, nome_secundario, situacao, nr_formulario, data_reg, data_val
+FROM r WHERE rn = 1 AND id_cultura IS NOT NULL
+"""
+
+MUNICIPAL_PRODUCTION = f"""
+WITH w AS ({SURVEY_WIDE}), c AS ({crop_ids("SELECT categoria_nome AS raw FROM sidra_responses")}), dim AS ({DIM_MUNICIPIO})
+SELECT c.id_cultura, dim.id_municipio, {integer('w.d3n')} AS ano, w.area_plantada_ha, w.area_colhida_ha,
+       w.qtde_produzida_ton, w.valor_producao_mil_reais
+FROM w JOIN c ON c.raw = w.categoria_nome JOIN dim ON dim.codigo_ibge = {code_key('w.d1c')}
+WHERE c.id_cultura IS NOT NULL
+"""
+
+STATE_PRODUCTION = f"""
+SELECT p.id_cultura, dim.uf, p.ano, {exact_sum('p.qtde_produzida_ton')} AS toneladas,
+       {exact_sum('p.area_plantada_ha')} AS area_ha
+FROM ({MUNICIPAL_PRODUCTION}) p LEFT JOIN ({DIM_MUNICIPIO}) dim ON dim.id_municipio = p.id_municipio
+GROUP BY 1, 2, 3
+"""
+
+MEAN_PRICE = f"""
+SELECT id_cultura, uf, ano, {exact_avg('valor_kg')} AS preco_kg
+FROM ({MONTHLY_PRICES}) p WHERE dataset = 'precos_mun_mensal' GROUP BY 1, 2, 3
+"""
+
+STATE_ESTIMATES = f"""
+SELECT id_cultura, upper(uf) AS uf, ano_agricola, {exact_sum('producao_mil_t')} AS estimativa_mil_t
+FROM ({CROP_ESTIMATES}) e WHERE dataset = 'producao_estimativa' GROUP BY 1, 2, 3
+"""
+
+ECONOMIC_VIABILITY = f"""
+WITH j AS (SELECT * FROM ({STATE_PRODUCTION}) FULL OUTER JOIN ({MEAN_PRICE}) USING (id_cultura, uf, ano)),
+v AS (SELECT id_cultura, uf, ano, toneladas, area_ha, nullif(preco_kg, 0) * 1000 AS price FROM j),
+g AS (SELECT *, {r2('nullif(toneladas, 0) * price / 1e6')} AS vgb FROM v)
+SELECT g.id_cultura, d.nome_padronizado AS cultura, g.uf, g.ano, g.toneladas AS producao_total_ton,
+       {r2('g.price')} AS preco_medio_anual_ton, {r2('g.price * 1.2')} AS valor_teto_atingido, g.vgb AS vgb_apurado_milhoes,
+       CASE WHEN g.area_ha > 0 THEN {r2('nullif(g.vgb, 0) * 1e6 / g.area_ha')} END AS renda_media_hectare
+FROM g LEFT JOIN ({CROP_DIM}) d ON d.id_cultura = g.id_cultura
+"""
+
+ESTIMATE_AUDIT = f"""
+WITH e AS (SELECT *, CASE WHEN regexp_full_match({wtrim("split_part(ano_agricola, '/', 1)")}, '[0-9]+')
+                          THEN TRY_CAST({wtrim("split_part(ano_agricola, '/', 1)")} AS INTEGER) END AS y
+           FROM ({STATE_ESTIMATES})),
+a AS (SELECT id_cultura, upper(trim(uf)) AS uf, ano, {exact_sum('toneladas')} AS toneladas FROM ({STATE_PRODUCTION}) GROUP BY 1, 2, 3),
+j AS (SELECT e.id_cultura, e.uf, e.ano_agricola, e.estimativa_mil_t AS est, nullif(a.toneladas, 0) / 1000 AS real
+      FROM e LEFT JOIN a ON a.id_cultura = e.id_cultura AND a.uf = e.uf AND a.ano = e.y WHERE e.y IS NOT NULL),
+v AS (SELECT *, CASE WHEN real IS NOT NULL AND est > 0 THEN {r2('(real - est) / est * 100')} END AS var FROM j)
+SELECT v.id_cultura, d.nome_padronizado AS cultura, v.uf, v.ano_agricola AS ano_safra,
+       {r2('nullif(v.est, 0)')} AS estimativa_conab_mil_t, {r2('v.real')} AS realizado_ibge_pam_mil_t,
+       v.var AS variacao_margem_erro,
+       CASE WHEN abs(v.var) <= 5 THEN 'Excelente (≤5%)' WHEN abs(v.var) <= 15 THEN 'Boa (5–15%)'
+            WHEN abs(v.var) <= 30 THEN 'Regular (15–30%)' WHEN v.var IS NOT NULL THEN 'Fraca (>30%)' END
+         AS acuracidade_relatorio
+FROM v LEFT JOIN ({CROP_DIM}) d ON d.id_cultura = v.id_cultura
+"""
+
+
+def numbered(sql: str, id_col: str, columns: list[str]) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in columns)
+    return f"SELECT row_number() OVER (ORDER BY {order}) AS {id_col}, {', '.join(columns)} FROM ({sql})"

@@ -41,10 +41,37 @@ CASES = [
     ("application_window", R.application_window_job, R.APPLICATION_WINDOW_SQL),
     ("list_fertilizer_sites", LS.list_fertilizer_sites_job, LS.FERTILIZER_LISTING_SQL),
     ("list_weather", LS.list_weather_job, LS.WEATHER_LISTING_SQL),
+    ("resolve_crop", T.resolve_crop_job, T.CROP_IDS_SQL),
+    ("ingest_pesticides", I.ingest_pesticides_job, I.PESTICIDES_SQL),
+    ("ingest_crop_estimates", I.ingest_crop_estimates_job, I.CROP_ESTIMATES_SQL),
+    ("ingest_monthly_prices", I.ingest_monthly_prices_job, I.MONTHLY_PRICES_SQL),
+    ("ingest_weekly_prices", I.ingest_weekly_prices_job, I.WEEKLY_PRICES_SQL),
+    ("ingest_seed_fields", I.ingest_seed_fields_job, I.SEED_FIELDS_SQL),
+    ("ingest_saved_seed", I.ingest_saved_seed_job, I.SAVED_SEED_SQL),
+    ("ingest_climate_risk", I.ingest_climate_risk_job, I.CLIMATE_RISK_SQL),
+    ("ingest_cultivars", I.ingest_cultivars_job, I.CULTIVARS_SQL),
+    ("ingest_municipal_production", I.ingest_municipal_production_job, I.MUNICIPAL_PRODUCTION_SQL),
+    ("modal_risk", A.modal_risk_job, A.MODAL_RISK_SQL),
+    ("active_cultivars", A.active_cultivars_job, A.ACTIVE_CULTIVARS_SQL),
+    ("seed_volume", A.seed_volume_job, A.SEED_VOLUME_SQL),
+    ("product_count", A.product_count_job, A.PRODUCT_COUNT_SQL),
+    ("top_pests", A.top_pests_job, A.TOP_PESTS_SQL),
+    ("distinct_brands", A.distinct_brands_job, A.DISTINCT_BRANDS_SQL),
+    ("state_production", A.state_production_job, A.STATE_PRODUCTION_SQL),
+    ("mean_price", A.mean_price_job, A.MEAN_PRICE_SQL),
+    ("state_estimates", A.state_estimates_job, A.STATE_ESTIMATES_SQL),
+    ("economic_viability", R.economic_viability_job, R.ECONOMIC_VIABILITY_SQL),
+    ("estimate_audit", R.estimate_audit_job, R.ESTIMATE_AUDIT_SQL),
+    ("list_municipal_production", LS.list_municipal_production_job, LS.MUNICIPAL_PRODUCTION_LISTING_SQL),
+    ("list_crop_estimates", LS.list_crop_estimates_job, LS.CROP_ESTIMATE_LISTING_SQL),
+    ("list_seed_fields", LS.list_seed_fields_job, LS.SEED_FIELD_LISTING_SQL),
+    ("list_pesticides", LS.list_pesticides_job, LS.PESTICIDE_LISTING_SQL),
+    ("list_climate_risk", LS.list_climate_risk_job, LS.CLIMATE_RISK_LISTING_SQL),
 ]
 
 TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sidra_responses", "open_meteo_responses",
-          "rnc_cultivares", "sipeagro_estabelecimentos", "ndvi_safra")
+          "rnc_cultivares", "sipeagro_estabelecimentos", "ndvi_safra", "conab_levantamento", "agrofit_produtos",
+          "sigef_reserva")
 
 
 def _norm(v):
