@@ -70,6 +70,11 @@ def split_by_crop(lines: DataFrame, crops: tuple[str, ...]) -> DataFrame:
     return lines.withColumn("crop", F.explode(F.filter(names, lambda k: folded.contains(k))))
 
 
+def write_by_crop(lines: DataFrame, crops: tuple[str, ...], out: str) -> None:
+    """Write every line, with all its columns, into one folder per crop keyword it names (``crop=<k>``)."""
+    split_by_crop(lines, crops).write.mode("errorifexists").option("compression", "zstd").partitionBy("crop").parquet(out)
+
+
 def distinct_municipalities(lines: DataFrame) -> DataFrame:
     """One (code, name, state) per 7-character code: the first line in file order."""
     t = trim_ws(F.col("geocodigo"))

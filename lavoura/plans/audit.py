@@ -45,7 +45,9 @@ def cleaning_profile(lake: Landing, stages: list[I.Staged]) -> DataFrame:
     for st in stages:
         landed = lake.raw(st.source).count()
         failed = F.size(F.col(FAILURES)) > 0
-        resolved = F.col(I.RESOLVED)
+        resolved = F.lit(True)
+        for c in st.required_ids:
+            resolved = resolved & F.col(c).isNotNull()
         crop = F.col("id_cultura") if st.has_crop else F.lit(None).cast("int")
         counts = st.rows.agg(
             F.count(F.lit(1)).alias("linhas_distintas"),
@@ -86,7 +88,7 @@ FRESHNESS_SOURCES = ("zarc_risk", "conab_levantamento", "conab_precos", "rnc_cul
 def landing_freshness(lake: Landing, as_of: dt.datetime) -> DataFrame:
     """Newest landing per source at ``as_of``, its age limit and whether it is stale.
 
-    Price quotes are split by dataset.  A source is stale when it has no
+    Price quotes are split by dataset, each named by its dataset.  A source is stale when it has no
     landing at or before ``as_of`` or when the newest one is strictly more
     than its limit in days older than ``as_of``.
     """
@@ -96,7 +98,7 @@ def landing_freshness(lake: Landing, as_of: dt.datetime) -> DataFrame:
         df = lake.raw(name)
         stamp = "fetched_at" if "fetched_at" in df.columns else "landed_at"
         if name == "conab_precos":
-            part = df.groupBy(F.concat(F.lit(name + ":"), F.col("dataset")).alias("fonte")).agg(
+            part = df.groupBy(F.col("dataset").alias("fonte")).agg(
                 F.max(F.when(F.col(stamp) <= at, F.col(stamp))).alias("ultimo")
             )
             limit = F.when(F.col("fonte").endswith("semanal"), F.lit(WEEKLY_LIMIT_DAYS)).otherwise(

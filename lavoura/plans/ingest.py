@@ -52,6 +52,7 @@ class Staged:
     rows: DataFrame
     fact_columns: list[str]
     has_crop: bool = True
+    required_ids: tuple[str, ...] = ()
 
     def failures(self) -> DataFrame:
         return failure_report(self.rows, CONTRACTS[self.contract])
@@ -95,7 +96,10 @@ def stage_climate_risk(lake: Landing) -> Staged:
     )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["zarc"]).withColumn(RESOLVED, _all_present("id_cultura", "id_municipio"))
-    return Staged("zarc_risk", "zarc", staged, ["id_cultura", "id_municipio", "tipo_solo", "periodo_plantio", "risco_climatico"])
+    return Staged(
+        "zarc_risk", "zarc", staged, ["id_cultura", "id_municipio", "tipo_solo", "periodo_plantio", "risco_climatico"],
+        required_ids=("id_cultura", "id_municipio"),
+    )
 
 
 def ingest_climate_risk(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -132,7 +136,7 @@ def stage_crop_estimates(lake: Landing) -> Staged:
         cleaned, "produto", lake.dim_cultura, lookup=lake.crop_lookup("conab_levantamento", "produto"), text_out="cultura"
     )
     staged = with_failures(cleaned, CONTRACTS["conab_producao"]).withColumn(RESOLVED, _all_present("id_cultura"))
-    return Staged("conab_levantamento", "conab_producao", staged, CROP_ESTIMATE_COLUMNS)
+    return Staged("conab_levantamento", "conab_producao", staged, CROP_ESTIMATE_COLUMNS, required_ids=("id_cultura",))
 
 
 def ingest_crop_estimates(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -175,7 +179,7 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
     )
     cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["conab_precos"]).withColumn(RESOLVED, _all_present("id_cultura"))
-    return Staged("conab_precos", "conab_precos", staged, PRICE_COLUMNS)
+    return Staged("conab_precos", "conab_precos", staged, PRICE_COLUMNS, required_ids=("id_cultura",))
 
 
 def ingest_monthly_prices(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -228,7 +232,7 @@ def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged
     )
     cleaned = attach_maintainer(cleaned, "mantenedor", dim_maint)
     staged = with_failures(cleaned, CONTRACTS["cultivares"]).withColumn(RESOLVED, F.lit(True))
-    return Staged("rnc_cultivares", "cultivares", staged, CULTIVAR_COLUMNS)
+    return Staged("rnc_cultivares", "cultivares", staged, CULTIVAR_COLUMNS, required_ids=("id_cultura",))
 
 
 def ingest_cultivars(lake: Landing, mode: str = "quarantine", dim_maint: DataFrame | None = None) -> DataFrame:
@@ -276,7 +280,7 @@ def stage_pesticides(lake: Landing) -> Staged:
         cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("agrofit_produtos", "cultura"), text_out="cultura"
     )
     staged = with_failures(cleaned, CONTRACTS["agrofit"]).withColumn(RESOLVED, _all_present("id_cultura"))
-    return Staged("agrofit_produtos", "agrofit", staged, PESTICIDE_COLUMNS)
+    return Staged("agrofit_produtos", "agrofit", staged, PESTICIDE_COLUMNS, required_ids=("id_cultura",))
 
 
 def ingest_pesticides(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -368,7 +372,8 @@ def stage_seed_fields(lake: Landing) -> Staged:
     staged = with_failures(cleaned, CONTRACTS["sigef_producao"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
     )
-    return Staged("sigef_producao", "sigef_producao", staged, SEED_FIELD_COLUMNS)
+    return Staged("sigef_producao", "sigef_producao", staged, SEED_FIELD_COLUMNS,
+                  required_ids=("id_cultura", "id_municipio"))
 
 
 def ingest_seed_fields(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -415,7 +420,8 @@ def stage_saved_seed(lake: Landing) -> Staged:
     staged = with_failures(cleaned, CONTRACTS["sigef_reserva"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
     )
-    return Staged("sigef_reserva", "sigef_reserva", staged, SAVED_SEED_COLUMNS)
+    return Staged("sigef_reserva", "sigef_reserva", staged, SAVED_SEED_COLUMNS,
+                  required_ids=("id_cultura", "id_municipio"))
 
 
 def ingest_saved_seed(lake: Landing, mode: str = "quarantine") -> DataFrame:
@@ -441,7 +447,7 @@ def stage_ndvi(lake: Landing) -> Staged:
     )
     cleaned = attach_municipality_by_code(cleaned, "codigo_ibge", lake.dim_municipio)
     staged = with_failures(cleaned, CONTRACTS["ndvi"]).withColumn(RESOLVED, _all_present("id_municipio"))
-    return Staged("ndvi_safra", "ndvi", staged, NDVI_COLUMNS, has_crop=False)
+    return Staged("ndvi_safra", "ndvi", staged, NDVI_COLUMNS, has_crop=False, required_ids=("id_municipio",))
 
 
 def ingest_ndvi(lake: Landing, mode: str = "quarantine") -> DataFrame:

@@ -134,3 +134,15 @@ def test_modal_risk_ties_to_smallest(spark):
     risk = spark.createDataFrame([(1, 1, "30"), (1, 1, "20"), (1, 1, "20%"), (1, 1, "30"), (1, 1, "20")],
                                  "id_municipio int, id_cultura int, risco_climatico string")
     assert A.modal_risk(risk).first()["risco"] == "20"
+
+
+def test_write_by_crop_keeps_all_columns(spark, scratch):
+    from lavoura.operators.reshape import write_by_crop
+
+    df = spark.createDataFrame([("f", 1, "Soja e Milho", "x"), ("f", 2, "Trigo", "y"), ("f", 3, None, "z")],
+                               "source_file string, line_no long, nome_cultura string, extra string")
+    write_by_crop(df, ("soja", "milho", "trigo"), f"{scratch}/split")
+    back = spark.read.parquet(f"{scratch}/split")
+    assert sorted((r["crop"], r["line_no"], r["extra"]) for r in back.collect()) == [
+        ("milho", 1, "x"), ("soja", 1, "x"), ("trigo", 2, "y")
+    ]
