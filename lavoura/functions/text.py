@@ -8,7 +8,7 @@ on the executors and never ships rows to Python.
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,17 +72,21 @@ def fold_accents(col: Column) -> Column:
     """Compatibility-decompose and drop combining marks (NFKD without marks).
 
     Spark has no Unicode normalisation function, so single-character folds
-    go through one ``translate`` and the few characters that expand to
-    several (ligatures, fractions, roman numerals) through ``replace``,
-    evaluated only when such a character is present.  Marks that arrive
-    already decomposed are removed by ``\\p{M}``.
+    go through one ``translate``; the few characters that expand to several
+    (ligatures, fractions, roman numerals) are looked up in a constant map
+    character by character, only for values that contain one.  Marks that
+    arrive already decomposed are removed by ``\\p{M}``.  The expression
+    stays small, so plans using it compile quickly.
     """
     col = as_col(col)
     src, dst, gone, multi = _fold_tables()
     out = F.translate(col, src + gone, dst)
     multi_class = "[" + "".join(_regex_escape(ch) for ch, _ in multi) + "]"
-    expanded = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), multi, out)
-    out = F.when(out.rlike(multi_class), expanded).otherwise(out)
+    expansions = F.map_from_arrays(F.array(*[F.lit(ch) for ch, _ in multi]), F.array(*[F.lit(r) for _, r in multi]))
+    by_char = F.array_join(
+        F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(expansions, c), c)), ""
+    )
+    out = F.when(out.rlike(multi_class), by_char).otherwise(out)
     return F.regexp_replace(out, r"\p{M}", "")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _PID = "__part"
 _LOCAL = "__local"
 
@@ -29,13 +31,13 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str, start: int
     """Add ``name`` = ``start``, ``start + 1``, ... following ``order``.
 
     ``order`` entries are column names (ascending, nulls first) or sort
-    expressions.  Ties keep an arbitrary but single order.  The sorted,
-    tagged rows are checkpointed to the shared checkpoint folder so that the
-    count pass and the numbering pass see the same partitions even if tasks
-    are retried on other executors.
+    expressions.  Ties keep an arbitrary but single order.  The sorted rows
+    are written, with their partition and position, to the shared
+    checkpoint folder, so the count pass and the numbering pass read the
+    same stored values even if tasks are retried on other executors.
     """
     keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    tagged = (
+    tagged = materialize(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
@@ -43,7 +45,6 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str, start: int
             _LOCAL,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33),
         )
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text, trim_ws
+from ..session import materialize as stored
 
 # Largest lookup (rows) that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -123,13 +124,13 @@ def crop_lookup(names: DataFrame, dim_crop: DataFrame, longest: int | None = Non
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Mark a lookup for broadcast when its row count is within ``limit``.
 
-    With ``materialize`` the lookup is first checkpointed to the shared
-    checkpoint folder, so counting it and joining it do not compute it
-    twice; pass ``False`` for inputs that are already stored.  Above the
+    With ``materialize`` the lookup is first written to the shared
+    checkpoint folder, so counting it (from file footers) and joining it do
+    not compute it twice; pass ``False`` for inputs that are already stored.  Above the
     limit the lookup is returned unmarked and the join falls back to a
     shuffle join, which adaptive execution can split on skew.
     """
-    saved = df.checkpoint(eager=True) if materialize else df
+    saved = stored(df) if materialize else df
     return F.broadcast(saved) if saved.count() <= limit else saved
 
 

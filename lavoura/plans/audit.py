@@ -11,6 +11,7 @@ from ..operators.quality import FAILURES
 from ..sources.landed import LINE_KEY
 from . import ingest as I
 from .lake import Landing
+from .. import sql_fragments as Q
 
 # Sources whose cleaned lines are checked against a contract in the failure report.
 VALIDATED = ("conab_levantamento", "conab_precos", "sigef_producao", "sigef_reserva", "ndvi_safra",
@@ -132,3 +133,8 @@ def landing_freshness_job(spark: SparkSession, root: str, as_of: dt.datetime | N
     """Freshness of every landed source; ``as_of`` defaults to the newest landing in the root."""
     lake = Landing.of(spark, root)
     return landing_freshness(lake, as_of if as_of is not None else latest_landing(lake))
+
+
+# ------------------------------------------------------- reference SQL (DuckDB)
+
+CONTRACT_FAILURES_SQL = Q.CONTRACT_FAILURES

@@ -39,6 +39,7 @@ from ..operators.resolve import (
 from ..sources.json_bodies import decode_survey_json, decode_weather_json
 from .lake import Landing
 from .. import sql_fragments as Q
+from ..session import materialize
 
 RESOLVED = "__resolved"
 
@@ -204,7 +205,7 @@ CULTIVAR_COLUMNS = [
 
 def maintainer_dimension(lake: Landing) -> DataFrame:
     """Maintainers upserted from every variety registration line."""
-    return upsert_dim_maintainer(lake.lines("rnc_cultivares", ["mantenedor"])).checkpoint(eager=True)
+    return materialize(upsert_dim_maintainer(lake.lines("rnc_cultivares", ["mantenedor"])))
 
 
 def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop
 from ..operators.resolve import crop_lookup, longest_crop_name
+from ..session import materialize
 from ..sources.landed import read_lines, read_raw
 
 
@@ -75,9 +76,9 @@ class Landing:
     @cached_property
     def dim_cultura(self) -> DataFrame:
         """Crop dimension seeded with :data:`SEED_CROPS` (ids 1..n in list order)."""
-        return upsert_dim_crop(self.spark, self.crops).checkpoint(eager=True)
+        return materialize(upsert_dim_crop(self.spark, self.crops))
 
     @cached_property
     def dim_municipio(self) -> DataFrame:
         """Municipality dimension decoded from the official list."""
-        return build_municipality_dimension(self.raw("municipios_ibge")).checkpoint(eager=True)
+        return materialize(build_municipality_dimension(self.raw("municipios_ibge")))

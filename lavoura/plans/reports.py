@@ -17,6 +17,7 @@ from . import aggregates as A
 from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q
+from ..session import materialize
 
 # Technology grade by number of pesticide label rows (lower bounds).
 TECH_GRADES = [(100, "Alto"), (30, "Médio")]
@@ -52,7 +53,7 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
     Where several production rows share a key, the row with the smallest
     area, then the smallest tonnes, is the harvest.
     """
-    harvest = pam.groupBy("id_municipio", "id_cultura", "ano").agg(
+    harvest = materialize(pam.groupBy("id_municipio", "id_cultura", "ano").agg(
         F.min_by(
             F.struct(
                 F.col("ano").alias("ano"),
@@ -61,7 +62,7 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             ),
             F.struct("area_plantada_ha", "qtde_produzida_ton"),
         ).alias("resultado_safra")
-    ).checkpoint(eager=True)
+    ))
     # Risk and climate are aggregated only for the keys the survey has: the
     # key sets are small (checked) and semi-join the large facts first.
     crop_keys = small_side(harvest.select("id_municipio", "id_cultura").distinct())

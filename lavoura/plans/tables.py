@@ -26,6 +26,7 @@ from ..operators.resolve import (
 from ..sources.json_bodies import decode_municipality_json, decode_survey_json, decode_weather_json
 from .lake import Landing
 from .. import sql_fragments as Q
+from ..session import materialize
 from ..functions.text import SPELLING_FIXES
 
 # Raw crop-name columns of every landed source.
@@ -186,7 +187,7 @@ def resolve_maintainer_job(spark: SparkSession, root: str) -> DataFrame:
     raw = lake.raw("rnc_cultivares")
     dim = upsert_dim_maintainer(raw.select("mantenedor", "source_file", "line_no"))
     rows = raw.select("source_file", "line_no", "mantenedor")
-    return attach_maintainer(rows, "mantenedor", dim.checkpoint(eager=True))
+    return attach_maintainer(rows, "mantenedor", materialize(dim))
 
 
 # ----------------------------------------------------------------- dimensions

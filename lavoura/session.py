@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lavoura") -> SparkSession:
@@ -42,3 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return found
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the input only
+    once, and the stored copy is columnar, so later reads prune columns and
+    row counts come from file footers.  The copy survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/lavoura-tables/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)

@@ -430,3 +430,63 @@ FROM v LEFT JOIN ({CROP_DIM}) d ON d.id_cultura = v.id_cultura
 def numbered(sql: str, id_col: str, columns: list[str]) -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in columns)
     return f"SELECT row_number() OVER (ORDER BY {order}) AS {id_col}, {', '.join(columns)} FROM ({sql})"
+
+
+def _failures(contract: str, table: str, checks: list[tuple[str, str, str]], cleaned: str) -> str:
+    """One row per failing (line, column, rule) of ``cleaned`` (one row per distinct line of ``table``)."""
+    parts = [
+        f"SELECT '{contract}' AS contrato, source_file, line_no, '{col}' AS coluna, '{rule}' AS regra, "
+        f"CAST({col} AS VARCHAR) AS valor FROM c WHERE {fails}"
+        for col, rule, fails in checks
+    ]
+    return f"SELECT * FROM (WITH l AS {lines(table)}, c AS ({cleaned}) " + " UNION ALL ".join(parts) + ")"
+
+
+CONTRACT_FAILURES = " UNION ALL ".join([
+    _failures(
+        "conab_producao", "conab_levantamento",
+        [("cultura", "not_null", "cultura IS NULL"),
+         ("area_plantada_mil_ha", ">= 0", "area_plantada_mil_ha < 0"),
+         ("producao_mil_t", ">= 0", "producao_mil_t < 0"),
+         ("produtividade_t_ha", ">= 0", "produtividade_t_ha < 0")],
+        f"SELECT source_file, line_no, {normalized('produto')} AS cultura, "
+        f"{decimal_point('area_plantada_mil_ha')} AS area_plantada_mil_ha, {decimal_point('producao_mil_t')} AS producao_mil_t, "
+        f"{decimal_point('produtividade_mil_ha_mil_t')} AS produtividade_t_ha FROM l",
+    ),
+    _failures(
+        "conab_precos", "conab_precos",
+        [("cultura", "not_null", "cultura IS NULL"), ("ano", "> 1900", "ano <= 1900"), ("valor_kg", ">= 0", "valor_kg < 0")],
+        f"SELECT source_file, line_no, {normalized('produto')} AS cultura, {integer_or_zero('ano')} AS ano, "
+        f"{decimal_comma('valor_produto_kg')} AS valor_kg FROM l",
+    ),
+    _failures(
+        "cultivares", "rnc_cultivares",
+        [("cultivar", "not_null", "cultivar IS NULL"), ("cultura", "not_null", "cultura IS NULL")],
+        f"SELECT source_file, line_no, {_alias_part(spelled(scrubbed('cultivar')), True)} AS cultivar, "
+        f"{scrubbed('nome_comum')} AS cultura FROM l",
+    ),
+    _failures(
+        "agrofit", "agrofit_produtos",
+        [("cultura", "not_null", "cultura IS NULL")],
+        f"SELECT source_file, line_no, {normalized('cultura')} AS cultura FROM l",
+    ),
+    _failures(
+        "sigef_producao", "sigef_producao",
+        [("cultura", "not_null", "cultura IS NULL"), ("area_ha", ">= 0", "area_ha < 0")],
+        f"SELECT source_file, line_no, {normalized('ds_especie')} AS cultura, {decimal_comma('nr_area')} AS area_ha FROM l",
+    ),
+    _failures(
+        "sigef_reserva", "sigef_reserva",
+        [("cultura", "not_null", "cultura IS NULL"), ("area_total_ha", ">= 0", "area_total_ha < 0")],
+        f"SELECT source_file, line_no, {normalized('especie')} AS cultura, {decimal_comma('areatotal')} AS area_total_ha FROM l",
+    ),
+    _failures(
+        "ndvi", "ndvi_safra",
+        [("codigo_ibge", "not_null", "codigo_ibge IS NULL"), ("ano", "not_null", "ano IS NULL"),
+         ("ano", "> 1900", "ano <= 1900"),
+         ("ndvi_max_safra", "in [-1, 1]", "ndvi_max_safra < -1 OR ndvi_max_safra > 1"),
+         ("ndvi_mean_safra", "in [-1, 1]", "ndvi_mean_safra < -1 OR ndvi_mean_safra > 1")],
+        f"SELECT source_file, line_no, {wtrim('codigo_ibge')} AS codigo_ibge, {integer('ano')} AS ano, "
+        f"{decimal_point('ndvi_max_safra')} AS ndvi_max_safra, {decimal_point('ndvi_mean_safra')} AS ndvi_mean_safra FROM l",
+    ),
+])

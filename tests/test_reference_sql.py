@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from lavoura.plans import aggregates as A
+from lavoura.plans import audit as AU
 from lavoura.plans import ingest as I
 from lavoura.plans import listings as LS
 from lavoura.plans import reports as R
@@ -67,6 +68,7 @@ CASES = [
     ("list_seed_fields", LS.list_seed_fields_job, LS.SEED_FIELD_LISTING_SQL),
     ("list_pesticides", LS.list_pesticides_job, LS.PESTICIDE_LISTING_SQL),
     ("list_climate_risk", LS.list_climate_risk_job, LS.CLIMATE_RISK_LISTING_SQL),
+    ("validate_contract", AU.validate_contract_job, AU.CONTRACT_FAILURES_SQL),
 ]
 
 TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sidra_responses", "open_meteo_responses",
