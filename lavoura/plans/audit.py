@@ -138,3 +138,25 @@ def landing_freshness_job(spark: SparkSession, root: str, as_of: dt.datetime | N
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 CONTRACT_FAILURES_SQL = Q.CONTRACT_FAILURES
+
+LANDING_FRESHNESS_SQL = """
+WITH s AS (
+  SELECT 'zarc_risk' AS fonte, landed_at AS ts FROM zarc_risk
+  UNION ALL SELECT 'conab_levantamento', landed_at FROM conab_levantamento
+  UNION ALL SELECT dataset, landed_at FROM conab_precos
+  UNION ALL SELECT 'rnc_cultivares', landed_at FROM rnc_cultivares
+  UNION ALL SELECT 'agrofit_produtos', landed_at FROM agrofit_produtos
+  UNION ALL SELECT 'sipeagro_estabelecimentos', landed_at FROM sipeagro_estabelecimentos
+  UNION ALL SELECT 'sigef_producao', landed_at FROM sigef_producao
+  UNION ALL SELECT 'sigef_reserva', landed_at FROM sigef_reserva
+  UNION ALL SELECT 'ndvi_safra', landed_at FROM ndvi_safra
+  UNION ALL SELECT 'sidra_responses', fetched_at FROM sidra_responses
+  UNION ALL SELECT 'open_meteo_responses', fetched_at FROM open_meteo_responses),
+a AS (SELECT max(ts) AS as_of FROM s),
+u AS (SELECT fonte, max(ts) FILTER (WHERE ts <= a.as_of) AS ultimo, any_value(a.as_of) AS as_of FROM s, a GROUP BY fonte),
+l AS (SELECT *, CAST(CASE WHEN fonte LIKE '%semanal' THEN 7 WHEN fonte IN ('sigef_producao', 'sigef_reserva') THEN 15
+                          ELSE 30 END AS INTEGER) AS limite_dias FROM u)
+SELECT fonte, ultimo, limite_dias,
+       ultimo IS NULL OR epoch_us(as_of) - epoch_us(ultimo) > limite_dias * 86400000000 AS velho
+FROM l
+"""

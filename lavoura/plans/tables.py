@@ -342,3 +342,11 @@ SEEDED_CROPS_SQL = (
 CROP_IDS_SQL = "SELECT raw AS raw_name, id_cultura FROM (" + Q.crop_ids(
     " UNION ALL ".join(f"SELECT {col} AS raw FROM {table}" for table, col in CROP_NAME_COLUMNS)
 ) + ")"
+
+SURVEY_CATEGORY_IDS_SQL = f"""
+WITH c AS (SELECT DISTINCT categoria_id, {Q.wtrim(f"split_part({Q.normalized('categoria_nome')}, '(', 1)")} AS cut
+           FROM sidra_responses),
+crops AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in SEED_CROPS)}) t(cultura))
+SELECT crops.cultura, CAST(min(c.categoria_id) AS INTEGER) AS categoria_id
+FROM crops LEFT JOIN c ON contains(c.cut, replace(crops.cultura, '-', ' ')) GROUP BY 1
+"""

@@ -110,3 +110,48 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch):
     before = streamed.count()
     incremental_risk_ingest(spark, f"{src}/all", table, ckpt, lake.dim_cultura, lake.dim_municipio)
     assert read_fact(spark, table).count() == before
+
+
+def test_run_summary_statuses(spark):
+    from lavoura.plans.refresh import OUTCOME_SCHEMA, run_summary
+
+    # made-up run outcomes
+    rows = [
+        ("r1", "a", "t_a", True, 5, None, None), ("r1", "b", "t_b", True, 0, None, None),
+        ("r2", "a", "t_a", True, 5, None, None), ("r2", "b", "t_b", False, None, "boom", None),
+        ("r3", "a", "t_a", False, None, "x", None), ("r3", "b", "t_b", False, None, "y", None),
+    ]
+    out = {r["run_id"]: r for r in run_summary(spark.createDataFrame(rows, OUTCOME_SCHEMA)).collect()}
+    assert (out["r1"]["status"], out["r1"]["avisos"], out["r1"]["erros"]) == ("SUCCESS", ["b"], 0)
+    assert (out["r2"]["status"], out["r2"]["sucesso"], out["r2"]["falha"]) == ("PARTIAL_FAILURE", ["a"], ["b"])
+    assert (out["r3"]["status"], out["r3"]["erros"]) == ("FAILURE", 2)
+
+
+def test_refresh_is_idempotent(spark, sf001, scratch):
+    from lavoura.plans.refresh import full_lakehouse_refresh, manifest_passes, lakehouse_manifest
+
+    lake_root = f"{scratch}/lake"
+    first = {r["tabela"]: r["linhas"] or 0 for r in full_lakehouse_refresh(spark, sf001, lake_root, run_id="a").collect()}
+    dims = {t: sorted(map(tuple, L.read_table(spark, f"{lake_root}/{t}").collect()))
+            for t in ("dim_cultura", "dim_municipio", "dim_mantenedor")}
+    second = {r["tabela"]: r["linhas"] or 0 for r in full_lakehouse_refresh(spark, sf001, lake_root, run_id="b").collect()}
+    assert first == second and len(first) == 15
+    for t, rows in dims.items():
+        assert sorted(map(tuple, L.read_table(spark, f"{lake_root}/{t}").collect())) == rows
+    manifest = {r["tabela"]: r for r in lakehouse_manifest(spark, lake_root).collect()}
+    # the smallest table set leaves some facts without rows, and an empty input writes no table
+    assert all(r["status"] == ("ok" if r["linhas"] else "missing") for r in manifest.values()), manifest
+    assert manifest_passes(lakehouse_manifest(spark, lake_root)) == all(r["linhas"] for r in manifest.values())
+    lake = Landing(spark, sf001)
+    assert first["fato_risco_zarc"] == I.ingest_climate_risk(lake).count()
+
+
+def test_approximate_count_within_bound(spark, sf01):
+    from lavoura.plans import aggregates as A
+
+    lake = Landing.of(spark, sf01)
+    cultivars = I.ingest_cultivars(lake)
+    exact = {r[0]: r[1] for r in A.active_cultivars(cultivars).collect()}
+    approx = {r[0]: r[1] for r in A.approx_active_cultivars(cultivars).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] + 2 for k in exact)

@@ -69,6 +69,8 @@ CASES = [
     ("list_pesticides", LS.list_pesticides_job, LS.PESTICIDE_LISTING_SQL),
     ("list_climate_risk", LS.list_climate_risk_job, LS.CLIMATE_RISK_LISTING_SQL),
     ("validate_contract", AU.validate_contract_job, AU.CONTRACT_FAILURES_SQL),
+    ("landing_freshness", AU.landing_freshness_job, AU.LANDING_FRESHNESS_SQL),
+    ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
 
 TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sidra_responses", "open_meteo_responses",
