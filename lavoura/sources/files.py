@@ -34,6 +34,7 @@ def _csv(spark: SparkSession, sep: str, encoding: str = "UTF-8"):
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", False)
+        .option("recursiveFileLookup", True)
     )
 
 
