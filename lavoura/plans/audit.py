@@ -160,3 +160,5 @@ SELECT fonte, ultimo, limite_dias,
        ultimo IS NULL OR epoch_us(as_of) - epoch_us(ultimo) > limite_dias * 86400000000 AS velho
 FROM l
 """
+
+CLEANING_PROFILE_SQL = Q.CLEANING_PROFILE

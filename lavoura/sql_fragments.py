@@ -490,3 +490,75 @@ CONTRACT_FAILURES = " UNION ALL ".join([
         f"{decimal_point('ndvi_max_safra')} AS ndvi_max_safra, {decimal_point('ndvi_mean_safra')} AS ndvi_mean_safra FROM l",
     ),
 ])
+
+
+def _profile(source: str, staged: str, failed: str, resolved: str, has_crop: bool = True) -> str:
+    crops = (f"count(DISTINCT CASE WHEN NOT ({failed}) AND ({resolved}) THEN id_cultura END)"
+             if has_crop else "CAST(NULL AS BIGINT)")
+    return (
+        f"SELECT '{source}' AS fonte, (SELECT count(*) FROM {source}) AS linhas, count(*) AS linhas_distintas, "
+        f"count(*) FILTER (WHERE {failed}) AS quarentena, "
+        f"count(*) FILTER (WHERE NOT ({failed}) AND NOT ({resolved})) AS sem_id, {crops} AS culturas FROM ({staged})"
+    )
+
+
+def _crop_line(table: str, column: str, extra: str, joins: str = "") -> str:
+    return (
+        f"SELECT l.*, c.id_cultura, {normalized('l.' + column)} AS cultura{extra} FROM {lines(table)} l "
+        f"LEFT JOIN ({crop_ids(f'SELECT {column} AS raw FROM {table}')}) c ON c.raw = l.{column} {joins}"
+    )
+
+
+_MUN_BY_CODE = "LEFT JOIN ({dim}) d ON d.codigo_ibge = {key}"
+_MUN_BY_NAME = "LEFT JOIN ({names}) n ON n.k = lower({name}) AND n.uf = upper({uf})"
+
+CLEANING_PROFILE = " UNION ALL ".join([
+    _profile(
+        "zarc_risk",
+        _crop_line("zarc_risk", "nome_cultura", ", d.id_municipio",
+                   _MUN_BY_CODE.format(dim=DIM_MUNICIPIO, key=code_key("l.geocodigo"))),
+        "geocodigo IS NULL OR cultura IS NULL", "id_cultura IS NOT NULL AND id_municipio IS NOT NULL",
+    ),
+    _profile(
+        "conab_levantamento",
+        _crop_line("conab_levantamento", "produto",
+                   f", {decimal_point('l.area_plantada_mil_ha')} AS a, {decimal_point('l.producao_mil_t')} AS p, "
+                   f"{decimal_point('l.produtividade_mil_ha_mil_t')} AS y"),
+        "cultura IS NULL OR coalesce(a, 0) < 0 OR coalesce(p, 0) < 0 OR coalesce(y, 0) < 0", "id_cultura IS NOT NULL",
+    ),
+    _profile(
+        "conab_precos",
+        _crop_line("conab_precos", "produto",
+                   f", {integer_or_zero('l.ano')} AS y, {decimal_comma('l.valor_produto_kg')} AS v"),
+        "cultura IS NULL OR y <= 1900 OR coalesce(v, 0) < 0", "id_cultura IS NOT NULL",
+    ),
+    _profile(
+        "rnc_cultivares",
+        _crop_line("rnc_cultivares", "nome_comum",
+                   f", {_alias_part(spelled(scrubbed('l.cultivar')), True)} AS cv, {scrubbed('l.nome_comum')} AS ct"),
+        "cv IS NULL OR ct IS NULL", "id_cultura IS NOT NULL",
+    ),
+    _profile("agrofit_produtos", _crop_line("agrofit_produtos", "cultura", ""), "cultura IS NULL", "id_cultura IS NOT NULL"),
+    _profile("sipeagro_estabelecimentos", f"SELECT * FROM {lines('sipeagro_estabelecimentos')}", "false", "true",
+             has_crop=False),
+    _profile(
+        "sigef_producao",
+        _crop_line("sigef_producao", "ds_especie", f", n.id AS id_municipio, {decimal_comma('l.nr_area')} AS a",
+                   _MUN_BY_NAME.format(names=NAME_LOOKUP, name=wtrim("l.ds_municipio"), uf=wtrim("l.ds_uf"))),
+        "cultura IS NULL OR coalesce(a, 0) < 0", "id_cultura IS NOT NULL AND id_municipio IS NOT NULL",
+    ),
+    _profile(
+        "sigef_reserva",
+        _crop_line("sigef_reserva", "especie", f", n.id AS id_municipio, {decimal_comma('l.areatotal')} AS a",
+                   _MUN_BY_NAME.format(names=NAME_LOOKUP, name=wtrim("l.municipio"), uf=wtrim("l.uf"))),
+        "cultura IS NULL OR coalesce(a, 0) < 0", "id_cultura IS NOT NULL AND id_municipio IS NOT NULL",
+    ),
+    _profile(
+        "ndvi_safra",
+        f"SELECT l.*, d.id_municipio, {wtrim('l.codigo_ibge')} AS code, {integer('l.ano')} AS y, "
+        f"{decimal_point('l.ndvi_max_safra')} AS mx, {decimal_point('l.ndvi_mean_safra')} AS mn "
+        f"FROM {lines('ndvi_safra')} l " + _MUN_BY_CODE.format(dim=DIM_MUNICIPIO, key=code_key("l.codigo_ibge")),
+        "code IS NULL OR y IS NULL OR y <= 1900 OR coalesce(mx, 0) NOT BETWEEN -1 AND 1 OR coalesce(mn, 0) NOT BETWEEN -1 AND 1",
+        "id_municipio IS NOT NULL", has_crop=False,
+    ),
+])

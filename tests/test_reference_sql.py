@@ -70,6 +70,7 @@ CASES = [
     ("list_climate_risk", LS.list_climate_risk_job, LS.CLIMATE_RISK_LISTING_SQL),
     ("validate_contract", AU.validate_contract_job, AU.CONTRACT_FAILURES_SQL),
     ("landing_freshness", AU.landing_freshness_job, AU.LANDING_FRESHNESS_SQL),
+    ("cleaning_profile", AU.cleaning_profile_job, AU.CLEANING_PROFILE_SQL),
     ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
 
