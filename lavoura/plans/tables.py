@@ -350,3 +350,17 @@ crops AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in SEED_CROPS)}) t(c
 SELECT crops.cultura, CAST(min(c.categoria_id) AS INTEGER) AS categoria_id
 FROM crops LEFT JOIN c ON contains(c.cut, replace(crops.cultura, '-', ' ')) GROUP BY 1
 """
+
+CROP_ROUTES_SQL = f"""
+WITH f AS (
+  SELECT source_file, line_no, nome_cultura,
+         regexp_replace(strip_accents(lower(replace(replace(nome_cultura, 'ª', 'a'), 'º', 'o'))), '[^\\x00-\\x7F]', '', 'g') AS k
+  FROM {Q.lines('zarc_risk')}),
+c AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in SEED_CROPS)}) t(crop))
+SELECT c.crop, f.source_file, f.line_no, f.nome_cultura FROM f JOIN c ON contains(f.k, c.crop)
+"""
+
+FOLDED_PEST_NAMES_SQL = f"""
+SELECT texto, {Q.normalized('texto')} AS normalizado
+FROM (SELECT DISTINCT praga_nome_comum AS texto FROM agrofit_produtos)
+"""

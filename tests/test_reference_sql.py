@@ -71,6 +71,8 @@ CASES = [
     ("validate_contract", AU.validate_contract_job, AU.CONTRACT_FAILURES_SQL),
     ("landing_freshness", AU.landing_freshness_job, AU.LANDING_FRESHNESS_SQL),
     ("cleaning_profile", AU.cleaning_profile_job, AU.CLEANING_PROFILE_SQL),
+    ("split_by_crop", T.split_by_crop_job, T.CROP_ROUTES_SQL),
+    ("normalize_text", T.normalize_text_job, T.FOLDED_PEST_NAMES_SQL),
     ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
 
