@@ -37,9 +37,12 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str, start: int
     same stored values even if tasks are retried on other executors.
     """
     keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    # A random last key only orders rows that tie on every key, so many
+    # identical rows still spread over several range partitions.
+    spread = [*keys, F.rand(seed=17)]
     tagged = materialize(
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        df.repartitionByRange(*spread)
+        .sortWithinPartitions(*spread)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(
             _LOCAL,

@@ -1,3 +1,4 @@
+# All rows in these tests are made up for the test.
 from pyspark.sql import functions as F
 
 from lavoura.operators.dimensions import build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
@@ -69,3 +70,9 @@ def test_first_per_key_picks_file_order(spark):
     )
     got = {r["k"]: r["v"] for r in first_per_key(df, ["k"], ["source_file", "line_no"]).collect()}
     assert got == {"x": "a", None: "n2"}
+
+
+def test_number_rows_spreads_identical_rows(spark):
+    df = spark.range(0, 4000).select(F.lit("same").alias("k"))
+    out = number_rows(df, ["k"], "n")
+    assert sorted(r["n"] for r in out.collect()) == list(range(1, 4001))

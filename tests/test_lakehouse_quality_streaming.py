@@ -1,3 +1,4 @@
+# All rows in these tests are made up for the test.
 import gzip
 import os
 
