@@ -298,3 +298,53 @@ FROM j
 ECONOMIC_VIABILITY_SQL = Q.ECONOMIC_VIABILITY
 
 ESTIMATE_AUDIT_SQL = Q.ESTIMATE_AUDIT
+
+MUNICIPAL_PROFILE_SQL = f"""
+WITH p AS ({Q.MUNICIPAL_PRODUCTION}),
+h AS (SELECT id_municipio, id_cultura, ano,
+             arg_min({{'ano': ano, 'area_plantada_ha': area_plantada_ha, 'qtde_produzida_ton': qtde_produzida_ton}},
+                     (coalesce(area_plantada_ha, -1e308), area_plantada_ha IS NOT NULL,
+                      coalesce(qtde_produzida_ton, -1e308), qtde_produzida_ton IS NOT NULL)) AS resultado_safra
+      FROM p GROUP BY 1, 2, 3),
+m AS (SELECT id_municipio, id_cultura, risco_climatico AS risco_zarc_predominante FROM (
+        SELECT *, row_number() OVER (PARTITION BY id_municipio, id_cultura ORDER BY n DESC, risco_climatico) AS rn
+        FROM (SELECT id_municipio, id_cultura, risco_climatico, count(*) AS n FROM ({Q.RISK_FACT}) GROUP BY 1, 2, 3))
+      WHERE rn = 1),
+c AS (SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.exact_avg('temp_media_c')} AS t,
+             {Q.exact_avg('umidade_media')} AS u, {Q.exact_sum('precipitacao_total_mm')} AS r
+      FROM ({Q.WEATHER_FACT}) GROUP BY 1, 2),
+dim AS ({Q.DIM_MUNICIPIO})
+SELECT h.id_municipio, h.id_cultura, h.ano, dim.nome AS municipio, coalesce(dim.uf, '') AS uf,
+       cd.nome_padronizado AS cultura, h.resultado_safra, m.risco_zarc_predominante,
+       CASE WHEN c.t IS NOT NULL THEN {{'temp_media_c': {Q.r2('c.t')}, 'umidade_media': {Q.r2('c.u')},
+                                         'precipitacao_anual_mm': {Q.r2('c.r')}}} END AS resumo_climatico,
+       CASE WHEN h.resultado_safra.area_plantada_ha IS NULL OR h.resultado_safra.qtde_produzida_ton IS NULL THEN NULL
+            WHEN h.resultado_safra.area_plantada_ha <= 0 THEN true
+            ELSE h.resultado_safra.qtde_produzida_ton / h.resultado_safra.area_plantada_ha < 1.0 END AS ocorreu_quebra_safra
+FROM h JOIN dim USING (id_municipio) JOIN ({Q.CROP_DIM}) cd USING (id_cultura)
+LEFT JOIN m USING (id_municipio, id_cultura) LEFT JOIN c USING (id_municipio, ano)
+"""
+
+INPUT_DOSSIER_SQL = f"""
+WITH pest AS ({Q.PESTICIDES}),
+a AS (SELECT id_cultura, count(DISTINCT nr_registro) FILTER (WHERE upper(situacao) LIKE '%REGISTRAD%') AS n
+      FROM ({Q.CULTIVARS}) GROUP BY 1),
+s AS (SELECT id_cultura, {Q.exact_sum('producao_bruta_t')} AS v FROM ({Q.SEED_FIELDS}) GROUP BY 1),
+pc AS (SELECT id_cultura, count(*) AS n FROM pest GROUP BY 1),
+b AS (SELECT id_cultura, list(marca_comercial ORDER BY marca_comercial) AS l FROM (
+        SELECT *, row_number() OVER (PARTITION BY id_cultura ORDER BY marca_comercial) AS rn
+        FROM (SELECT DISTINCT id_cultura, marca_comercial FROM pest WHERE marca_comercial IS NOT NULL))
+      WHERE rn <= 20 GROUP BY 1),
+t AS (SELECT id_cultura, list(praga_comum ORDER BY rank) AS l FROM (
+        SELECT *, row_number() OVER (PARTITION BY id_cultura ORDER BY k DESC, praga_comum) AS rank
+        FROM (SELECT id_cultura, praga_comum, count(*) AS k FROM pest WHERE praga_comum IS NOT NULL GROUP BY 1, 2))
+      WHERE rank <= 10 GROUP BY 1)
+SELECT cd.id_cultura, cd.nome_padronizado AS cultura, CAST(coalesce(a.n, 0) AS BIGINT) AS cultivares_ativos,
+       {Q.r2('nullif(s.v, 0)')} AS volume_sementes_sigef_ton,
+       coalesce(b.l, CAST([] AS VARCHAR[])) AS defensivos_recomendados,
+       coalesce(t.l, CAST([] AS VARCHAR[])) AS principais_pragas_alvo,
+       CASE WHEN coalesce(pc.n, 0) >= 100 THEN 'Alto' WHEN coalesce(pc.n, 0) >= 30 THEN 'Médio' ELSE 'Baixo' END
+         AS grau_de_tecnologia
+FROM ({Q.CROP_DIM}) cd LEFT JOIN a USING (id_cultura) LEFT JOIN s USING (id_cultura) LEFT JOIN pc USING (id_cultura)
+LEFT JOIN b USING (id_cultura) LEFT JOIN t USING (id_cultura)
+"""

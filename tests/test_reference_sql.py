@@ -72,6 +72,8 @@ CASES = [
     ("landing_freshness", AU.landing_freshness_job, AU.LANDING_FRESHNESS_SQL),
     ("cleaning_profile", AU.cleaning_profile_job, AU.CLEANING_PROFILE_SQL),
     ("split_by_crop", T.split_by_crop_job, T.CROP_ROUTES_SQL),
+    ("municipal_profile", R.municipal_profile_job, R.MUNICIPAL_PROFILE_SQL),
+    ("input_dossier", R.input_dossier_job, R.INPUT_DOSSIER_SQL),
     ("normalize_text", T.normalize_text_job, T.FOLDED_PEST_NAMES_SQL),
     ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
@@ -82,6 +84,12 @@ TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sid
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     return v
