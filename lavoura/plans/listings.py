@@ -335,3 +335,12 @@ CLIMATE_RISK_LISTING_SQL = f"""
 SELECT r.periodo_plantio, r.tipo_solo, r.risco_climatico, c.nome_padronizado AS cultura, d.nome AS municipio, d.uf
 FROM ({Q.RISK_FACT}) r JOIN ({Q.CROP_DIM}) c USING (id_cultura) JOIN ({Q.DIM_MUNICIPIO}) d USING (id_municipio)
 """
+
+FIRST_PAGE_SQL = f"""
+WITH n AS (SELECT *, row_number() OVER (ORDER BY codigo_ibge) AS pos FROM ({Q.DIM_MUNICIPIO}))
+SELECT count(*) AS total, CAST(1 AS INTEGER) AS page, CAST(20 AS INTEGER) AS page_size,
+       CAST(ceil(count(*) / 20) AS BIGINT) AS total_pages,
+       coalesce(list({{'id_municipio': id_municipio, 'codigo_ibge': codigo_ibge, 'nome': nome, 'uf': uf}} ORDER BY pos)
+                FILTER (WHERE pos BETWEEN 1 AND 20), []) AS items
+FROM n
+"""

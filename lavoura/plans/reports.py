@@ -17,7 +17,6 @@ from . import aggregates as A
 from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q
-from ..session import materialize
 
 # Technology grade by number of pesticide label rows (lower bounds).
 TECH_GRADES = [(100, "Alto"), (30, "Médio")]
@@ -53,7 +52,7 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
     Where several production rows share a key, the row with the smallest
     area, then the smallest tonnes, is the harvest.
     """
-    harvest = materialize(pam.groupBy("id_municipio", "id_cultura", "ano").agg(
+    harvest = pam.groupBy("id_municipio", "id_cultura", "ano").agg(
         F.min_by(
             F.struct(
                 F.col("ano").alias("ano"),
@@ -62,16 +61,12 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             ),
             F.struct("area_plantada_ha", "qtde_produzida_ton"),
         ).alias("resultado_safra")
-    ))
-    # Risk and climate are aggregated only for the keys the survey has: the
-    # key sets are small (checked) and semi-join the large facts first.
-    crop_keys = small_side(harvest.select("id_municipio", "id_cultura").distinct())
-    year_keys = small_side(harvest.select("id_municipio", F.col("ano").alias("__ano")).distinct())
-    modal = A.modal_risk(risk.join(crop_keys, ["id_municipio", "id_cultura"], "left_semi")).withColumnRenamed(
-        "risco", "risco_zarc_predominante"
     )
-    needed_days = weather.withColumn("__ano", F.year("data")).join(year_keys, ["id_municipio", "__ano"], "left_semi")
-    climate = A.annual_climate(needed_days.drop("__ano")).select(
+    # Both aggregates collapse to their key cardinality (municipalities x
+    # crops x risk values, municipalities x years) in partial aggregation
+    # before the shuffle, so they run over all keys and join afterwards.
+    modal = A.modal_risk(risk).withColumnRenamed("risco", "risco_zarc_predominante")
+    climate = A.annual_climate(weather).select(
         "id_municipio",
         "ano",
         F.when(

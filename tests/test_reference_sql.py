@@ -74,6 +74,7 @@ CASES = [
     ("split_by_crop", T.split_by_crop_job, T.CROP_ROUTES_SQL),
     ("municipal_profile", R.municipal_profile_job, R.MUNICIPAL_PROFILE_SQL),
     ("input_dossier", R.input_dossier_job, R.INPUT_DOSSIER_SQL),
+    ("paginate", LS.paginate_job, LS.FIRST_PAGE_SQL),
     ("normalize_text", T.normalize_text_job, T.FOLDED_PEST_NAMES_SQL),
     ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
