@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import FAILURES
-from ..sources.landed import LINE_KEY
 from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q

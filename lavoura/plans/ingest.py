@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_day_first_date, parse_iso_date
 from ..functions.numbers import parse_decimal_comma, parse_decimal_point, parse_int, parse_int_or_zero
-from ..functions.text import correct_spelling, normalize_text, scrub_text, split_alias, trim_ws
-from ..operators.dimensions import upsert_dim_maintainer
+from ..functions.text import correct_spelling, scrub_text, split_alias, trim_ws
 from ..operators.numbering import first_per_key
 from ..operators.quality import CONTRACTS, FAILURES, enforce, failure_report, failing, with_failures
 from ..operators.reshape import pivot_measures, unpivot_periods
@@ -39,7 +38,6 @@ from ..operators.resolve import (
 from ..sources.json_bodies import decode_survey_json, decode_weather_json
 from .lake import Landing
 from .. import sql_fragments as Q
-from ..session import materialize
 
 RESOLVED = "__resolved"
 
@@ -204,8 +202,8 @@ CULTIVAR_COLUMNS = [
 
 
 def maintainer_dimension(lake: Landing) -> DataFrame:
-    """Maintainers upserted from every variety registration line."""
-    return materialize(upsert_dim_maintainer(lake.lines("rnc_cultivares", ["mantenedor"])))
+    """Maintainers upserted from every variety registration line (built once per landing)."""
+    return lake.dim_mantenedor
 
 
 def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged:

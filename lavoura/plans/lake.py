@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop
+from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
 from ..operators.resolve import crop_lookup, longest_crop_name
 from ..session import materialize
 from ..sources.landed import read_lines, read_raw
@@ -78,6 +78,11 @@ class Landing:
         """Crop dimension seeded with :data:`SEED_CROPS` (ids 1..n in list order)."""
         return materialize(upsert_dim_crop(self.spark, self.crops))
 
+    @cached_property
+    def dim_mantenedor(self) -> DataFrame:
+        """Variety-maintainer dimension from every registration line."""
+        return materialize(upsert_dim_maintainer(self.lines("rnc_cultivares", ["mantenedor"])))
+
     @cached_property
     def dim_municipio(self) -> DataFrame:
         """Municipality dimension decoded from the official list."""

@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLE_NAME = re.compile(r"^[a-zA-Z_][a-zA-Z0-9_]*$")
 SNAPSHOT = re.compile(r"^snapshot=(\d+)$")

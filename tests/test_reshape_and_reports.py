@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from lavoura.operators.reshape import pivot_measures, split_by_crop, unpivot_periods
 from lavoura.plans import aggregates as A
 from lavoura.plans import reports as R
-from lavoura.plans.lake import Landing
 from lavoura.plans.listings import page_bounds, paginate
 
 

@@ -1,6 +1,5 @@
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from lavoura.operators.dimensions import upsert_dim_crop
 from lavoura.operators.resolve import CROP_SYNONYMS, resolve_crop_names, resolve_survey_categories
