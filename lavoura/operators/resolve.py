@@ -167,31 +167,43 @@ def municipality_code_key(col: Column) -> Column:
     return F.when(F.length(t) >= 7, F.substring(t, 1, 7))
 
 
-def attach_municipality_by_code(df: DataFrame, code_col: str, dim_mun: DataFrame, out: str = "id_municipio") -> DataFrame:
-    """Left-join the municipality id whose code equals the first 7 characters of ``code_col``."""
-    lookup = small_side(
-        dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias(out)), materialize=False
-    )
+def municipality_code_lookup(dim_mun: DataFrame) -> DataFrame:
+    """Checked-size lookup from the 7-character code to the municipality id."""
+    return small_side(dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias("__mid")))
+
+
+def attach_municipality_by_code(df: DataFrame, code_col: str, dim_mun: DataFrame, out: str = "id_municipio",
+                                lookup: DataFrame | None = None) -> DataFrame:
+    """Left-join the municipality id whose code equals the first 7 characters of ``code_col``.
+
+    A prepared ``lookup`` (see :func:`municipality_code_lookup`) is used as given.
+    """
+    lookup = municipality_code_lookup(dim_mun) if lookup is None else lookup
     keyed = df.withColumn("__key", municipality_code_key(F.col(code_col)))
-    return keyed.join(lookup, keyed["__key"] == lookup["__code"], "left").drop("__key", "__code")
+    joined = keyed.join(lookup, keyed["__key"] == lookup["__code"], "left").drop("__key", "__code")
+    return joined.withColumnRenamed("__mid", out)
 
 
 def municipality_name_lookup(dim_mun: DataFrame) -> DataFrame:
-    """(lower-cased trimmed name, state) to the highest municipality id with that key."""
-    return dim_mun.groupBy(
-        F.lower(trim_ws(F.col("nome"))).alias("__name"), F.col("uf").alias("__uf")
-    ).agg(F.max("id_municipio").alias("__id"))
+    """Checked-size lookup from (lower-cased trimmed name, state) to the highest municipality id."""
+    return small_side(
+        dim_mun.groupBy(F.lower(trim_ws(F.col("nome"))).alias("__name"), F.col("uf").alias("__uf")).agg(
+            F.max("id_municipio").alias("__id")
+        )
+    )
 
 
 def attach_municipality_by_name(
-    df: DataFrame, name_col: str, state_col: str, dim_mun: DataFrame, out: str = "id_municipio"
+    df: DataFrame, name_col: str, state_col: str, dim_mun: DataFrame, out: str = "id_municipio",
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join the municipality id by (trimmed lower-cased name, trimmed upper-cased state).
 
     Accents matter and case does not; a null part gives null.  When several
-    municipalities share a key the highest id wins.
+    municipalities share a key the highest id wins.  A prepared ``lookup``
+    (see :func:`municipality_name_lookup`) is used as given.
     """
-    lookup = small_side(municipality_name_lookup(dim_mun))
+    lookup = municipality_name_lookup(dim_mun) if lookup is None else lookup
     keyed = df.withColumn("__kname", F.lower(trim_ws(F.col(name_col)))).withColumn(
         "__kuf", F.upper(trim_ws(F.col(state_col)))
     )

@@ -93,7 +93,9 @@ def stage_climate_risk(lake: Landing) -> Staged:
     cleaned = attach_crop_id(
         cleaned, "nome_cultura", lake.dim_cultura, lookup=lake.crop_lookup("zarc_risk", "nome_cultura"), text_out="cultura"
     )
-    cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
+    cleaned = attach_municipality_by_code(
+        cleaned, "cod_municipio_ibge", lake.dim_municipio, lookup=lake.municipality_codes
+    )
     staged = with_failures(cleaned, CONTRACTS["zarc"]).withColumn(RESOLVED, _all_present("id_cultura", "id_municipio"))
     return Staged(
         "zarc_risk", "zarc", staged, ["id_cultura", "id_municipio", "tipo_solo", "periodo_plantio", "risco_climatico"],
@@ -176,7 +178,9 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
     cleaned = attach_crop_id(
         cleaned, "produto", lake.dim_cultura, lookup=lake.crop_lookup("conab_precos", "produto"), text_out="cultura"
     )
-    cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
+    cleaned = attach_municipality_by_code(
+        cleaned, "cod_municipio_ibge", lake.dim_municipio, lookup=lake.municipality_codes
+    )
     staged = with_failures(cleaned, CONTRACTS["conab_precos"]).withColumn(RESOLVED, _all_present("id_cultura"))
     return Staged("conab_precos", "conab_precos", staged, PRICE_COLUMNS, required_ids=("id_cultura",))
 
@@ -317,7 +321,9 @@ def stage_fertilizer_sites(lake: Landing) -> Staged:
             "classificacao": "classificacao",
         }),
     )
-    cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
+    cleaned = attach_municipality_by_name(
+        cleaned, "municipio", "uf", lake.dim_municipio, lookup=lake.municipality_names
+    )
     staged = with_failures(cleaned, CONTRACTS["fertilizantes"]).withColumn(RESOLVED, F.lit(True))
     return Staged("sipeagro_estabelecimentos", "fertilizantes", staged, FERTILIZER_COLUMNS, has_crop=False)
 
@@ -367,7 +373,9 @@ def stage_seed_fields(lake: Landing) -> Staged:
     cleaned = attach_crop_id(
         cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("sigef_producao", "ds_especie"), text_out="cultura"
     )
-    cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
+    cleaned = attach_municipality_by_name(
+        cleaned, "municipio", "uf", lake.dim_municipio, lookup=lake.municipality_names
+    )
     staged = with_failures(cleaned, CONTRACTS["sigef_producao"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
     )
@@ -415,7 +423,9 @@ def stage_saved_seed(lake: Landing) -> Staged:
     cleaned = attach_crop_id(
         cleaned, "__crop_raw", lake.dim_cultura, lookup=lake.crop_lookup("sigef_reserva", "especie"), text_out="cultura"
     )
-    cleaned = attach_municipality_by_name(cleaned, "municipio", "uf", lake.dim_municipio)
+    cleaned = attach_municipality_by_name(
+        cleaned, "municipio", "uf", lake.dim_municipio, lookup=lake.municipality_names
+    )
     staged = with_failures(cleaned, CONTRACTS["sigef_reserva"]).withColumn(
         RESOLVED, _all_present("id_cultura", "id_municipio")
     )
@@ -444,7 +454,9 @@ def stage_ndvi(lake: Landing) -> Staged:
         parse_decimal_point(F.col("ndvi_max_safra")).alias("ndvi_max_safra"),
         parse_decimal_point(F.col("ndvi_mean_safra")).alias("ndvi_mean_safra"),
     )
-    cleaned = attach_municipality_by_code(cleaned, "codigo_ibge", lake.dim_municipio)
+    cleaned = attach_municipality_by_code(
+        cleaned, "codigo_ibge", lake.dim_municipio, lookup=lake.municipality_codes
+    )
     staged = with_failures(cleaned, CONTRACTS["ndvi"]).withColumn(RESOLVED, _all_present("id_municipio"))
     return Staged("ndvi_safra", "ndvi", staged, NDVI_COLUMNS, has_crop=False, required_ids=("id_municipio",))
 
@@ -480,7 +492,9 @@ def stage_municipal_production(lake: Landing) -> DataFrame:
         cleaned, "categoria_nome", lake.dim_cultura, lookup=lake.crop_lookup("sidra_responses", "categoria_nome"),
         text_out="cultura",
     )
-    cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", lake.dim_municipio)
+    cleaned = attach_municipality_by_code(
+        cleaned, "cod_municipio_ibge", lake.dim_municipio, lookup=lake.municipality_codes
+    )
     return with_failures(cleaned, CONTRACTS["sidra"])
 
 
@@ -520,7 +534,9 @@ def ingest_weather(lake: Landing, mode: str = "quarantine") -> DataFrame:
         F.col("temperature_2m_min").alias("temp_min_c"),
         F.col("temperature_2m_mean").alias("temp_media_c"),
     )
-    typed = attach_municipality_by_code(typed, "codigo_ibge", lake.dim_municipio)
+    typed = attach_municipality_by_code(
+        typed, "codigo_ibge", lake.dim_municipio, lookup=lake.municipality_codes
+    )
     checked = enforce(with_failures(typed, CONTRACTS["open_meteo"]), CONTRACTS["open_meteo"], mode)
     usable = checked.where(_all_present("data", "id_municipio"))
     measures = ["precipitacao_total_mm", "temp_max_c", "temp_min_c", "temp_media_c"]

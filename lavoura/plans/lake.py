@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
-from ..operators.resolve import crop_lookup, longest_crop_name
+from ..operators.resolve import crop_lookup, longest_crop_name, municipality_code_lookup, municipality_name_lookup
 from ..session import materialize
 from ..sources.landed import read_lines, read_raw
 
@@ -68,6 +68,16 @@ class Landing:
             self._lookups[key] = crop_lookup(self.crop_texts(name, column), self.dim_cultura, self.crop_words)
         return self._lookups[key]
 
+    @cached_property
+    def municipality_codes(self) -> DataFrame:
+        """Code-to-id lookup of the municipality dimension, checked for broadcast once."""
+        return municipality_code_lookup(self.dim_municipio)
+
+    @cached_property
+    def municipality_names(self) -> DataFrame:
+        """(name, state)-to-id lookup of the municipality dimension, stored and checked once."""
+        return municipality_name_lookup(self.dim_municipio)
+
     @cached_property
     def crop_words(self) -> int:
         """Words in the longest crop name of the dimension."""

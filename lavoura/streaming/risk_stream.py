@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import CONTRACTS, passing, with_failures
 from ..operators.reshape import unpivot_periods
-from ..operators.resolve import attach_crop_id, attach_municipality_by_code
+from ..operators.resolve import attach_crop_id, attach_municipality_by_code, municipality_code_lookup
 from ..sources import lakehouse as L
 from ..functions.text import trim_ws
 
 FACT_COLUMNS = ["id_cultura", "id_municipio", "tipo_solo", "periodo_plantio", "risco_climatico"]
 
 
-def _clean_batch(batch: DataFrame, dim_crop: DataFrame, dim_mun: DataFrame) -> DataFrame:
+def _clean_batch(batch: DataFrame, dim_crop: DataFrame, dim_mun: DataFrame, codes: DataFrame) -> DataFrame:
     periods = [c for c in batch.columns if c.startswith("dec") and c[3:].isdigit()]
     cleaned = batch.select(
         F.col("geocodigo").alias("cod_municipio_ibge"),
@@ -34,7 +34,7 @@ def _clean_batch(batch: DataFrame, dim_crop: DataFrame, dim_mun: DataFrame) -> D
         *periods,
     )
     cleaned = attach_crop_id(cleaned, "nome_cultura", dim_crop, text_out="cultura")
-    cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", dim_mun)
+    cleaned = attach_municipality_by_code(cleaned, "cod_municipio_ibge", dim_mun, lookup=codes)
     ok = passing(with_failures(cleaned, CONTRACTS["zarc"]))
     ok = ok.where(F.col("id_cultura").isNotNull() & F.col("id_municipio").isNotNull())
     return unpivot_periods(ok, ["id_cultura", "id_municipio", "tipo_solo"]).select(*FACT_COLUMNS)
@@ -65,6 +65,7 @@ def incremental_risk_ingest(
     continues where the last committed batch ended.
     """
     schema = spark.read.parquet(source_dir).schema
+    codes = municipality_code_lookup(dim_mun)
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -76,7 +77,7 @@ def incremental_risk_ingest(
         target = f"{table_path}/batch_id={batch_id}"
         if L.exists(spark, f"{target}/_SUCCESS"):
             return
-        rows = _clean_batch(batch, dim_crop, dim_mun)
+        rows = _clean_batch(batch, dim_crop, dim_mun, codes)
         rows.write.mode("append").option("compression", "zstd").partitionBy("id_cultura").parquet(target)
         total = spark.read.parquet(target).count() if L.has_parquet(spark, target) else 0
         spark.createDataFrame(
