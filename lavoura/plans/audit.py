@@ -117,15 +117,14 @@ def landing_freshness(lake: Landing, as_of: dt.datetime) -> DataFrame:
 
 
 def latest_landing(lake: Landing) -> dt.datetime:
-    """The newest landing or fetch time over every landed source."""
-    best = None
+    """The newest landing or fetch time over every landed source (one aggregate over all of them)."""
+    stamps = None
     for name in FRESHNESS_SOURCES:
         df = lake.raw(name)
         stamp = "fetched_at" if "fetched_at" in df.columns else "landed_at"
-        value = df.agg(F.max(stamp)).first()[0]
-        if value is not None and (best is None or value > best):
-            best = value
-    return best
+        part = df.select(F.col(stamp).cast("timestamp_ntz").alias("ts"))
+        stamps = part if stamps is None else stamps.unionByName(part)
+    return stamps.agg(F.max("ts")).first()[0]
 
 
 def landing_freshness_job(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
