@@ -63,7 +63,7 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
     rated = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(targets["source"], "size", "key", "target", "rate")
     taken = lambda seed, key: F.floor("rate") + (_draw(seed, key) < F.col("rate") - F.floor("rate")).cast("long")
     off = rated.groupBy("source").agg(*(F.abs(F.sum(F.col("size") * taken(k, F.col("key"))) - F.first("target")).alias(f"off{k}") for k in range(SEEDS)))
-    best = off.select("source", F.array_min(F.array(*(F.struct(F.col(f"off{k}"), F.lit(k).alias("seed")) for k in range(SEEDS))))["seed"].alias("seed"))
+    best = off.select("source", F.array_min(F.array(*(F.struct(F.col(f"off{k}").alias("off"), F.lit(k).alias("seed")) for k in range(SEEDS))))["seed"].alias("seed"))
     plan = materialize(targets.alias("t").join(best.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source"))).select(
         F.col("t.source").alias("_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "rate", "seed"))
     mixed = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))

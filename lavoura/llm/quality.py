@@ -40,20 +40,34 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
     return fit_trees(features(rows), rows["label"].to_numpy(float), np.array(list(FEATURES.values())))
 
 
-def quality_rules(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20, most_repeated: int = 30, least_score: float = 0.5) -> DataFrame:
-    """Every document row with its counts and verdict.
+def judge(texts: list[str | None], model: Trees, least_words: int = 20, most_repeated: int = 30, least_score: float = 0.5) -> dict[str, np.ndarray]:
+    """Counts, base_failed, score and kept of each text.
 
     base_failed: under least_words words, or over most_repeated percent of the words in repeated runs. kept: not base_failed and
-    a score of least_score or more. Null texts count as empty and fail. The other columns of docs are dropped.
+    a score of least_score or more. Null counts as empty and fails.
     """
+    counts = text_counts(texts)
+    failed = (counts["n_words"] < least_words) | (100 * counts["n_repeat_words"] > most_repeated * counts["n_words"])
+    score = model.score(features(counts))
+    return {**{k: counts[k] for k in COUNTS[:5]}, "base_failed": failed, "score": score, "kept": ~failed & (score >= least_score)}
 
-    def judge(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def quality_rules(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id of every document row with what judge() finds. The other columns of docs are dropped."""
+
+    def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            counts = text_counts(part["text"].tolist())
-            failed = (counts["n_words"] < least_words) | (100 * counts["n_repeat_words"] > most_repeated * counts["n_words"])
-            score = model.score(features(counts))
-            yield pd.DataFrame({"doc": part["doc"], **{k: counts[k] for k in COUNTS[:5]}, "base_failed": failed, "score": score, "kept": ~failed & (score >= least_score)})
+            yield pd.DataFrame({"doc": part["doc"], **judge(part["text"].tolist(), model)})
 
     columns = ", ".join(f"{k} long" for k in COUNTS[:5])
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return source.mapInPandas(judge, f"doc long, {columns}, base_failed boolean, score double, kept boolean").withColumnRenamed("doc", id_col)
+    return source.mapInPandas(rows, f"doc long, {columns}, base_failed boolean, score double, kept boolean").withColumnRenamed("doc", id_col)
+
+
+def keep_good(docs: DataFrame, model: Trees, text_col: str = "text") -> DataFrame:
+    """The rows of docs that judge() keeps, with all columns."""
+
+    def kept(texts: pd.Series) -> pd.Series:
+        return pd.Series(judge(texts.tolist(), model)["kept"])
+
+    return docs.where(F.pandas_udf(kept, "boolean")(F.col(text_col)))

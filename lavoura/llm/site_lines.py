@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 
-def drop_site_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source", most: float = 0.02, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source", most: float = 0.05, least_pages: int = 5) -> DataFrame:
     """docs without boilerplate lines, and with n_dropped_lines, the number of lines dropped from each row.
 
     A line is boilerplate if over `most` of its site's pages contain it and at least least_pages do. Lines are compared without the
-    white space around them; those without other characters are never dropped. A null text stays null and counts as a
-    page, rows without a site are one site, and rows that repeat count as pages of their own. A column n_dropped_lines is
-    replaced.
+    white space around them; those without other characters are never dropped. Pages of a site with equal texts count
+    as one, else the lines of a page that was copied often would pass for boilerplate. A null text stays null, and rows
+    without a site are one site. A column n_dropped_lines is replaced.
 
     Only hashes of lines are shuffled, counted in part before that. Each site has at most (lines on a mean page) / most
     boilerplate lines, so the list that joins the site's pages stays short at any size.
@@ -22,12 +22,11 @@ def drop_site_lines(docs: DataFrame, text_col: str = "text", site_col: str = "so
     docs = docs.drop("n_dropped_lines")
     text, site = F.col(text_col), F.col(site_col)
     clean = lambda line: F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
-    blank = F.lit("").alias("blank")
     lines = lambda: F.split(text, "\n")
     own = F.array_distinct(F.transform(lines(), clean))
-    pages = docs.select(site.alias("site"), own.alias("lines"))
-    found = pages.select("site", F.explode("lines").alias("line")).where(F.col("line") != F.xxhash64(blank)).groupBy("site", "line").agg(F.count("*").alias("pages"))
-    totals = docs.groupBy(site.alias("of")).agg(F.count("*").alias("total"))
+    pages = materialize(docs.select(site.alias("site"), F.xxhash64(text).alias("page"), own.alias("lines")).dropDuplicates(["site", "page"]))
+    found = pages.select("site", F.explode("lines").alias("line")).where(F.col("line") != F.xxhash64(F.lit(""))).groupBy("site", "line").agg(F.count("*").alias("pages"))
+    totals = pages.groupBy(F.col("site").alias("of")).agg(F.count("*").alias("total"))
     common = found.where(F.col("pages") >= least_pages).join(totals, F.col("site").eqNullSafe(F.col("of")))
     common = materialize(common.where(F.col("pages") > most * F.col("total")).groupBy("of").agg(F.collect_set("line").alias("_common")))
     joined = docs.join(common, site.eqNullSafe(common["of"]), "left").drop("of")
