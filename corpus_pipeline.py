@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lavoura.llm.components import lookup
 from lavoura.llm.decontamination import benchmark_leaks
 from lavoura.llm.jaccard_join import similar_documents
 from lavoura.llm.mixing import mixture
@@ -39,15 +40,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     groups = materialize(similar_documents(keyed, id_col="_key"))
     surplus = groups.where("_key <> component_id").select("_key").distinct()
     repeated = materialize(groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key"))
-    single = keyed.join(materialize(surplus.union(repeated)), "_key", "left_anti")
-    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    single = keyed.join(lookup(materialize(surplus.union(repeated))), "_key", "left_anti")
+    once = keyed.join(lookup(repeated), "_key", "left_semi").dropDuplicates(["_key"])
     return single.unionByName(once).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     keyed = _with_key(docs)
-    leaks = materialize(benchmark_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="_key").select("_key").distinct())
+    leaks = lookup(materialize(benchmark_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="_key").select("_key").distinct()))
     return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 

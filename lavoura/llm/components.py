@@ -19,6 +19,17 @@ from .hashing import mix
 
 #: Shingles that one block of a candidate group holds on average; a task sees two blocks.
 BLOCK_SHINGLES = 1_000_000
+#: Bytes of numbers up to which a stored table is sent to every task instead of shuffling the texts that it joins.
+SENT_BYTES = 32_000_000
+
+
+def lookup(table: DataFrame, numbers: int | None = None) -> DataFrame:
+    """A stored table of numbers, marked for broadcast if its size allows it; otherwise Spark shuffles both sides.
+
+    numbers: how many the table holds, if it has others than one in each column of each row.
+    """
+    size = 8 * (table.count() * len(table.columns) if numbers is None else numbers)
+    return F.broadcast(table) if size <= SENT_BYTES else table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

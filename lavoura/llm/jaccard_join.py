@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .components import candidate_groups, connected_components, exact_links
+from .components import candidate_groups, connected_components, exact_links, lookup
 from .hashing import mix, shingle_sets
 
 #: Part of all tokens that come first in the order of tokens; most documents need only these in the search.
@@ -75,7 +75,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     groups = materialize(candidate_groups(materialize(keys)))
 
-    wanted = materialize(groups.join(sets.select("id", "doc", "signature"), "id"))
+    wanted = lookup(materialize(groups.join(sets.select("id", "doc", "signature"), "id")))
     texts = source.join(wanted, source["doc"].eqNullSafe(wanted["doc"])).select("id", "cluster", "signature", "text")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .components import candidate_groups, connected_components, exact_links
+from .components import candidate_groups, connected_components, exact_links, lookup
 from .hashing import Words, batches, mix
 
 #: A cut is a word whose hash is the least among so many words on either side.
@@ -93,6 +93,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = materialize(candidate_groups(keys.select("id", F.xxhash64("key").alias("key"))))
     wanted = groups.withColumnRenamed("id", "signature").join(distinct.select("signature", "doc"), "signature")
     wanted = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("signature", "cluster")).alias("wanted")))
+    wanted = lookup(wanted, wanted.agg(F.sum(2 * F.size("wanted") + 4)).first()[0] or 0)
 
     def grams(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
