@@ -35,8 +35,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
         F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     )
     # The level that holds is the first at which the next source isn't full; where all are, every source gets its cap.
-    shared = full.withColumn("level", level).withColumn("holds", F.when(F.col("level") <= F.col("full_at"), F.col("level")))
-    return shared.withColumn("level", F.min("holds").over(everything)).select(
+    step = F.struct(F.row_number().over(upward).alias("step"), "level")
+    shared = full.withColumn("level", level).withColumn("holds", F.when(F.col("level") <= F.col("full_at"), step))
+    return shared.withColumn("level", F.min("holds").over(everything)["level"]).select(
         "source", "source_size", F.coalesce(F.least("cap", F.col("level") * F.col("weight")), "cap").alias("target")
     )
 
