@@ -7,8 +7,6 @@ writes all pairs of a group: a group of m items gives at most m - 1 edges for ea
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are pre-aggregated, so a node with very many neighbours is only a skewed join that adaptive execution splits.
     An edge with a null end is left out; an edge from a node to itself keeps that node as a component.
     """
-    edges = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    edges = materialize(edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL"))
     nodes = materialize(edges.select("a").union(edges.select("b")).distinct())
     down = lambda e: e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     now = materialize(down(edges))
@@ -99,28 +97,37 @@ def spanning_links(sets: list[np.ndarray], percent: int, side: np.ndarray | None
         bounds = np.searchsorted(code[post], np.arange(len(tokens) + 1))
         orders.append((code[entry], own, item[post], bounds))
     side = None if side is None else side[by_size]
-    group, mark, links = np.arange(len(size)), np.zeros(len(tokens), bool), []
+    group, members, links = np.arange(len(size)), {}, []
+    seen, mark = np.zeros(len(size), bool), np.zeros(len(tokens), bool)
     for i in range(1, len(size)):
-        near = (percent * size[i] <= 100 * size[:i]) & (group[:i] != group[i])
-        if side is not None:
-            near &= side[:i] != side[i]
+        near = None
         for codes, own, items, bounds in orders:
-            if not near.any():
+            mine = codes[own[i] : own[i + 1]]
+            found = items[_ragged(bounds[mine], bounds[mine + 1] - bounds[mine])] if len(mine) else mine
+            if near is None:
+                seen[found] = True
+                near = np.flatnonzero(seen[:i]) if 8 * len(found) > i else np.unique(found[found < i])
+                near = near[(percent * size[i] <= 100 * size[near]) & (group[near] != group[i])]
+                if side is not None:
+                    near = near[side[near] != side[i]]
+            else:
+                seen[found] = True
+                near = near[seen[near]]
+            seen[found] = False
+            if not len(near):
                 break
-            shared, mine = np.zeros(len(size), bool), codes[own[i] : own[i + 1]]
-            shared[items[_ragged(bounds[mine], bounds[mine + 1] - bounds[mine])]] = True
-            near &= shared[:i]
-        found = np.flatnonzero(near)
-        if not len(found):
+        if not len(near):
             continue
         mark[code[at[i] : at[i + 1]]] = True
-        hits = np.concatenate([[0], np.cumsum(mark[code[_ragged(at[found], size[found])]])])
-        ends = np.cumsum(size[found])
-        both = hits[ends] - hits[ends - size[found]]
+        hits = np.concatenate([[0], np.cumsum(mark[code[_ragged(at[near], size[near])]])])
+        ends = np.cumsum(size[near])
+        both = hits[ends] - hits[ends - size[near]]
         mark[code[at[i] : at[i + 1]]] = False
-        for j in found[100 * both >= percent * (size[i] + size[found] - both)]:
+        for j in near[100 * both >= percent * (size[i] + size[near] - both)].tolist():
             if group[j] != group[i]:
-                group[group == group[j]] = group[i]
+                one, other = sorted((members.pop(int(group[k]), [k]) for k in (i, j)), key=len)
+                group[one] = group[other[0]]
+                members[int(group[other[0]])] = other + one
                 links.append((int(by_size[i]), int(by_size[j])))
     return links
 
@@ -129,15 +136,20 @@ def exact_links(items: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect the items (id, cluster, grams) of each cluster whose sets are similar.
 
     The edges connect exactly the items that all links would. Clusters over BLOCK_SHINGLES are split by a hash of the
-    id into blocks, and each pair of blocks is a group of its own.
+    id into blocks, and each pair of blocks is a group of its own. Small clusters share groups, as each group has its
+    cost; links between clusters are as right as those within.
     """
+    total = items.agg(F.sum(F.size("grams"))).first()[0] or 0
     parts = items.groupBy("cluster").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_SHINGLES).cast("int").alias("parts"))
     blocks = (
         items.join(parts.where("parts > 1"), "cluster", "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("own", F.pmod(F.xxhash64("id"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "grams")
+        .select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "grams", "parts")
+        .withColumn("cluster", F.when(F.col("parts") > 1, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(total // (BLOCK_SHINGLES // 8) + 1))))
+        .withColumn("split", F.col("parts") > 1)
+        .drop("parts")
     )
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
@@ -147,10 +159,5 @@ def exact_links(items: DataFrame, percent: int) -> DataFrame:
         found = spanning_links(sets, percent, block["own"].to_numpy() if across else None)
         return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"], dtype="int64")
 
-    return blocks.groupBy("cluster", "low", "high").applyInPandas(link, "a long, b long")
-
+    return blocks.groupBy("split", "cluster", "low", "high").applyInPandas(link, "a long, b long")
 
-def rows_of(columns: dict[str, list], size: int = 20_000) -> Iterator[pd.DataFrame]:
-    """The columns as data frames of bounded length."""
-    for i in range(0, len(next(iter(columns.values()))), size):
-        yield pd.DataFrame({k: v[i : i + size] for k, v in columns.items()})

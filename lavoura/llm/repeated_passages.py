@@ -35,8 +35,8 @@ def _pieces(words: Words, text: int) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1][long], bounds[1:][long]
 
 
-def _sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Words, np.ndarray]]:
-    """For each text with a piece: its place, piece bounds, shingles from the first piece on, words, code points before each byte."""
+def _sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Words, tuple[np.ndarray, int]]]:
+    """For each text with a piece: its place, piece bounds, shingles from the first piece on, words, and the code points before each byte and before the text."""
     for a, b in batches(texts):
         words = Words(texts[a:b], lower=True)
         words.triples, runs = words.windows(3), words.windows(5)
@@ -45,7 +45,7 @@ def _sets(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray
             if words.first[i + 1] - words.first[i] >= 5:
                 start, end = _pieces(words, i)
                 if len(start):
-                    yield a + i, start, end, runs, words, chars - chars[words.text_at[i]]
+                    yield a + i, start, end, runs, words, (chars, chars[words.text_at[i]])
 
 
 def _signatures(start: np.ndarray, end: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -76,9 +76,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in found:
             for at in range(0, batch.num_rows, 500):
                 part, out = batch.slice(at, 500), []
-                for i, start, end, runs, words, chars in _sets(part.column(1).to_pylist()):
+                for i, start, end, runs, words, (chars, before) in _sets(part.column(1).to_pylist()):
                     signature, bands = _signatures(start, end, runs)
-                    out.append([np.full(len(start), i), chars[words.start[start]], chars[words.end[end - 1]], end - start, signature.view(np.int64), *(b.view(np.int64) for b in bands)])
+                    out.append([np.full(len(start), i), chars[words.start[start]] - before, chars[words.end[end - 1]] - before, end - start, signature.view(np.int64), *(b.view(np.int64) for b in bands)])
                 if out:
                     place, *rest = (np.concatenate(x) for x in zip(*out, strict=True))
                     values = [part.column(0).take(pa.array(place)), part.column(2).take(pa.array(place)), *(pa.array(x.astype(np.int64)) for x in rest)]
