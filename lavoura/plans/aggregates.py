@@ -4,8 +4,7 @@ Each aggregate computes every key in one grouped job; callers filter keys
 afterwards if they want one.  Aggregates are built from combinable
 functions (count, sum, min/max-by) so partial aggregation runs map-side and
 a dominant crop, state or municipality never gathers its raw rows in one
-task.  Sums go through a fixed-scale decimal so the result does not depend
-on how rows were partitioned.
+task.
 
 Every ``*_job(spark, root)`` function runs the aggregate from the landed
 tables under ``root``.
@@ -22,21 +21,6 @@ from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q
 
-SUM_TYPE = "decimal(38,9)"
-
-
-def exact_sum(col: Column | str) -> Column:
-    """Sum of a double column, exact and order-independent, as double (null when all null)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_TYPE)).cast("double")
-
-
-def exact_avg(col: Column | str) -> Column:
-    """Mean of the non-null values: the exact sum (as double) over the count; null when none."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(SUM_TYPE)).cast("double") / F.count(c)
-
-
 # ----------------------------------------------------------------- risk
 
 def modal_risk(risk: DataFrame) -> DataFrame:
@@ -58,9 +42,9 @@ def modal_risk(risk: DataFrame) -> DataFrame:
 def annual_climate(weather: DataFrame) -> DataFrame:
     """Mean temperature, mean humidity and total rain per municipality and calendar year."""
     return weather.groupBy("id_municipio", F.year("data").alias("ano")).agg(
-        exact_avg("temp_media_c").alias("temp_media_c"),
-        exact_avg("umidade_media").alias("umidade_media"),
-        exact_sum("precipitacao_total_mm").alias("precipitacao_anual_mm"),
+        F.avg("temp_media_c").alias("temp_media_c"),
+        F.avg("umidade_media").alias("umidade_media"),
+        F.sum("precipitacao_total_mm").alias("precipitacao_anual_mm"),
     )
 
 
@@ -68,7 +52,7 @@ def monthly_rain(weather: DataFrame) -> DataFrame:
     """Total rain per municipality and calendar month; null when every day is null."""
     return weather.groupBy(
         "id_municipio", F.year("data").alias("ano"), F.month("data").alias("mes")
-    ).agg(exact_sum("precipitacao_total_mm").alias("chuva_mm"))
+    ).agg(F.sum("precipitacao_total_mm").alias("chuva_mm"))
 
 
 # -------------------------------------------------------------- inputs
@@ -101,7 +85,7 @@ def approx_active_cultivars(cultivars: DataFrame, fragment: str = REGISTERED, rs
 
 def seed_volume(seed_fields: DataFrame) -> DataFrame:
     """Total gross seed production per crop (no rounding)."""
-    return seed_fields.groupBy("id_cultura").agg(exact_sum("producao_bruta_t").alias("volume_t"))
+    return seed_fields.groupBy("id_cultura").agg(F.sum("producao_bruta_t").alias("volume_t"))
 
 
 def product_count(pesticides: DataFrame) -> DataFrame:
@@ -151,21 +135,21 @@ def state_production(pam: DataFrame, dim_mun: DataFrame) -> DataFrame:
     return (
         pam.join(states, "id_municipio", "left")
         .groupBy("id_cultura", "uf", "ano")
-        .agg(exact_sum("qtde_produzida_ton").alias("toneladas"), exact_sum("area_plantada_ha").alias("area_ha"))
+        .agg(F.sum("qtde_produzida_ton").alias("toneladas"), F.sum("area_plantada_ha").alias("area_ha"))
     )
 
 
 def mean_price(monthly: DataFrame, dataset: str | None = "precos_mun_mensal") -> DataFrame:
     """Plain mean of ``valor_kg`` per crop, state and year over months and trade levels."""
     rows = monthly if dataset is None else monthly.where(F.col("dataset") == dataset)
-    return rows.groupBy("id_cultura", "uf", "ano").agg(exact_avg("valor_kg").alias("preco_kg"))
+    return rows.groupBy("id_cultura", "uf", "ano").agg(F.avg("valor_kg").alias("preco_kg"))
 
 
 def state_estimates(estimates: DataFrame, dataset: str | None = "producao_estimativa") -> DataFrame:
     """Estimated production per crop, trimmed upper-cased state and crop year, across harvests."""
     rows = estimates if dataset is None else estimates.where(F.col("dataset") == dataset)
     return rows.groupBy("id_cultura", F.upper(F.trim(F.col("uf"))).alias("uf"), "ano_agricola").agg(
-        exact_sum("producao_mil_t").alias("estimativa_mil_t")
+        F.sum("producao_mil_t").alias("estimativa_mil_t")
     )
 
 
@@ -242,8 +226,8 @@ def state_estimates_job(spark: SparkSession, root: str) -> DataFrame:
 MONTHLY_RAIN_SQL = Q.MONTHLY_RAIN
 
 ANNUAL_CLIMATE_SQL = f"""
-SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.exact_avg('temp_media_c')} AS temp_media_c,
-       {Q.exact_avg('umidade_media')} AS umidade_media, {Q.exact_sum('precipitacao_total_mm')} AS precipitacao_anual_mm
+SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.mean('temp_media_c')} AS temp_media_c,
+       {Q.mean('umidade_media')} AS umidade_media, {Q.total('precipitacao_total_mm')} AS precipitacao_anual_mm
 FROM ({Q.WEATHER_FACT}) w GROUP BY 1, 2
 """
 
@@ -260,7 +244,7 @@ SELECT id_cultura, count(DISTINCT nr_registro) FILTER (WHERE upper(situacao) LIK
 FROM ({Q.CULTIVARS}) GROUP BY 1
 """
 
-SEED_VOLUME_SQL = f"SELECT id_cultura, {Q.exact_sum('producao_bruta_t')} AS volume_t FROM ({Q.SEED_FIELDS}) GROUP BY 1"
+SEED_VOLUME_SQL = f"SELECT id_cultura, {Q.total('producao_bruta_t')} AS volume_t FROM ({Q.SEED_FIELDS}) GROUP BY 1"
 
 PRODUCT_COUNT_SQL = f"SELECT id_cultura, count(*) AS produtos FROM ({Q.PESTICIDES}) GROUP BY 1"
 

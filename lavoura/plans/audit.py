@@ -111,8 +111,7 @@ def landing_freshness(lake: Landing, as_of: dt.datetime) -> DataFrame:
             limit = F.lit(SEED_LIMIT_DAYS if name in SEED_SOURCES else DEFAULT_LIMIT_DAYS)
         part = part.select("fonte", F.col("ultimo").cast("timestamp_ntz").alias("ultimo"), limit.alias("limite_dias"))
         out = part if out is None else out.unionByName(part)
-    age = F.unix_micros(at.cast("timestamp")) - F.unix_micros(F.col("ultimo").cast("timestamp"))
-    stale = F.col("ultimo").isNull() | (age > F.col("limite_dias").cast("long") * F.lit(86_400_000_000))
+    stale = F.col("ultimo").isNull() | (at - F.col("ultimo") > F.make_dt_interval(F.col("limite_dias")))
     return out.select("fonte", "ultimo", F.col("limite_dias").cast("int").alias("limite_dias"), stale.alias("velho"))
 
 

@@ -21,18 +21,13 @@ from ..sources.landed import read_lines, read_raw
 class Landing:
     """Landed raw tables under ``root`` plus the crop and municipality dimensions.
 
-    ``Landing.of(spark, root)`` returns one shared instance per session and
-    root, so jobs run in the same session build the dimensions once.
+    ``Landing.of(spark, root)`` is made anew for every job, so its lookups
+    are built from the same landed data that the job reads.
     """
 
-    _shared: dict = {}
-
     @classmethod
     def of(cls, spark: SparkSession, root: str, crops: tuple[str, ...] = SEED_CROPS) -> "Landing":
-        key = (spark.sparkContext.applicationId, root, tuple(crops))
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, root, crops)
-        return cls._shared[key]
+        return cls(spark, root, crops)
 
     def __init__(self, spark: SparkSession, root: str, crops: tuple[str, ...] = SEED_CROPS,
                  dim_cultura: DataFrame | None = None, dim_municipio: DataFrame | None = None):

@@ -3,6 +3,8 @@
 The refresh upserts the dimensions first (reading the current ones back so
 ids never change), then runs every ingestion job and writes each fact as a
 new snapshot.  A failing source is recorded and does not stop the others.
+Lines that fail their contract are stored with the failed checks below
+``_quarantine``.
 Each run appends its per-source outcomes to a run table; the run summary
 and the manifest are computed from the written lakehouse and saved next to
 it as JSON (and CSV for the summary).
@@ -80,11 +82,17 @@ def full_lakehouse_refresh(spark: SparkSession, landing_root: str, lake_root: st
                 fact = job(lake)
             if table == "fato_meteorologia":
                 fact = fact.withColumn("ano", F.year("data"))
-            L.write_snapshot(fact, f"{lake_root}/{table}", parts)
-            rows = _count_current(spark, f"{lake_root}/{table}")
+            written = L.write_snapshot(fact, f"{lake_root}/{table}", parts)
+            rows = 0 if written is None else _count_current(spark, f"{lake_root}/{table}")
             outcomes.append((run_id, source, table, True, rows, None, started))
         except Exception as exc:
-            outcomes.append((run_id, source, table, False, None, f"{type(exc).__name__}: {exc}"[:2000], started))
+            outcomes.append((run_id, source, table, False, None, f"{type(exc).__name__}: {exc}", started))
+
+    for source, stage in I.STAGES.items():
+        try:
+            I.quarantine_of(stage(lake)).write.mode("errorifexists").parquet(f"{lake_root}/_quarantine/run_id={run_id}/{source}")
+        except Exception as exc:
+            outcomes.append((run_id, source, f"_quarantine/{source}", False, None, f"{type(exc).__name__}: {exc}", dt.datetime.now(dt.UTC).replace(tzinfo=None)))
 
     runs = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     runs.write.mode("append").json(f"{lake_root}/_runs/outcomes")
@@ -98,7 +106,7 @@ def full_lakehouse_refresh(spark: SparkSession, landing_root: str, lake_root: st
     ).write.mode("errorifexists").option("header", True).csv(f"{lake_root}/_runs/summary/run_id={run_id}/csv")
     manifest = lakehouse_manifest(spark, lake_root)
     manifest.write.mode("errorifexists").json(f"{lake_root}/_runs/manifest/run_id={run_id}")
-    return manifest.select("tabela", "linhas")
+    return manifest.select("tabela", F.when(F.col("status") == "missing", 0).otherwise(F.col("linhas")).cast("long").alias("linhas"))
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:
@@ -168,20 +176,11 @@ def assert_manifest(manifest: DataFrame) -> None:
 
 # ------------------------------------------------------------------ jobs
 
-_built: dict = {}
-
-
 def lakehouse_for(spark: SparkSession, landing_root: str) -> str:
-    """A lakehouse refreshed from ``landing_root`` in a new folder of the shared checkpoint folder.
-
-    Built once per session and landing root.
-    """
-    key = (spark.sparkContext.applicationId, landing_root)
-    if key not in _built:
-        lake_root = f"{shared_dir(spark).rstrip('/')}/lavoura-lake-{uuid.uuid4().hex}"
-        full_lakehouse_refresh(spark, landing_root, lake_root)
-        _built[key] = lake_root
-    return _built[key]
+    """A lakehouse refreshed from ``landing_root`` in a new folder of the shared checkpoint folder."""
+    lake_root = f"{shared_dir(spark).rstrip('/')}/lavoura-lake-{uuid.uuid4().hex}"
+    full_lakehouse_refresh(spark, landing_root, lake_root)
+    return lake_root
 
 
 def full_lakehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
@@ -191,8 +190,10 @@ def full_lakehouse_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lakehouse_manifest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Manifest of a lakehouse refreshed from the landed tables."""
-    return lakehouse_manifest(spark, lakehouse_for(spark, root))
+    """Manifest of a lakehouse refreshed from the landed tables; fails when a table is not ``ok``."""
+    manifest = lakehouse_manifest(spark, lakehouse_for(spark, root))
+    assert_manifest(manifest)
+    return manifest
 
 
 def run_summary_job(spark: SparkSession, root: str) -> DataFrame:

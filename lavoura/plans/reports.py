@@ -243,7 +243,7 @@ def estimate_audit(estimates: DataFrame, state_prod: DataFrame, lake: Landing) -
         F.upper(F.trim(F.col("uf"))).alias("__uf"),
         F.col("ano").alias("__y"),
         "toneladas",
-    ).groupBy("id_cultura", "__uf", "__y").agg(A.exact_sum("toneladas").alias("toneladas"))
+    ).groupBy("id_cultura", "__uf", "__y").agg(F.sum("toneladas").alias("toneladas"))
     joined = est.join(
         actual,
         (est["id_cultura"] == actual["id_cultura"]) & (est["uf"] == actual["__uf"]) & (est["__y"] == actual["__y"]),
@@ -305,8 +305,8 @@ m AS (SELECT id_municipio, id_cultura, risco_climatico AS risco_zarc_predominant
         SELECT *, row_number() OVER (PARTITION BY id_municipio, id_cultura ORDER BY n DESC, risco_climatico) AS rn
         FROM (SELECT id_municipio, id_cultura, risco_climatico, count(*) AS n FROM ({Q.RISK_FACT}) GROUP BY 1, 2, 3))
       WHERE rn = 1),
-c AS (SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.exact_avg('temp_media_c')} AS t,
-             {Q.exact_avg('umidade_media')} AS u, {Q.exact_sum('precipitacao_total_mm')} AS r
+c AS (SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, {Q.mean('temp_media_c')} AS t,
+             {Q.mean('umidade_media')} AS u, {Q.total('precipitacao_total_mm')} AS r
       FROM ({Q.WEATHER_FACT}) GROUP BY 1, 2),
 dim AS ({Q.DIM_MUNICIPIO})
 SELECT h.id_municipio, h.id_cultura, h.ano, dim.nome AS municipio, coalesce(dim.uf, '') AS uf,
@@ -324,7 +324,7 @@ INPUT_DOSSIER_SQL = f"""
 WITH pest AS ({Q.PESTICIDES}),
 a AS (SELECT id_cultura, count(DISTINCT nr_registro) FILTER (WHERE upper(situacao) LIKE '%REGISTRAD%') AS n
       FROM ({Q.CULTIVARS}) GROUP BY 1),
-s AS (SELECT id_cultura, {Q.exact_sum('producao_bruta_t')} AS v FROM ({Q.SEED_FIELDS}) GROUP BY 1),
+s AS (SELECT id_cultura, {Q.total('producao_bruta_t')} AS v FROM ({Q.SEED_FIELDS}) GROUP BY 1),
 pc AS (SELECT id_cultura, count(*) AS n FROM pest GROUP BY 1),
 b AS (SELECT id_cultura, list(marca_comercial ORDER BY marca_comercial) AS l FROM (
         SELECT *, row_number() OVER (PARTITION BY id_cultura ORDER BY marca_comercial) AS rn

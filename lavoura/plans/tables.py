@@ -215,18 +215,15 @@ HISTORY_DAYS = 730
 LAG_DAYS = 2
 
 
-def plan_weather_windows(dim_mun: DataFrame, as_of=None, limit: int | None = None) -> DataFrame:
+def plan_weather_windows(dim_mun: DataFrame, as_of=None) -> DataFrame:
     """Municipalities to fetch, each with the history window ending two days before ``as_of``.
 
-    ``as_of`` defaults to the current date.  With ``limit`` only the first
-    municipalities in code order are planned (an ordered top-k, not a
-    sample).  The window covers 730 days before its end.
+    ``as_of`` defaults to the current date.  The window covers 730 days
+    before its end.
     """
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     end = F.date_sub(today, LAG_DAYS)
     rows = dim_mun.select("id_municipio", "codigo_ibge", "nome", "uf")
-    if limit is not None:
-        rows = rows.orderBy("codigo_ibge").limit(limit)
     return rows.select(
         "id_municipio", "codigo_ibge", "nome", "uf",
         F.date_sub(end, HISTORY_DAYS).alias("data_inicio"), end.alias("data_fim"),

@@ -67,10 +67,14 @@ def scan_null_tokens(spark: SparkSession, path: str, tokens: tuple[str, ...] = N
     return df.select(*[F.when(~F.array_contains(nulls, F.col(c)), F.col(c)).alias(c) for c in df.columns])
 
 
-def _fields_outside_quotes(line) -> F.Column:
-    """Number of ``;``-separated fields of a raw line, separators inside quotes not counted."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ";", -1))
+def _fields_outside_quotes(line, sep: str) -> F.Column:
+    """Number of fields of a raw line, separators inside quotes not counted.
+
+    A doubled quote ends one quoted part and starts the next, so no
+    alternation is needed and long fields don't deepen the match.
+    """
+    unquoted = F.regexp_replace(line, r'"[^"]*+"', "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit(""))) + 1
 
 
 def scan_skip_bad_lines(spark: SparkSession, path: str, sep: str = ";") -> tuple[DataFrame, DataFrame]:
@@ -93,11 +97,12 @@ def scan_skip_bad_lines(spark: SparkSession, path: str, sep: str = ";") -> tuple
     # flag also reads the first data column.
     too_long = (
         F.col("__raw").isNotNull()
-        & (_fields_outside_quotes(F.col("__raw")) > len(header))
+        & (_fields_outside_quotes(F.col("__raw"), sep) > len(header))
         & (F.col(f"`{header[0]}`").isNull() | F.col(f"`{header[0]}`").isNotNull())
     )
     flagged = df.withColumn("__skip", too_long)
-    rows = _skip_leading_spaces(flagged.where(~F.col("__skip")).drop("__raw", "__skip"))
+    rows = flagged.where(~F.col("__skip")).drop("__raw", "__skip")
+    rows = rows.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c.strip().lower()) for c in rows.columns])
     skipped = flagged.agg(F.count_if(F.col("__skip")).alias("linhas_ignoradas"))
     return rows, skipped
 

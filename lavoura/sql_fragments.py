@@ -40,12 +40,12 @@ def decimal_point(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '{DECIMAL_POINT_RE}') THEN CAST({t} AS DOUBLE) END"
 
 
-def exact_sum(expr: str) -> str:
-    return f"CAST(sum(CAST({expr} AS DECIMAL(38,9))) AS DOUBLE)"
+def total(expr: str) -> str:
+    return f"sum(CAST({expr} AS DOUBLE))"
 
 
-def exact_avg(expr: str) -> str:
-    return f"(CAST(sum(CAST({expr} AS DECIMAL(38,9))) AS DOUBLE) / count({expr}))"
+def mean(expr: str) -> str:
+    return f"avg(CAST({expr} AS DOUBLE))"
 
 
 # Every position of the parallel daily arrays of every weather body.
@@ -165,7 +165,7 @@ FROM ({FERTILIZER_SITES}) f WHERE uf IS NOT NULL GROUP BY uf
 
 MONTHLY_RAIN = f"""
 SELECT id_municipio, CAST(year(data) AS INTEGER) AS ano, CAST(month(data) AS INTEGER) AS mes,
-       {exact_sum('precipitacao_total_mm')} AS chuva_mm
+       {total('precipitacao_total_mm')} AS chuva_mm
 FROM ({WEATHER_FACT}) w GROUP BY 1, 2, 3
 """
 
@@ -383,19 +383,19 @@ WHERE c.id_cultura IS NOT NULL
 """
 
 STATE_PRODUCTION = f"""
-SELECT p.id_cultura, dim.uf, p.ano, {exact_sum('p.qtde_produzida_ton')} AS toneladas,
-       {exact_sum('p.area_plantada_ha')} AS area_ha
+SELECT p.id_cultura, dim.uf, p.ano, {total('p.qtde_produzida_ton')} AS toneladas,
+       {total('p.area_plantada_ha')} AS area_ha
 FROM ({MUNICIPAL_PRODUCTION}) p LEFT JOIN ({DIM_MUNICIPIO}) dim ON dim.id_municipio = p.id_municipio
 GROUP BY 1, 2, 3
 """
 
 MEAN_PRICE = f"""
-SELECT id_cultura, uf, ano, {exact_avg('valor_kg')} AS preco_kg
+SELECT id_cultura, uf, ano, {mean('valor_kg')} AS preco_kg
 FROM ({MONTHLY_PRICES}) p WHERE dataset = 'precos_mun_mensal' GROUP BY 1, 2, 3
 """
 
 STATE_ESTIMATES = f"""
-SELECT id_cultura, upper(uf) AS uf, ano_agricola, {exact_sum('producao_mil_t')} AS estimativa_mil_t
+SELECT id_cultura, upper(uf) AS uf, ano_agricola, {total('producao_mil_t')} AS estimativa_mil_t
 FROM ({CROP_ESTIMATES}) e WHERE dataset = 'producao_estimativa' GROUP BY 1, 2, 3
 """
 
@@ -413,7 +413,7 @@ ESTIMATE_AUDIT = f"""
 WITH e AS (SELECT *, CASE WHEN regexp_full_match({wtrim("split_part(ano_agricola, '/', 1)")}, '[0-9]+')
                           THEN TRY_CAST({wtrim("split_part(ano_agricola, '/', 1)")} AS INTEGER) END AS y
            FROM ({STATE_ESTIMATES})),
-a AS (SELECT id_cultura, upper(trim(uf)) AS uf, ano, {exact_sum('toneladas')} AS toneladas FROM ({STATE_PRODUCTION}) GROUP BY 1, 2, 3),
+a AS (SELECT id_cultura, upper(trim(uf)) AS uf, ano, {total('toneladas')} AS toneladas FROM ({STATE_PRODUCTION}) GROUP BY 1, 2, 3),
 j AS (SELECT e.id_cultura, e.uf, e.ano_agricola, e.estimativa_mil_t AS est, nullif(a.toneladas, 0) / 1000 AS real
       FROM e LEFT JOIN a ON a.id_cultura = e.id_cultura AND a.uf = e.uf AND a.ano = e.y WHERE e.y IS NOT NULL),
 v AS (SELECT *, CASE WHEN real IS NOT NULL AND est > 0 THEN {r2('(real - est) / est * 100')} END AS var FROM j)

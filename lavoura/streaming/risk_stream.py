@@ -74,15 +74,18 @@ def incremental_risk_ingest(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch that is run again after a stop replaces what its first run left.
         target = f"{table_path}/batch_id={batch_id}"
-        if L.exists(spark, f"{target}/_SUCCESS"):
-            return
-        rows = _clean_batch(batch, dim_crop, dim_mun, codes)
-        rows.write.mode("append").option("compression", "zstd").partitionBy("id_cultura").parquet(target)
-        total = spark.read.parquet(target).count() if L.has_parquet(spark, target) else 0
-        spark.createDataFrame(
-            [(int(batch_id), int(batch.count()), int(total))], "batch_id long, linhas bigint, linhas_fato bigint"
-        ).write.mode("append").json(f"{table_path}/_totals")
+        batch.persist()
+        try:
+            rows = _clean_batch(batch, dim_crop, dim_mun, codes)
+            rows.write.mode("overwrite").option("compression", "zstd").partitionBy("id_cultura").parquet(target)
+            total = spark.read.parquet(target).count() if L.has_parquet(spark, target) else 0
+            spark.createDataFrame(
+                [(int(batch_id), int(batch.count()), int(total))], "batch_id long, linhas bigint, linhas_fato bigint"
+            ).write.mode("overwrite").json(f"{table_path}/_totals/of={batch_id}")
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -91,7 +94,7 @@ def incremental_risk_ingest(
         .start()
     )
     query.awaitTermination()
-    return spark.read.json(f"{table_path}/_totals")
+    return spark.read.json(f"{table_path}/_totals").drop("of")
 
 
 def read_fact(spark: SparkSession, table_path: str) -> DataFrame:

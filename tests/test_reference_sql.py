@@ -92,12 +92,27 @@ def _norm(v):
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     return v
 
 
+def _key(v):
+    if isinstance(v, tuple):
+        return tuple(_key(x) for x in v)
+    return f"{v:.6g}" if isinstance(v, float) else v
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_key(r)))
+
+
+def _same(a, b):
+    """Equal values, doubles up to the rounding of sums in another order."""
+    if isinstance(a, (tuple, list)) and isinstance(b, (tuple, list)):
+        return len(a) == len(b) and all(map(_same, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12)
+    return a == b
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
@@ -109,7 +124,7 @@ def test_job_matches_reference_sql(spark, data_root, root_name, name, job, sql):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     want = _rows(con.execute(sql).fetchall())
     got = _rows(job(spark, root).collect())
-    assert got == want
+    assert _same(got, want), next((a, b) for a, b in zip(got, want) if not _same(a, b))
 
 
 def test_listing_matches_dimension_sql(spark, sf001):
