@@ -15,6 +15,8 @@ from .hashing import mix, shingle_sets
 
 #: Part of all tokens that come first in the order of tokens; most documents need only these in the search.
 FRONT = 0.4
+#: Bits of a hash that the search uses. Shingles that share them only add candidates, which the exact check drops.
+TOKEN_BITS = 48
 
 
 def _signature(grams: np.ndarray) -> int:
@@ -42,15 +44,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document sends the others only if it has too few of these.
     """
     need = lambda n: n - -(-percent * n // 100) + 1
-    front = int(FRONT * 2**64) - 2**63
+    front = int(FRONT * 2**TOKEN_BITS)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 sets = list(shingle_sets(part.column(1).to_pylist(), width))
-                early = [s[s.view(np.int64) < front] for s in sets]
-                sent = [s if len(e) < need(len(s)) else e for s, e in zip(sets, early, strict=True)]
+                short = [s >> np.uint64(64 - TOKEN_BITS) for s in sets]
+                early = [s[s < np.uint64(front)] for s in short]
+                sent = [s if len(e) < need(len(s)) else e for s, e in zip(short, early, strict=True)]
                 counts = [pa.array([f(s) for s in x], pa.int64()) for f, x in ((len, sets), (len, early), (_signature, sets))]
                 yield pa.RecordBatch.from_arrays([part.column(0), *counts, _list(sent)], ["doc", "n", "early", "signature", "tokens"])
 
