@@ -13,22 +13,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode blocks whose compatibility decomposition we fold: Latin-1 Supplement,
-# Latin Extended-A/B, Greek, Cyrillic, Latin Extended Additional, Greek
-# Extended, General Punctuation, super/subscripts, letterlike symbols, number
-# forms, Latin ligatures and full-width ASCII.
-_FOLD_BLOCKS = (
-    (0x00A0, 0x0250),
-    (0x0370, 0x0530),
-    (0x1E00, 0x2000),
-    (0x2000, 0x20A0),
-    (0x2100, 0x2190),
-    (0xFB00, 0xFB07),
-    (0xFF01, 0xFF5F),
-)
-
-# Java regex for white space in the Unicode sense (tabs, no-break spaces, ...).
-WS = r"[\s\x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Precomposed Korean syllables, which decompose by arithmetic, and the last character with a decomposition.
+_HANGUL = (0xAC00, 0xD7A4)
+_LAST_DECOMPOSED = 0x2FA1D
 
 
 def as_col(col: Column | str) -> Column:
@@ -50,8 +37,8 @@ def _fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
     (character, replacement) pairs that fold to several characters.
     """
     src, dst, gone, multi = [], [], [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi):
+    for cp in range(0x80, _LAST_DECOMPOSED + 1):
+        if not (0xD800 <= cp < 0xE000 or _HANGUL[0] <= cp < _HANGUL[1]):
             ch = chr(cp)
             if unicodedata.combining(ch):
                 continue
@@ -71,27 +58,29 @@ def _fold_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...]]:
 def fold_accents(col: Column) -> Column:
     """Compatibility-decompose and drop combining marks (NFKD without marks).
 
-    Spark has no Unicode normalisation function, so single-character folds
-    go through one ``translate``; the few characters that expand to several
-    (ligatures, fractions, roman numerals) are looked up in a constant map
-    character by character, only for values that contain one.  Marks that
-    arrive already decomposed are removed by ``\\p{M}``.  The expression
-    stays small, so plans using it compile quickly.
+    Spark has no Unicode normalisation function, so every character that folds
+    to one other goes through one ``translate``. Those that expand to several
+    (ligatures, fractions, Korean syllables) are replaced character by
+    character, only in values that contain one.  Marks that arrive already
+    decomposed are removed by ``\\p{M}``.
     """
     col = as_col(col)
     src, dst, gone, multi = _fold_tables()
     out = F.translate(col, src + gone, dst)
-    multi_class = "[" + "".join(_regex_escape(ch) for ch, _ in multi) + "]"
-    expansions = F.map_from_arrays(F.array(*[F.lit(ch) for ch, _ in multi]), F.array(*[F.lit(r) for _, r in multi]))
-    by_char = F.array_join(
-        F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(expansions, c), c)), ""
-    )
-    out = F.when(out.rlike(multi_class), by_char).otherwise(out)
-    return F.regexp_replace(out, r"\p{M}", "")
-
-
-def _regex_escape(ch: str) -> str:
-    return "\\x{%X}" % ord(ch)
+    chars, texts = zip(*multi, strict=True)
+    expansions = F.map_from_arrays(*(F.split(F.lit("\x00".join(x)), "\x00") for x in (chars, texts)))
+    by_char = F.array_join(F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(expansions, c), _syllable_parts(c), c)), "")
+    expands = (F.translate(out, "".join(chars), "") != out) | out.rlike(r"[\x{AC00}-\x{D7A3}]")
+    return F.regexp_replace(F.when(expands, by_char).otherwise(out), r"\p{M}", "")
+
+
+def _syllable_parts(char: Column) -> Column:
+    """The two or three letters of a precomposed Korean syllable; null for any other character."""
+    place = F.ascii(char) - _HANGUL[0]
+    letter = lambda code: F.decode(F.unhex(F.hex(code.cast("long"))), "UTF-16BE")
+    last = F.when(place % 28 > 0, letter(0x11A7 + place % 28)).otherwise("")
+    parts = F.concat(letter(0x1100 + F.floor(place / 588)), letter(0x1161 + F.floor(place % 588 / 28)), last)
+    return F.when((place >= 0) & (place < _HANGUL[1] - _HANGUL[0]), parts)
 
 
 # The white-space characters that trimming removes (Python's ``str.isspace``).

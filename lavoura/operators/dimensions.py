@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import classify_sector, trim_ws
 from ..sources.json_bodies import decode_municipality_json
-from .numbering import number_rows
+from .numbering import first_per_key, number_rows
 
 # Crops the crop dimension is seeded with, in id order.
 SEED_CROPS = ("soja", "milho", "trigo", "algodao", "cana-de-acucar")
@@ -76,6 +76,41 @@ def build_municipality_dimension(municipios: DataFrame, existing: DataFrame | No
     )
 
 
+def extend_municipality_dimension(official: DataFrame, survey: DataFrame, risk_lines: DataFrame,
+                                  existing: DataFrame | None = None) -> DataFrame:
+    """The municipality dimension, completed with municipalities that the official list lacks.
+
+    ``survey`` holds decoded survey records, whose place names end in `` - `` and the state; ``risk_lines`` the
+    risk-zoning lines. A code comes from the official list, else the survey, else the risk lines, and there from
+    its first record; ``fonte`` says which. New codes take ids above the maximum, official ones first, each source in
+    code order; ``existing`` rows never change.
+    """
+    place = r"(?s)^(.*) - (.*)$"
+    named = F.col("d1n").rlike(place)
+    sources = [
+        ("oficial", decode_municipality_json(official), "codigo_ibge", F.col("nome"), F.col("uf"), ["codigo_ibge", "nome"]),
+        ("pam", survey, "d1c", F.when(named, F.regexp_extract("d1n", place, 1)).otherwise(F.col("d1n")),
+         F.when(named, F.regexp_extract("d1n", place, 2)), ["response_id", "pos"]),
+        ("zarc", risk_lines, "geocodigo", F.col("municipio"), F.col("uf"), ["source_file", "line_no"]),
+    ]
+    found = None
+    for rank, (source, rows, code, name, state, order) in enumerate(sources):
+        rows = rows.select(
+            F.substring(trim_ws(F.col(code).cast("string")), 1, 7).alias("codigo_ibge"), name.alias("nome"), state.alias("uf"),
+            *[F.col(c).alias(f"__{i}") for i, c in enumerate(order)],
+        ).where(F.col("codigo_ibge") != "")
+        first = first_per_key(rows, ["codigo_ibge"], ["__0", "__1"]).drop("__0", "__1")
+        first = first.withColumns({"fonte": F.lit(source), "__rank": F.lit(rank)})
+        found = first if found is None else found.unionByName(first)
+    best = first_per_key(found, ["codigo_ibge"], ["__rank"])
+    if existing is None:
+        existing = official.sparkSession.createDataFrame([], MUNICIPALITY_SCHEMA + ", fonte string")
+    return _append_new(
+        existing, best.withColumnRenamed("__rank", "__source"), "codigo_ibge", "id_municipio", ["__source", "codigo_ibge"],
+        ["codigo_ibge", "nome", "uf", "fonte"],
+    )
+
+
 def upsert_dim_maintainer(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Maintainer dimension from variety registration lines.
 

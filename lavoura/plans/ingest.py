@@ -18,7 +18,7 @@ per-key first-row aggregates, which shuffle on high-cardinality keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,16 @@ from .. import sql_fragments as Q
 RESOLVED = "__resolved"
 
 
+#: Raw column behind each column of a contract, where the names differ.
+RAW_NAMES = {
+    "conab_levantamento": {"cultura": "produto", "produtividade_t_ha": "produtividade_mil_ha_mil_t"},
+    "conab_precos": {"cultura": "produto", "valor_kg": "valor_produto_kg"},
+    "rnc_cultivares": {"cultura": "nome_comum"},
+    "sigef_producao": {"cultura": "ds_especie", "area_ha": "nr_area"},
+    "sigef_reserva": {"cultura": "especie", "area_total_ha": "areatotal"},
+}
+
+
 @dataclass
 class Staged:
     """Cleaned, validated rows of one source before loading."""
@@ -52,9 +62,14 @@ class Staged:
     fact_columns: list[str]
     has_crop: bool = True
     required_ids: tuple[str, ...] = ()
+    absent: tuple[str, ...] = ()  # raw columns that the landed table lacks
 
     def failures(self) -> DataFrame:
-        return failure_report(self.rows, CONTRACTS[self.contract])
+        """Failed checks of every line; a column that is absent fails once, not for each line."""
+        contract, raw = CONTRACTS[self.contract], RAW_NAMES.get(self.source, {})
+        gone = [c for c in contract.columns if raw.get(c, c) in self.absent]
+        present = self.rows.drop(*gone).withColumn(FAILURES, F.filter(FAILURES, lambda f: ~f["coluna"].isin(gone))) if gone else self.rows
+        return failure_report(present, contract)
 
     def quarantine(self) -> DataFrame:
         return failing(self.rows)
@@ -78,16 +93,17 @@ def _all_present(*cols: str) -> Column:
 
 # ---------------------------------------------------------------- climate risk
 
-def stage_climate_risk(lake: Landing) -> Staged:
-    """Risk-zoning lines with crop and municipality ids, before the period unpivot."""
+def stage_climate_risk(lake: Landing, keep: tuple[str, ...] = ()) -> Staged:
+    """Risk-zoning lines with crop and municipality ids, before the period unpivot; ``keep`` names further raw columns."""
     periods = [c for c in lake.raw("zarc_risk").columns if c.startswith("dec") and c[3:].isdigit()]
-    lines = lake.lines("zarc_risk", ["geocodigo", "nome_cultura", "cod_solo", *periods])
+    lines = lake.lines("zarc_risk", ["geocodigo", "nome_cultura", "cod_solo", *keep, *periods])
     cleaned = lines.select(
         "source_file",
         "line_no",
         F.col("geocodigo").alias("cod_municipio_ibge"),
         F.col("nome_cultura"),
         trim_ws(F.col("cod_solo")).alias("tipo_solo"),
+        *keep,
         *periods,
     )
     cleaned = attach_crop_id(
@@ -569,7 +585,7 @@ STAGES = {
 
 def line_stages(lake: Landing, sources: tuple[str, ...] | None = None) -> list[Staged]:
     """Staged rows of the given landed line sources (all of them by default), in a fixed order."""
-    return [build(lake) for name, build in STAGES.items() if sources is None or name in sources]
+    return [replace(build(lake), absent=lake.absent(name)) for name, build in STAGES.items() if sources is None or name in sources]
 
 
 def quarantine_of(staged: Staged) -> DataFrame:

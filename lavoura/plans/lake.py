@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
 from ..operators.resolve import crop_lookup, longest_crop_name, municipality_code_lookup, municipality_name_lookup
 from ..session import materialize
-from ..sources.landed import read_lines, read_raw
+from ..sources.landed import LINE_KEY, distinct_lines, read_raw
+from ..sources.layouts import LAYOUTS
 
 
 class Landing:
@@ -41,12 +42,21 @@ class Landing:
             self.__dict__["dim_municipio"] = dim_municipio
 
     def raw(self, name: str) -> DataFrame:
-        """The landed table as stored."""
-        return read_raw(self.spark, self.root, name)
+        """The landed table as stored; columns of its layout that it lacks are null."""
+        df = read_raw(self.spark, self.root, name)
+        return df.withColumns({c: F.lit(None).cast("string") for c in self._lacking(name, df)})
+
+    def _lacking(self, name: str, df: DataFrame) -> list[str]:
+        return [c for c in LAYOUTS[name].columns if c not in df.columns] if name in LAYOUTS else []
+
+    def absent(self, name: str) -> tuple[str, ...]:
+        """Columns of the layout of a line table that the landed table lacks."""
+        return tuple(self._lacking(name, read_raw(self.spark, self.root, name)))
 
     def lines(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """The landed line table with repeated copies of a line counted once."""
-        return read_lines(self.spark, self.root, name, columns)
+        df = self.raw(name)
+        return distinct_lines(df if columns is None else df.select(*dict.fromkeys([*columns, *LINE_KEY])))
 
     def crop_texts(self, name: str, column: str) -> DataFrame:
         """Raw crop texts of one landed column (as ``raw``), straight from the scan.

@@ -126,6 +126,40 @@ def list_seed_fields(lake: Landing, seed: DataFrame, cultura=None, uf=None, safr
     return numbered(rows, "id_sigef_producao")
 
 
+def list_saved_seed(lake: Landing, declarations: DataFrame, cultura=None, uf=None, periodo=None) -> DataFrame:
+    """Saved-seed declarations with crop and municipality names."""
+    rows = (
+        declarations.drop("cultura", "uf", "municipio")
+        .join(_crop_names(lake), "id_cultura")
+        .join(_municipality_names(lake), "id_municipio")
+    )
+    rows = optional_filters(
+        rows,
+        [
+            (cultura, F.col("cultura") == _text(cultura).lower()),
+            (uf, F.col("uf") == _text(uf).upper()),
+            (periodo, F.col("periodo") == _text(periodo)),
+        ],
+    ).select(
+        "tipo_periodo", "periodo", "especie", "area_total_ha", "area_plantada_ha", "area_estimada_ha",
+        "quantidade_reservada_t", "cultura", "municipio_nome", "uf",
+    )
+    return numbered(rows, "id_sigef_reserva")
+
+
+def list_ndvi(lake: Landing, ndvi: DataFrame, codigo_ibge=None, ano_inicio=None, ano_fim=None) -> DataFrame:
+    """Yearly vegetation indices with municipality names, by code and inclusive year range."""
+    rows = optional_filters(
+        ndvi.join(_municipality_names(lake), "id_municipio"),
+        [
+            (codigo_ibge, F.col("codigo_ibge") == _text(codigo_ibge)),
+            (ano_inicio, F.col("ano") >= F.lit(_text(ano_inicio)).try_cast("int")),
+            (ano_fim, F.col("ano") <= F.lit(_text(ano_fim)).try_cast("int")),
+        ],
+    ).select("ano", "ndvi_max_safra", "ndvi_mean_safra", "codigo_ibge", "municipio_nome", "uf")
+    return numbered(rows, "id_ndvi")
+
+
 def list_pesticides(lake: Landing, pesticides: DataFrame, cultura=None, classe=None) -> DataFrame:
     """Pesticide label rows with crop names; the class filter ignores case."""
     rows = pesticides.drop("cultura").join(_crop_names(lake), "id_cultura")
@@ -201,25 +235,21 @@ def page_bounds(page, page_size) -> tuple[int, int]:
 def paginate(listing: DataFrame, order: list[str], page: int = 1, page_size: int = 20) -> DataFrame:
     """One row: ``total``, ``page``, ``page_size``, ``total_pages`` and the page's ``items``.
 
-    Rows are numbered in ``order``; the page's rows (at most 100) are the
-    only ones gathered into the ``items`` array, in order.  An empty listing
-    or a page past the end gives empty items with the totals still set.
+    Only the page's rows (at most 100) are gathered; Spark keeps the first
+    rows of each partition, so the listing is neither sorted whole nor
+    stored.  An empty listing or a page past the end gives empty items with
+    the totals still set.
     """
     page, size = page_bounds(page, page_size)
-    lo, hi = (page - 1) * size + 1, page * size
-    cols = listing.columns
-    pos = number_rows(listing, order, "__pos")
-    item = F.struct(F.col("__pos"), F.struct(*cols).alias("row"))
-    agg = pos.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.sort_array(F.collect_list(F.when(F.col("__pos").between(lo, hi), item))).alias("__items"),
-    )
-    return agg.select(
-        F.col("total").cast("long").alias("total"),
+    total = listing.count()
+    rows = listing.orderBy(*order).offset((page - 1) * size).limit(size)
+    items = rows.agg(F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("at"), F.struct(*listing.columns).alias("row")))).alias("items"))
+    return items.select(
+        F.lit(total).cast("long").alias("total"),
         F.lit(page).cast("int").alias("page"),
         F.lit(size).cast("int").alias("page_size"),
-        F.ceil(F.col("total") / F.lit(size)).cast("long").alias("total_pages"),
-        F.transform("__items", lambda x: x.getField("row")).alias("items"),
+        F.lit(-(-total // size)).cast("long").alias("total_pages"),
+        F.transform("items", lambda x: x["row"]).alias("items"),
     )
 
 
@@ -248,6 +278,16 @@ def list_seed_fields_job(spark: SparkSession, root: str, cultura=None, uf=None,
     return list_seed_fields(lake, I.ingest_seed_fields(lake), cultura, uf, safra)
 
 
+def list_saved_seed_job(spark: SparkSession, root: str, cultura=None, uf=None, periodo=None) -> DataFrame:
+    lake = Landing.of(spark, root)
+    return list_saved_seed(lake, I.ingest_saved_seed(lake), cultura, uf, periodo)
+
+
+def list_ndvi_job(spark: SparkSession, root: str, codigo_ibge=None, ano_inicio=None, ano_fim=None) -> DataFrame:
+    lake = Landing.of(spark, root)
+    return list_ndvi(lake, I.ingest_ndvi(lake), codigo_ibge, ano_inicio, ano_fim)
+
+
 def list_pesticides_job(spark: SparkSession, root: str, cultura=None, classe=None) -> DataFrame:
     lake = Landing.of(spark, root)
     return list_pesticides(lake, I.ingest_pesticides(lake), cultura, classe)

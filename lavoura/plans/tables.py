@@ -15,6 +15,7 @@ from ..functions.dates import parse_day_first_date
 from ..functions.numbers import parse_decimal_comma
 from ..functions.text import classify_sector, correct_spelling, normalize_text, scrub_text, split_alias
 from ..operators.dimensions import SEED_CROPS, upsert_dim_maintainer
+from ..operators.numbering import first_per_key
 from ..operators.reshape import distinct_municipalities, pivot_measures, split_by_crop, unpivot_periods
 from ..operators.resolve import (
     attach_maintainer,
@@ -192,6 +193,22 @@ def resolve_maintainer_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- dimensions
 
+#: Sources that a corrected line can repeat, with their registration number and name columns.
+REGISTERED_SOURCES = (
+    ("sipeagro_estabelecimentos", "numero_registro_estabelecimento", "razao_social"),
+    ("rnc_cultivares", "nr_registro", "cultivar"),
+)
+
+
+def first_registrations_job(spark: SparkSession, root: str) -> DataFrame:
+    """First line in file order of every registration number; lines without a number count as one."""
+    lake, out = Landing.of(spark, root), []
+    for table, key, name in REGISTERED_SOURCES:
+        lines = lake.raw(table).select(F.col(key).alias("registro"), "source_file", "line_no", F.col(name).alias("nome"))
+        out.append(first_per_key(lines, ["registro"], ["source_file", "line_no"]).select(F.lit(table).alias("tabela"), "*"))
+    return out[0].unionByName(out[1])
+
+
 def upsert_dim_crop_job(spark: SparkSession, root: str) -> DataFrame:
     """Crop dimension after inserting the seeded crops."""
     return Landing.of(spark, root).dim_cultura.select("id_cultura", "nome_padronizado")

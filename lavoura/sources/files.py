@@ -6,8 +6,10 @@ cleaning jobs parse values explicitly.
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,36 +109,52 @@ def scan_skip_bad_lines(spark: SparkSession, path: str, sep: str = ";") -> tuple
     return rows, skipped
 
 
-def _gzip_rows(schema_cols: list[str], sep: str):
+def _gzip_rows(names: list[str], sep: str):
     import pandas as pd
 
     def parse(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                text = gzip.decompress(content).decode("utf-8")
+            for content in batch["content"]:
+                text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(content)), encoding="utf-8", newline="")
                 reader = pd.read_csv(
-                    io.StringIO(text), sep=sep, dtype=str, keep_default_na=False, na_values=[""],
-                    quotechar='"', doublequote=True, chunksize=100_000,
+                    text, sep=sep, dtype=str, keep_default_na=False, na_values=[""], quotechar='"', doublequote=True,
+                    header=0, names=names, index_col=False, chunksize=20_000,
                 )
                 for chunk in reader:
-                    frame = chunk.reindex(columns=schema_cols)
-                    yield frame.astype(object).where(frame.notna(), None)
+                    yield chunk.astype(object).where(chunk.notna(), None)
 
     return parse
 
 
-def sniff_gzip(spark: SparkSession, paths: list[str]) -> dict[str, bool]:
-    """Whether each file starts with the gzip magic bytes ``1f 8b`` (two bytes read per file)."""
-    out = {}
-    for path in paths:
-        fs, p = L._fs(spark, path)
-        stream = fs.open(p)
-        try:
-            first = bytes([stream.read() & 0xFF for _ in range(2)]) if fs.getFileStatus(p).getLen() >= 2 else b""
-        finally:
-            stream.close()
-        out[path] = first == GZIP_MAGIC
-    return out
+def read_header(spark: SparkSession, path: str, sep: str) -> tuple[bool, tuple[str, ...]]:
+    """Whether a file is gzip-compressed, and its header names. Only the first block of the file is read.
+
+    A file is gzip exactly when its first two bytes are ``1f 8b``.
+    """
+    java = spark.sparkContext._jvm.java
+    fs, p = L._fs(spark, path)
+    stream = java.io.BufferedInputStream(fs.open(p))
+    try:
+        stream.mark(2)
+        packed = bytes(max(stream.read(), 0) for _ in range(2)) == GZIP_MAGIC
+        stream.reset()
+        text = java.util.zip.GZIPInputStream(stream) if packed else stream
+        line = java.io.BufferedReader(java.io.InputStreamReader(text, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+    return packed, tuple(next(csv.reader([line.removeprefix("\ufeff")], delimiter=sep), []))
+
+
+def read_files(spark: SparkSession, paths: list[str], names: list[str], sep: str = ";", packed: bool = False) -> DataFrame:
+    """Files that share a header, as text columns called ``names``.
+
+    Plain files go through the CSV reader. Gzip files, whose names may hide it from Spark, are unpacked as streams on the
+    executors, one task for each file, as gzip can't be split.
+    """
+    schema = ", ".join(f"`{n}` string" for n in names)
+    if not packed:
+        return _csv(spark, sep).schema(schema).csv(paths)
+    return spark.read.format("binaryFile").load(paths).select("content").mapInPandas(_gzip_rows(names, sep), schema)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -152,35 +170,9 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scan_gzip_sniffed(spark: SparkSession, folder: str, sep: str = ";") -> DataFrame:
-    """Read delimited text files that may be gzip-compressed whatever their names say.
-
-    A file is gzip exactly when its first two bytes are ``1f 8b``.  Plain
-    files go through the CSV reader; gzip files (one task each, as gzip
-    cannot be split) are decompressed and parsed in Arrow batches on the
-    executors.  Both give the same all-string rows.
-    """
-    files = list_files(spark, folder)
-    kinds = sniff_gzip(spark, files)
-    plain = [f for f in files if not kinds[f]]
-    packed = [f for f in files if kinds[f]]
-    header = None
-    parts = []
-    if plain:
-        df = _csv(spark, sep).csv(plain)
-        header = df.columns
-        parts.append(df)
-    if packed:
-        if header is None:
-            first = gzip.decompress(
-                spark.read.format("binaryFile").load(packed[0]).select("content").first()[0]
-            ).decode("utf-8").split("\n", 1)[0]
-            header = [h.strip('"') for h in first.split(sep)]
-        schema = ", ".join(f"`{c}` string" for c in header)
-        blobs = spark.read.format("binaryFile").load(packed).select("path", "content")
-        parts.append(blobs.mapInPandas(_gzip_rows(header, sep), schema))
-    if not parts:
-        return spark.createDataFrame([], "value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Read delimited text files that may be gzip-compressed whatever their names say, every column as text."""
+    groups: dict[tuple[bool, tuple[str, ...]], list[str]] = {}
+    for path in list_files(spark, folder):
+        groups.setdefault(read_header(spark, path, sep), []).append(path)
+    parts = [read_files(spark, paths, list(header), sep, packed) for (packed, header), paths in groups.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else spark.createDataFrame([], "value string")

@@ -79,21 +79,24 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
-def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> int | None:
+def write_snapshot(df: DataFrame, table_path: str, partition_by: list[str] | None = None, keep_empty: bool = False) -> int | None:
     """Replace the table's data with ``df`` as a new snapshot; return its number.
 
     The data is computed once and written to the next snapshot folder.
     When it turns out to hold no rows, that folder (made by this call) is
     removed and the previous snapshot stays current; ``None`` is returned.
+    With ``keep_empty`` it replaces the data all the same.
     """
     spark = df.sparkSession
     snaps = [int(SNAPSHOT.match(n).group(1)) for n in subfolders(spark, table_path) if SNAPSHOT.match(n)]
     number = (max(snaps) + 1) if snaps else 1
     target = f"{table_path}/snapshot={number}"
     writer = df.write.mode("errorifexists").option("compression", "zstd")
-    if partition_by:
+    if partition_by and not (keep_empty and df.isEmpty()):  # a partitioned write of no rows leaves no file to read
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    if keep_empty:
+        return number
     written = spark.read.parquet(target).count() if has_parquet(spark, target) else 0
     if written == 0:
         fs, p = _fs(spark, target)

@@ -40,19 +40,6 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(landed_path(root, name))
 
 
-def read_lines(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """The landed line table with repeated copies of a line counted once.
-
-    ``columns`` prunes the scan to the business columns a job needs; the line
-    key is always kept.
-    """
-    df = read_raw(spark, root, name)
-    if columns is not None:
-        keep = list(dict.fromkeys([*columns, *LINE_KEY]))
-        df = df.select(*keep)
-    return distinct_lines(df)
-
-
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Keep one copy of each (``source_file``, ``line_no``) line.
 
