@@ -3,8 +3,9 @@
 Crop names are matched once per distinct raw text, never per row: the
 distinct names (a partial aggregate, so a dominant crop costs nothing
 extra) are matched against the crop dimension with equi-joins on word
-n-grams, and the resulting small lookup is joined back to the facts.  The
-lookup is broadcast only after its row count has been checked.
+n-grams, and the resulting small lookup is joined back to the facts.  Lookups
+are stored tables without join hints, so Spark knows their size in bytes and
+decides by it whether to broadcast them.
 """
 
 from __future__ import annotations
@@ -13,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text, trim_ws
-from ..session import materialize as stored
-
-# Largest lookup (rows) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from ..session import materialize
 
 # Botanical names and the common crop name they stand for, tried in order.
 CROP_SYNONYMS = (
@@ -114,24 +112,11 @@ def longest_crop_name(dim_crop: DataFrame) -> int:
 
 
 def crop_lookup(names: DataFrame, dim_crop: DataFrame, longest: int | None = None) -> DataFrame:
-    """Checked-size lookup ``raw`` to (``id_cultura``, normalised ``cultura``) for distinct raw texts."""
+    """Stored lookup ``raw`` to (``id_cultura``, normalised ``cultura``) for distinct raw texts."""
     resolved = resolve_crop_names(names, dim_crop, longest=longest).withColumn(
         "cultura", normalize_text(F.col("raw"))
     )
-    return small_side(resolved)
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
-    """Mark a lookup for broadcast when its row count is within ``limit``.
-
-    With ``materialize`` the lookup is first written to the shared
-    checkpoint folder, so counting it (from file footers) and joining it do
-    not compute it twice; pass ``False`` for inputs that are already stored.  Above the
-    limit the lookup is returned unmarked and the join falls back to a
-    shuffle join, which adaptive execution can split on skew.
-    """
-    saved = stored(df) if materialize else df
-    return F.broadcast(saved) if saved.count() <= limit else saved
+    return materialize(resolved)
 
 
 def attach_crop_id(
@@ -168,8 +153,8 @@ def municipality_code_key(col: Column) -> Column:
 
 
 def municipality_code_lookup(dim_mun: DataFrame) -> DataFrame:
-    """Checked-size lookup from the 7-character code to the municipality id."""
-    return small_side(dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias("__mid")))
+    """Lookup from the 7-character code to the municipality id."""
+    return dim_mun.select(F.col("codigo_ibge").alias("__code"), F.col("id_municipio").alias("__mid"))
 
 
 def attach_municipality_by_code(df: DataFrame, code_col: str, dim_mun: DataFrame, out: str = "id_municipio",
@@ -185,8 +170,8 @@ def attach_municipality_by_code(df: DataFrame, code_col: str, dim_mun: DataFrame
 
 
 def municipality_name_lookup(dim_mun: DataFrame) -> DataFrame:
-    """Checked-size lookup from (lower-cased trimmed name, state) to the highest municipality id."""
-    return small_side(
+    """Stored lookup from (lower-cased trimmed name, state) to the highest municipality id."""
+    return materialize(
         dim_mun.groupBy(F.lower(trim_ws(F.col("nome"))).alias("__name"), F.col("uf").alias("__uf")).agg(
             F.max("id_municipio").alias("__id")
         )
@@ -215,9 +200,7 @@ def attach_municipality_by_name(
 
 def attach_maintainer(df: DataFrame, name_col: str, dim_maint: DataFrame, out: str = "id_mantenedor") -> DataFrame:
     """Left-join the maintainer id by exact trimmed name (case and accents matter)."""
-    lookup = small_side(
-        dim_maint.select(F.col("nome").alias("__mname"), F.col("id_mantenedor").alias(out)), materialize=False
-    )
+    lookup = dim_maint.select(F.col("nome").alias("__mname"), F.col("id_mantenedor").alias(out))
     keyed = df.withColumn("__mkey", trim_ws(F.col(name_col)))
     return keyed.join(lookup, keyed["__mkey"] == lookup["__mname"], "left").drop("__mkey", "__mname")
 

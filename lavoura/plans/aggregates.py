@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import status_match
-from ..operators.resolve import small_side
 from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q
@@ -131,7 +130,7 @@ def distinct_brands(pesticides: DataFrame, k: int = 20) -> DataFrame:
 
 def state_production(pam: DataFrame, dim_mun: DataFrame) -> DataFrame:
     """Survey tonnes and planted area per crop, state (of the municipality) and year."""
-    states = small_side(dim_mun.select("id_municipio", "uf"))
+    states = dim_mun.select("id_municipio", "uf")
     return (
         pam.join(states, "id_municipio", "left")
         .groupBy("id_cultura", "uf", "ano")

@@ -75,12 +75,12 @@ class Landing:
 
     @cached_property
     def municipality_codes(self) -> DataFrame:
-        """Code-to-id lookup of the municipality dimension, checked for broadcast once."""
+        """Code-to-id lookup of the municipality dimension."""
         return municipality_code_lookup(self.dim_municipio)
 
     @cached_property
     def municipality_names(self) -> DataFrame:
-        """(name, state)-to-id lookup of the municipality dimension, stored and checked once."""
+        """(name, state)-to-id lookup of the municipality dimension, stored once."""
         return municipality_name_lookup(self.dim_municipio)
 
     @cached_property

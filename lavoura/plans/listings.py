@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import number_rows
-from ..operators.resolve import small_side
 from . import ingest as I
 from .lake import Landing
 from .. import sql_fragments as Q
@@ -50,11 +49,11 @@ def numbered(df: DataFrame, id_col: str) -> DataFrame:
 
 
 def _crop_names(lake: Landing) -> DataFrame:
-    return small_side(lake.dim_cultura.select("id_cultura", F.col("nome_padronizado").alias("cultura")))
+    return lake.dim_cultura.select("id_cultura", F.col("nome_padronizado").alias("cultura"))
 
 
 def _municipality_names(lake: Landing, name: str = "municipio_nome") -> DataFrame:
-    return small_side(lake.dim_municipio.select("id_municipio", "codigo_ibge", F.col("nome").alias(name), "uf"))
+    return lake.dim_municipio.select("id_municipio", "codigo_ibge", F.col("nome").alias(name), "uf")
 
 
 def list_crops(dim_crop: DataFrame, cultura: str | None = None) -> DataFrame:

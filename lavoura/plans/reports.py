@@ -2,7 +2,7 @@
 
 Each report aggregates every fact to its own grain first and then joins the
 aggregates on their keys, so facts never multiply each other.  Dimensions
-and per-state tables join as checked broadcasts.  Callers filter the
+and per-state tables are small enough for Spark to broadcast.  Callers filter the
 result to the keys they want.
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import ceiling_band, leading_year, nz, r2, threshold_band, year_month_key
-from ..operators.resolve import small_side
 from . import aggregates as A
 from . import ingest as I
 from .lake import Landing
@@ -33,14 +32,12 @@ CEILING_MARKUP = 1.2
 
 
 def _crop_names(lake: Landing) -> DataFrame:
-    return small_side(lake.dim_cultura.select("id_cultura", F.col("nome_padronizado").alias("cultura")))
+    return lake.dim_cultura.select("id_cultura", F.col("nome_padronizado").alias("cultura"))
 
 
 def _municipalities(lake: Landing) -> DataFrame:
-    return small_side(
-        lake.dim_municipio.select(
-            "id_municipio", F.col("nome").alias("municipio"), F.coalesce(F.col("uf"), F.lit("")).alias("uf")
-        )
+    return lake.dim_municipio.select(
+        "id_municipio", F.col("nome").alias("municipio"), F.coalesce(F.col("uf"), F.lit("")).alias("uf")
     )
 
 
@@ -201,7 +198,7 @@ def economic_viability_job(spark: SparkSession, root: str) -> DataFrame:
 def application_window(weather: DataFrame, sites: DataFrame, lake: Landing) -> DataFrame:
     """Per municipality and month: rain, state supplier count and whether both suit application."""
     rain = A.monthly_rain(weather)
-    per_state = small_side(A.active_establishments(sites))
+    per_state = A.active_establishments(sites)
     rain_ok = F.col("chuva_mm").between(*RAIN_WINDOW)
     count = F.coalesce(F.col("ativos"), F.lit(0)).cast("long")
     return (
