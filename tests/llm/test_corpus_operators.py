@@ -14,7 +14,7 @@ from lavoura.llm.components import connected_components, spanning_links
 from lavoura.llm.decontamination import benchmark_leaks
 from lavoura.llm.html_text import extract_pages, main_text
 from lavoura.llm.jaccard_join import similar_documents
-from lavoura.llm.licenses import license_scan
+from lavoura.llm.licenses import known_notices, license_scan
 from lavoura.llm.mixing import mixture, source_targets
 from lavoura.llm.quality import fit_quality, keep_good, quality_rules
 from lavoura.llm.repeated_passages import repeated_passages
@@ -232,10 +232,26 @@ def test_license_notices(spark):
         (1, "prose\nLicensed under the Apache License, version 2.0\nAll rights reserved.", "a"), (2, "this is released under the mit license", "a"), (3, None, "a"), (4, "", "a"),
         (5, "We reserved a table for all of us.", "a"), (6, "Released under the MIT License.\n" * 3, "a"),
     ]
-    got = sorted((r.doc_id, r.license, r.line_no) for r in license_scan(docs_of(spark, rows), least=0.7).collect())
+    got = sorted((r.doc_id, r.license, r.line_no) for r in license_scan(docs_of(spark, rows)).collect())
     assert got == [(1, "Apache-2.0", 1), (1, "all-rights-reserved", 2), (2, "MIT", 0), (6, "MIT", 0)]
 
 
+def test_licenses_across_lines_and_inside_them(spark):
+    whole, rng = known_notices(), random.Random(3)
+    mit, bsd, gpl, agpl = (whole[k][-1] for k in ("MIT", "BSD-2-Clause", "GPL-3.0", "AGPL-3.0"))
+    header = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    rows = [
+        (1, f"{prose(rng, 30)}\n{mit}\n{prose(rng, 300)}", "a"), (2, " ".join(mit.split()), "a"), (3, f"{prose(rng, 9)}\n{header.format('General Public License')}", "a"),
+        (4, "This is released under the MIT License.", "a"), (5, "Copyright 2020 X. All rights reserved.", "a"), (6, bsd, "a"), (7, gpl, "a"), (8, agpl, "a"),
+        (9, header.format("Lesser General Public License"), "a"), (10, f"{prose(rng, 40)} licensed under CC\nBY-SA 4.0 {prose(rng, 40)}", "a"), (11, "Licensed under the Apache License 2.0", "a"), (12, "the terms of the license", "a"),
+    ]
+    got = sorted((r.doc_id, r.license, r.line_no) for r in license_scan(docs_of(spark, rows)).collect())
+    assert got == [
+        (1, "MIT", 1), (2, "MIT", 0), (3, "GPL-3.0", 1), (4, "MIT", 0), (5, "all-rights-reserved", 0), (6, "BSD-2-Clause", 0),
+        (7, "GPL-3.0", 0), (8, "AGPL-3.0", 0), (9, "LGPL-3.0", 0), (10, "CC-BY-SA-4.0", 0), (11, "Apache-2.0", 0),
+    ]
+
+
 def test_main_text_leaves_the_surroundings_out(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><div class='site-header'>Site</div><nav><a href=x>Menu, menu</a></nav>{}"
