@@ -13,24 +13,28 @@ from pyspark.sql import functions as F
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
-_APART = frozenset("script style noscript template head nav footer aside form button select textarea iframe object svg math canvas audio video menu dialog input".split())
+_APART = frozenset("script style noscript template head title nav footer aside button select textarea iframe object svg math canvas audio video menu dialog input".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
+#: What a head can hold; anything else ends it.
+_IN_HEAD = frozenset("title meta link base style script noscript template".split())
 #: Words in the class or id of parts around the main text.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|masthead|header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
-    r"|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|comments?|commentlist|replies|reply|respond|discussion|disqus|pagination|pager|toolbar|widget|skip)(?=$|[\s_-]|\d)",
+    r"|newsletter|subscri\w*|signup|login|share|sharing|social|related|recommend\w*|comments?|commentlist|replies|reply|respond|discussion|disqus|pagination|pager|toolbar|(?<!elementor-)widget|skip)(?=$|[\s_-]|\d)",
     re.I,
 )
+#: Those of them that readers wrote.
+_READERS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|replies|reply|respond|discussion|disqus)(?=$|[\s_-]|\d)", re.I)
 #: Which open elements a start tag ends.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 
 class _Node:
-    __slots__ = ("tag", "up", "parts", "apart", "hint", "score", "chars", "linked")
+    __slots__ = ("tag", "up", "parts", "apart", "hint", "score", "chars", "linked", "prose")
 
     def __init__(self, tag: str, up: _Node | None, apart: bool = False, hint: str = ""):
         self.tag, self.up, self.parts, self.apart, self.hint = tag, up, [], apart, hint
-        self.score = self.chars = self.linked = 0
+        self.score = self.chars = self.linked = self.prose = 0
 
 
 class _Tree(HTMLParser):
@@ -51,6 +55,8 @@ class _Tree(HTMLParser):
             node = node.up
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or (self.at.tag == "head" and tag not in _IN_HEAD):
+            self._leave(("head",), ())
         if tag in ("html", "body"):
             return
         if tag not in _INLINE and tag not in _VOID:
@@ -74,10 +80,49 @@ class _Tree(HTMLParser):
         self._leave((tag,), () if tag not in _INLINE else ("td", "th", "article", "div", "section"))
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.up
         self.at.parts.append(data)
 
 
-def _around(node: _Node) -> bool:
+def _weigh(top: _Node) -> None:
+    """Let each element know how much unlinked paragraph text it holds, whatever its class."""
+    order, waiting = [], [top]
+    while waiting:
+        at = waiting.pop()
+        order.append(at)
+        waiting += [p for p in at.parts if not isinstance(p, str) and not p.apart]
+    loose: dict[_Node, int] = {}
+    for at in reversed(order):
+        own = 0
+        for p in at.parts:
+            if isinstance(p, str):
+                own += len(p.strip())
+            elif not p.apart:
+                at.prose += p.prose
+                own += loose.get(p, 0)
+        if at.tag in _INLINE:
+            loose[at] = 0 if at.tag == "a" else own
+        elif at.tag in ("p", "pre", "blockquote") or own > 80:
+            at.prose += own
+
+
+def _holds_main_text(node: _Node, top: _Node) -> bool:
+    """Whether an element has most of the page's paragraph text; reader comments may have that too, but not the title."""
+    if 2 * node.prose <= top.prose:
+        return False
+    if not _READERS.search(node.hint):
+        return True
+    waiting = [node]
+    while waiting:
+        at = waiting.pop()
+        if at.tag == "h1":
+            return True
+        waiting += [p for p in at.parts if not isinstance(p, str) and not p.apart]
+    return False
+
+
+def _around(node: _Node, top: _Node) -> bool:
     """Whether an element stands around the main text and not in it."""
     if node.apart:
         return True
@@ -86,7 +131,7 @@ def _around(node: _Node) -> bool:
         while up and up.tag not in ("article", "main"):
             up = up.up
         return up is None
-    return node.tag not in ("article", "main", "body") and bool(_AROUND.search(node.hint))
+    return node.tag not in ("article", "main", "html") and (node.tag == "form" or bool(_AROUND.search(node.hint))) and not _holds_main_text(node, top)
 
 
 def _measure(node: _Node, in_link: bool = False) -> None:
@@ -111,7 +156,7 @@ def _measure(node: _Node, in_link: bool = False) -> None:
                         up.score += points * share
                         up, share = up.up, share / 2
             continue
-        at.apart = at.apart or _around(at)
+        at.apart = at.apart or _around(at, node)
         if at.apart:
             continue
         waiting.append((at, link or at.tag == "a", True))
@@ -135,7 +180,8 @@ def _text(node: _Node) -> list[str]:
 def main_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, joined by a space, white space reduced to one space.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. In the rest every block
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. A form, or an element that only
+    its class or id marks as one of these, stays if it holds most of the page's paragraph text, as it is a wrapper then. In the rest every block
     of text passes points for its length and commas to the elements around it, less for linked text. The element
     with the most points is kept with those of its siblings that do nearly as well; if it stands in an article,
     the whole article is. Null, empty or text-free pages give an empty text.
@@ -143,6 +189,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     top = _Tree(html).top
+    _weigh(top)
     _measure(top)
     best, waiting = top, [top]
     while waiting:

@@ -262,3 +262,23 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert main_text(page.format(plain)) == main_text(page.format(f"<article>{plain}</article>")) == want
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "", "y"), (None, "v", "<p>a<p>b &lt;", "z")], "page_id long, url string, html string, text string")
     assert sorted((r.text, r.n_chars) for r in extract_pages(pages).collect()) == [("", 0), ("", 0), ("a b <", 5)]
+
+
+def test_wrappers_of_the_main_text_stay():
+    story = "<h1>Head</h1><p>First part, which is long enough to count as text.</p><p>Second part, just as long as the first one.</p>"
+    want = "Head First part, which is long enough to count as text. Second part, just as long as the first one."
+    menu, aside = "<nav><a href=x>Menu</a></nav>", "<div class=sidebar><p>More to read</p></div>"
+    for wrapper in ("div class='page has-sidebar'", "div class=header-fixed", "div class=elementor-widget", "form id=aspnetForm", "div class='post comments-open'"):
+        for inner in ("{}", "<article>{}</article>"):
+            page = f"<html><head><title>T</title></head><body><{wrapper}>{menu}{inner.format(story)}{aside}<input value=x></{wrapper.split()[0]}></body></html>"
+            assert main_text(page) == want, wrapper
+    parts = "".join(f"<div class='elementor-widget'>{x}</div>" for x in story.replace("><", ">\n<").split("\n"))
+    assert main_text(f"<body><article>{parts}</article></body>") == want
+    readers = "<div id=comments>" + "<p>A reader says a lot of things about this, at length.</p>" * 9 + "</div>"
+    assert main_text(f"<body><div>{story}</div>{readers}</body>") == want
+
+
+def test_a_head_ends_where_the_body_begins():
+    for start in ("<head><title>T</title><body>", "<head><title>T</title><meta name=x>", "<title>T</title>", "<head><title>T</title></head><body>"):
+        assert main_text(f"<!DOCTYPE html><html>{start}<p>Some text of the page.</p>") == "Some text of the page."
+    assert main_text("<head><title>T</title>Loose text of the page.") == "Loose text of the page."
