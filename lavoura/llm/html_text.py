@@ -86,7 +86,7 @@ class _Tree(HTMLParser):
 
 
 def _weigh(top: _Node) -> None:
-    """Let each element know how much unlinked paragraph text it holds, whatever its class."""
+    """Let each element know how much unlinked paragraph text it holds, without parts set apart so far."""
     order, waiting = [], [top]
     while waiting:
         at = waiting.pop()
@@ -94,7 +94,7 @@ def _weigh(top: _Node) -> None:
         waiting += [p for p in at.parts if not isinstance(p, str) and not p.apart]
     loose: dict[_Node, int] = {}
     for at in reversed(order):
-        own = 0
+        own = at.prose = 0
         for p in at.parts:
             if isinstance(p, str):
                 own += len(p.strip())
@@ -177,14 +177,26 @@ def _text(node: _Node) -> list[str]:
     return out
 
 
+def _is_menu(node: _Node) -> bool:
+    """Whether a block is a list of links and has next to no other text."""
+    if node.apart or node.prose or not node.chars or node.linked < 0.9 * node.chars or node.tag in _INLINE or re.fullmatch("p|h[1-6]", node.tag):
+        return False
+    links, waiting = 0, [node]
+    while waiting:
+        at = waiting.pop()
+        links += at.tag == "a"
+        waiting += [p for p in at.parts if not isinstance(p, str) and not p.apart]
+    return links > 2
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, joined by a space, white space reduced to one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out. A form, or an element that only
     its class or id marks as one of these, stays if it holds most of the page's paragraph text, as it is a wrapper then. In the rest every block
-    of text passes points for its length and commas to the elements around it, less for linked text. The element
-    with the most points is kept with those of its siblings that do nearly as well; if it stands in an article,
-    the whole article is. Null, empty or text-free pages give an empty text.
+    of text passes points for its length and commas to the elements around it, less for linked text. If the element
+    with the most points stands in an article, the whole article is kept. Else everything is kept in the lowest element around it that
+    holds nearly all paragraph text, but for lists of links beside it. Null, empty or text-free pages give an empty text.
     """
     if not html:
         return ""
@@ -200,11 +212,15 @@ def main_text(html: str | None) -> str:
     up = best
     while up and up.tag not in ("article", "main"):
         up = up.up
-    kept = [up or best]
-    if not up and best.up:
-        good = lambda p: p.tag not in _INLINE and not p.apart and p.chars and p.linked < 0.3 * p.chars and (p.score > 0.2 * best.score or p.chars > 80 or re.fullmatch("h[1-6]", p.tag))
-        kept = [p for p in best.up.parts if p is best or (not isinstance(p, str) and good(p))]
-    return " ".join("".join(x for node in kept for x in _text(node)).split())
+    if not up:
+        _weigh(top)
+        up = best
+        while up.up and (up is best or up.prose < 0.9 * top.prose):
+            for p in up.up.parts:
+                if not isinstance(p, str) and p is not up and _is_menu(p):
+                    p.apart = True
+            up = up.up
+    return " ".join("".join(_text(up)).split())
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -282,3 +282,13 @@ def test_a_head_ends_where_the_body_begins():
     for start in ("<head><title>T</title><body>", "<head><title>T</title><meta name=x>", "<title>T</title>", "<head><title>T</title></head><body>"):
         assert main_text(f"<!DOCTYPE html><html>{start}<p>Some text of the page.</p>") == "Some text of the page."
     assert main_text("<head><title>T</title>Loose text of the page.") == "Loose text of the page."
+
+
+def test_text_in_rows_and_beside_the_longest_part_stays():
+    part = lambda k: f"<p>Part {k} of the story, which is long enough, with a few commas, to count as text of its own.</p>" * 3
+    rows = "".join(f"<div class=row><div class=col>{part(k)}</div></div>" for k in (1, 2))
+    menu = "<div><a href=a>One</a> <a href=b>Two</a> <a href=c>Three</a></div>"
+    plain = lambda html: " ".join(re.sub("<[^>]*>", " ", html).split())
+    assert main_text(f"<body>{menu}<div>{rows}</div><footer>Foot</footer></body>") == plain(rows)
+    beside = f"<h1>Head</h1><p>Short.</p>Loose <b>text</b><div>{part(3)}</div><p>End.</p>"
+    assert main_text(f"<body><div class=menu>Menu</div><div>{menu}{beside}</div></body>") == plain(beside)
