@@ -292,3 +292,12 @@ def test_text_in_rows_and_beside_the_longest_part_stays():
     assert main_text(f"<body>{menu}<div>{rows}</div><footer>Foot</footer></body>") == plain(rows)
     beside = f"<h1>Head</h1><p>Short.</p>Loose <b>text</b><div>{part(3)}</div><p>End.</p>"
     assert main_text(f"<body><div class=menu>Menu</div><div>{menu}{beside}</div></body>") == plain(beside)
+
+
+def test_lines_of_near_copies_are_no_site_lines(spark):
+    rng = random.Random(12)
+    story = [prose(rng, 40) for _ in range(8)]
+    copies = [(i, "\n".join(["Menu", *story[: i % 8], story[i % 8] + f" edit{i}", *story[i % 8 + 1 :]]), "a") for i in range(12)]
+    others = [(100 + i, f"Menu\n{prose(rng, 60)}", "a") for i in range(60)]
+    got = {r.doc_id: (r.text, r.n_dropped_lines) for r in drop_site_lines(docs_of(spark, copies + others)).collect()}
+    assert got == {i: (t.removeprefix("Menu\n"), 1) for i, t, _ in copies + others}
