@@ -232,24 +232,30 @@ HISTORY_DAYS = 730
 LAG_DAYS = 2
 
 
-def plan_weather_windows(dim_mun: DataFrame, as_of=None) -> DataFrame:
-    """Municipalities to fetch, each with the history window ending two days before ``as_of``.
+def plan_weather_windows(dim_mun: DataFrame, coords: DataFrame, as_of=None) -> DataFrame:
+    """Municipalities to fetch, each with its coordinates and the history window ending two days before ``as_of``.
 
+    Coordinates come from the first line of each code in file order; municipalities without one are left out,
+    and texts that are no number give null.
     ``as_of`` defaults to the current date.  The window covers 730 days
     before its end.
     """
     today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     end = F.date_sub(today, LAG_DAYS)
-    rows = dim_mun.select("id_municipio", "codigo_ibge", "nome", "uf")
+    places = coords.select(F.trim("codigo_ibge").alias("codigo_ibge"), "latitude", "longitude", "source_file", "line_no")
+    places = first_per_key(places, ["codigo_ibge"], ["source_file", "line_no"])
+    rows = dim_mun.select("id_municipio", "codigo_ibge", "nome", "uf").join(places, "codigo_ibge")
     return rows.select(
         "id_municipio", "codigo_ibge", "nome", "uf",
+        *(F.trim(c).try_cast("double").alias(c) for c in ("latitude", "longitude")),
         F.date_sub(end, HISTORY_DAYS).alias("data_inicio"), end.alias("data_fim"),
     )
 
 
 def plan_weather_windows_job(spark: SparkSession, root: str) -> DataFrame:
-    """Weather fetch plan for every municipality of the official list, ending two days before today."""
-    return plan_weather_windows(Landing.of(spark, root).dim_municipio)
+    """Weather fetch plan for every municipality with coordinates, ending two days before today."""
+    lake = Landing.of(spark, root)
+    return plan_weather_windows(lake.dim_municipio, lake.raw("municipios_coords"))
 
 
 # ------------------------------------------------------- reference SQL (DuckDB)

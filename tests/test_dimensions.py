@@ -76,3 +76,13 @@ def test_number_rows_spreads_identical_rows(spark):
     df = spark.range(0, 4000).select(F.lit("same").alias("k"))
     out = number_rows(df, ["k"], "n")
     assert sorted(r["n"] for r in out.collect()) == list(range(1, 4001))
+
+
+def test_weather_plan_takes_the_first_coordinates_of_each_code(spark):
+    from lavoura.plans.tables import plan_weather_windows
+
+    dim = spark.createDataFrame([(1, "1100015", "A", "RO"), (2, "1100023", "B", "RO"), (3, "1100031", "C", "RO")], "id_municipio int, codigo_ibge string, nome string, uf string")
+    lines = [("1100015", "-9.5", "-60.5", "f", 2), (" 1100015 ", "-9.0", "-60.0", "f", 1), ("1100023", "-", "-62.0", "f", 3)]
+    coords = spark.createDataFrame(lines, "codigo_ibge string, latitude string, longitude string, source_file string, line_no long")
+    got = sorted((r.id_municipio, r.latitude, r.longitude, str(r.data_fim)) for r in plan_weather_windows(dim, coords, "2024-05-10").collect())
+    assert got == [(1, -9.0, -60.0, "2024-05-08"), (2, None, -62.0, "2024-05-08")]
