@@ -35,19 +35,21 @@ _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
 def _power(kind: str, n: int) -> np.ndarray:
-    """The first n powers of the odd base, or of its inverse modulo 2**64."""
-    if len(_powers[kind]) < n:
+    """The first n powers of the odd base, or of its inverse modulo 2**64. Only those for common batches are kept."""
+    if len(found := _powers[kind]) < n:
         steps = np.full(max(n, BATCH_BYTES + 4096), _BASE if kind == "up" else pow(_BASE, -1, 1 << 64), _U)
         steps[0] = 1
-        _powers[kind] = np.multiply.accumulate(steps)
-    return _powers[kind][:n]
+        found = np.multiply.accumulate(steps)
+        if n <= BATCH_BYTES + 4096:
+            _powers[kind] = found
+    return found[:n]
 
 
 class Words:
-    """The words of some texts: byte bounds, hashes, and for text i the words first[i] to first[i + 1]."""
+    """The words of some texts: byte bounds, hashes, and for text i the words first[i] to first[i + 1]. Texts may be UTF-8 bytes."""
 
-    def __init__(self, texts: Sequence[str | None], lower: bool = False):
-        parts = [(t or "").encode() for t in texts]
+    def __init__(self, texts: Sequence[str | bytes | None], lower: bool = False):
+        parts = [t if isinstance(t, bytes) else (t or "").encode() for t in texts]
         self.raw = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
         self.text_at = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)]).astype(np.int64)
         space = np.concatenate([[True], _SPACE[self.raw]])

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_pairs import BytePairs, decode_ids, encode_texts, ids_sha256
 from .chat import chat_digests, format_chats
+from .collocations import collocations
 from .decontamination import benchmark_leaks
 from .html_text import extract_pages
 from .jaccard_join import similar_documents
@@ -15,6 +19,7 @@ from .quality import fit_quality, quality_rules
 from .repeated_passages import repeated_passages
 from .site_lines import drop_site_lines
 from .toxicity import fit_toxicity, toxicity
+from .whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +81,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain in whole or in large part."""
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding in units of its first 32 principal components."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of each document and of the text that they decode to. tokenizer_dir defaults to TOKENIZER_DIR."""
+    vocabulary = BytePairs.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = decode_ids(encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary), vocabulary)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256(F.col("ids")).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The best collocations of each language."""
+    return collocations(_table(spark, folder, "documents"))
