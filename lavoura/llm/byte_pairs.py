@@ -18,6 +18,7 @@ from itertools import count, islice
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +31,15 @@ NEWER_CHARACTERS = """
 """
 #: Kinds of characters.
 SPACE, LETTER, DIGIT, SYMBOL, BORDER, SPECIAL = range(6)
-#: Characters that are split in one numpy pass, and pieces that a task remembers.
-CHARACTERS_AT_ONCE, REMEMBERED_PIECES = 1 << 20, 1 << 20
+#: Characters that are split in one numpy pass, pieces that are merged together, and pieces that a task remembers.
+CHARACTERS_AT_ONCE, MERGED_PIECES, REMEMBERED_PIECES = 1 << 20, 100_000, 300_000
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 @cache
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
-    kinds, every = np.full(0x110000, SYMBOL, np.uint8), "".join(map(chr, [*range(0xD800), *[0xFFFD] * 0x800, *range(0xE000, 0x110000)]))
+    kinds, every = np.full(0x110000, SYMBOL, np.uint8), np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+")):
         for run in regex.finditer(pattern, every):
             kinds[run.start() : run.end()] = kind
@@ -152,7 +153,7 @@ class Encoder:
         """
         symbol = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         n, ends = len(symbol), np.cumsum([len(p) for p in pieces], dtype=np.int64)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         after[ends - 1], before[np.append(0, ends[:-1])] = -1, -1
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
@@ -169,7 +170,7 @@ class Encoder:
                     places[r] = [at[a:b]]
                     heapq.heappush(active, r)
 
-        inner = np.flatnonzero(after >= 0)
+        inner = np.flatnonzero(after >= 0).astype(np.int32)
         enter(symbol[inner], symbol[inner + 1], inner)
         while active:
             now = heapq.heappop(active)
@@ -196,18 +197,26 @@ class Encoder:
         kept = symbol >= 0
         return symbol[kept], np.append(0, np.cumsum(kept))[ends]
 
+    def learn(self) -> None:
+        """Merge the pieces that are numbered but not encoded yet."""
+        if new := [piece.encode() for piece in islice(self.codes, len(self.ends) - 1, None)]:
+            ids, ends = self.merge(new)
+            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, len(self.ids) + ends])
+
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where the ids of each text begin and the last end."""
         if len(self.codes) > REMEMBERED_PIECES:
             self.forget()
         texts = [t or "" for t in texts]
-        codes, n_pieces = [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
+        codes, n_pieces = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
         held, owners, size = [], [], 0
 
         def look_up() -> None:
             pieces, counts = split_pieces(held, self.special)
-            codes.append(np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces)))
+            codes.append(np.fromiter(map(self.codes.__getitem__, pieces), np.int32, len(pieces)))
             np.add.at(n_pieces, owners, counts)
+            if len(self.codes) - len(self.ends) >= MERGED_PIECES:
+                self.learn()
 
         for i, text in enumerate(texts):
             at = 0
@@ -222,14 +231,16 @@ class Encoder:
                     held, owners, size = [], [], 0
         if held:
             look_up()
-        new = [piece.encode() for piece in islice(self.codes, len(self.ends) - 1, None)]
-        if new:
-            ids, ends = self.merge(new)
-            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, len(self.ids) + ends])
+        self.learn()
         codes = np.concatenate(codes)
         lengths = np.diff(self.ends)[codes]
         ends = np.append(0, np.cumsum(lengths))
-        out = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[codes] - ends[:-1], lengths)]
+        out = np.empty(ends[-1], np.int32)
+        for a in range(0, len(codes), CHARACTERS_AT_ONCE):
+            own = codes[a : a + CHARACTERS_AT_ONCE]
+            b = a + len(own)
+            shift = np.repeat(self.ends[own] - ends[a:b], lengths[a:b])
+            out[ends[a] : ends[b]] = self.ids[np.arange(ends[a], ends[b]) + shift]
         return out, ends[np.append(0, np.cumsum(n_pieces))]
 
 
@@ -244,40 +255,33 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, text_col: str = "text",
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(sent.value)
         for texts in batches:
-            ids, ends = encoder.encode(texts.to_pylist())
-            yield pa.ListArray.from_arrays(ends.astype(np.int32), ids)
+            for start in range(0, len(texts), 1000):
+                ids, ends = encoder.encode(texts.slice(start, 1000).to_pylist())
+                yield pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
-    return docs.withColumn(ids_col, F.arrow_udf(_typed(encode), "array<int>")(F.col(text_col)))
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}  # resolved, as Spark reads them
+    return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
 
 
-def decode_ids(docs: DataFrame, vocabulary: BytePairs, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
-    """docs with text_col, the text that the ids in ids_col stand for, special tokens included.
+def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
+    """The text that an array of ids stands for, special tokens included; vocabulary is a BytePairs that all tasks have.
 
     Bytes that are no UTF-8 become U+FFFD. Null ids and ids outside the vocabulary stand for nothing; a null array gives an
-    empty text. An existing column text_col is replaced.
+    empty text.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = sent.value.token_bytes
-        for lists in batches:
-            ids = (x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [] for x in lists)
-            yield pa.array([b"".join([spelled.get(i, b"") for i in own]).decode("utf-8", "replace") for own in ids], pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        spelled = vocabulary.value.token_bytes
+        own = (x.values.to_pylist() if x.is_valid else [] for x in lists)
+        return pa.array([b"".join([spelled.get(i, b"") for i in ids]).decode("utf-8", "replace") for ids in own], pa.string())
 
-    return docs.withColumn(text_col, F.arrow_udf(_typed(decode), "string")(F.col(ids_col)))
+    return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR)(ids)
 
 
 def ids_sha256(ids: Column) -> Column:
-    """The SHA-256 digest, in lower-case hexadecimal digits, of ids as little-endian 32-bit integers."""
-
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([x.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes() if x.is_valid else b"" for x in lists], pa.binary())
-
-    return F.sha2(F.arrow_udf(_typed(pack), "binary")(ids), 256)
+    """The SHA-256 digest, in lower-case hexadecimal digits, of ids as little-endian 32-bit integers; null ids are left out."""
 
+    def pack(lists: pa.Array) -> pa.Array:
+        return pa.array([np.asarray(x.values.drop_null(), "<i4").tobytes() if x.is_valid else b"" for x in lists], pa.binary())
 
-def _typed(function):
-    """The function with resolved type hints, by which Spark tells that it maps iterators of arrays."""
-    function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return function
+    return F.sha2(F.arrow_udf(pack, "binary", F.ArrowUDFType.SCALAR)(ids), 256)

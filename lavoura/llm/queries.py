@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_pairs import BytePairs, decode_ids, encode_texts, ids_sha256
+from .byte_pairs import BytePairs, decoded_text, encode_texts, ids_sha256
 from .chat import chat_digests, format_chats
 from .collocations import collocations
 from .decontamination import benchmark_leaks
@@ -91,8 +91,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the token ids of each document and of the text that they decode to. tokenizer_dir defaults to TOKENIZER_DIR."""
     vocabulary = BytePairs.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found = decode_ids(encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary), vocabulary)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256(F.col("ids")).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    found, sent = encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary), spark.sparkContext.broadcast(vocabulary)
+    digests = (ids_sha256(F.col("ids")).alias("ids_sha256"), F.sha2(F.encode(decoded_text(F.col("ids"), sent), "UTF-8"), 256).alias("decoded_sha256"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
 
 
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lavoura.llm import byte_pairs
-from lavoura.llm.byte_pairs import BytePairs, Encoder, decode_ids, encode_texts, ids_sha256
+from lavoura.llm.byte_pairs import BytePairs, Encoder, decoded_text, encode_texts, ids_sha256
 
 PARTS = ["a", "b", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "漢", "'s", "'S", "'ll", "'", "re", "1", "٣", "!", "<|endoftext|>", "<|endof", "\U0001f600", "́", "֋", "aaaa", "\0", "the ", "ing"]
 
@@ -41,13 +42,13 @@ def test_tables_of_texts_decode_to_themselves(spark, path, texts):
     vocabulary, own = BytePairs.read(path), texts[:300]
     rows = [(i, t, "x", "y") for i, t in enumerate(own)] + [(900, None, "x", "y"), (900, None, "x", "y"), (None, "no id", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded string")
-    encoded = encode_texts(docs, vocabulary)
-    got = decode_ids(encoded, vocabulary).withColumn("digest", ids_sha256(encoded["ids"])).collect()
+    sent = spark.sparkContext.broadcast(vocabulary)
+    got = encode_texts(docs, vocabulary).select("doc_id", "ids", decoded_text(F.col("ids"), sent).alias("decoded"), ids_sha256(F.col("ids")).alias("digest")).collect()
     assert sorted((r.doc_id or -1, r.decoded) for r in got) == sorted((i or -1, t or "") for i, t, _, _ in rows)
     assert all(r.digest == hashlib.sha256(np.array(r.ids, "<u4").tobytes()).hexdigest() for r in got)
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
     odd = spark.createDataFrame([([50256, None, 99_999_999, 162],), (None,), ([],)], "ids array<int>")
-    assert [r.decoded for r in decode_ids(odd, vocabulary).collect()] == ["<|endoftext|>�", "", ""]
+    assert [r.decoded for r in odd.select(decoded_text(odd["ids"], sent).alias("decoded")).collect()] == ["<|endoftext|>�", "", ""]
 
 
 def test_other_kinds_of_vocabulary_are_refused():
