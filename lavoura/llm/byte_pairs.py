@@ -203,23 +203,24 @@ class Encoder:
             ids, ends = self.merge(new)
             self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, len(self.ids) + ends])
 
-    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where the ids of each text begin and the last end."""
+    def number(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the pieces of all texts, end to end, and how many pieces each text has. All pieces are encoded afterwards."""
         if len(self.codes) > REMEMBERED_PIECES:
             self.forget()
-        texts = [t or "" for t in texts]
-        codes, n_pieces = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        codes, n_pieces = [np.empty(0, np.int32)], []
         held, owners, size = [], [], 0
 
         def look_up() -> None:
             pieces, counts = split_pieces(held, self.special)
             codes.append(np.fromiter(map(self.codes.__getitem__, pieces), np.int32, len(pieces)))
-            np.add.at(n_pieces, owners, counts)
+            for i, own in zip(owners, counts.tolist()):
+                n_pieces[i] += own
             if len(self.codes) - len(self.ends) >= MERGED_PIECES:
                 self.learn()
 
         for i, text in enumerate(texts):
-            at = 0
+            n_pieces.append(0)
+            at, text = 0, text or ""
             while at < len(text):
                 cut = _CUT.search(text, at + CHARACTERS_AT_ONCE) if len(text) - at > CHARACTERS_AT_ONCE else None
                 held.append(text[at : cut.start()] if cut else text[at:] if at else text)
@@ -232,16 +233,18 @@ class Encoder:
         if held:
             look_up()
         self.learn()
-        codes = np.concatenate(codes)
+        return np.concatenate(codes), np.array(n_pieces, np.int64)
+
+    def assemble(self, codes: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts end to end, and where the ids of each text begin and the last end, from what number() gave."""
         lengths = np.diff(self.ends)[codes]
         ends = np.append(0, np.cumsum(lengths))
-        out = np.empty(ends[-1], np.int32)
-        for a in range(0, len(codes), CHARACTERS_AT_ONCE):
-            own = codes[a : a + CHARACTERS_AT_ONCE]
-            b = a + len(own)
-            shift = np.repeat(self.ends[own] - ends[a:b], lengths[a:b])
-            out[ends[a] : ends[b]] = self.ids[np.arange(ends[a], ends[b]) + shift]
-        return out, ends[np.append(0, np.cumsum(n_pieces))]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[codes] - ends[:-1], lengths)]
+        return ids, ends[np.append(0, np.cumsum(n_pieces))]
+
+    def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where the ids of each text begin and the last end."""
+        return self.assemble(*self.number(texts))
 
 
 def encode_texts(docs: DataFrame, vocabulary: BytePairs, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -255,8 +258,11 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, text_col: str = "text",
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(sent.value)
         for texts in batches:
-            for start in range(0, len(texts), 1000):
-                ids, ends = encoder.encode(texts.slice(start, 1000).to_pylist())
+            codes, n_pieces = encoder.number(x.as_py() for x in texts)
+            at = np.append(0, np.cumsum(n_pieces))
+            for start in range(0, len(texts), 500):
+                own = n_pieces[start : start + 500]
+                ids, ends = encoder.assemble(codes[at[start] : at[start + len(own)]], own)
                 yield pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}  # resolved, as Spark reads them
