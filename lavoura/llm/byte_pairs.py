@@ -265,7 +265,6 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, text_col: str = "text",
                 ids, ends = encoder.assemble(codes[at[start] : at[start + len(own)]], own)
                 yield pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
-    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}  # resolved, as Spark reads them
     return docs.withColumn(ids_col, F.arrow_udf(encode, "array<int>")(F.col(text_col)))
 
 
@@ -281,7 +280,7 @@ def decoded_text(ids: Column, vocabulary: Broadcast) -> Column:
         own = (x.values.to_pylist() if x.is_valid else [] for x in lists)
         return pa.array([b"".join([spelled.get(i, b"") for i in ids]).decode("utf-8", "replace") for ids in own], pa.string())
 
-    return F.arrow_udf(decode, "string", F.ArrowUDFType.SCALAR)(ids)
+    return F.arrow_udf(decode, "string")(ids)
 
 
 def ids_sha256(ids: Column) -> Column:
@@ -290,4 +289,4 @@ def ids_sha256(ids: Column) -> Column:
     def pack(lists: pa.Array) -> pa.Array:
         return pa.array([np.asarray(x.values.drop_null(), "<i4").tobytes() if x.is_valid else b"" for x in lists], pa.binary())
 
-    return F.sha2(F.arrow_udf(pack, "binary", F.ArrowUDFType.SCALAR)(ids), 256)
+    return F.sha2(F.arrow_udf(pack, "binary")(ids), 256)

@@ -6,29 +6,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import Words, batches
 
+#: Pairs of equal places that are held at once.
+PAIRS_AT_ONCE = 1 << 20
 #: Characters of benchmark text that one pass over the documents looks for, and so the bound of what is broadcast.
 BLOCK_CHARS = 16_000_000
+FOUND = pa.schema([("doc", pa.int64()), ("item", pa.int64()), ("coverage", pa.float64()), ("n_tiles", pa.int32())])
 
 
-def tiles(doc: np.ndarray, item: np.ndarray, doc_at: np.ndarray, item_at: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+def diagonals(places: np.ndarray, lo: np.ndarray, hi: np.ndarray, item: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Longest rows of agreeing runs as (item, document place, item place, number of runs).
+
+    The run at places[k] of the document agrees with those at item places at[lo[k]:hi[k]] of item[lo[k]:hi[k]]. Where both
+    repeat a phrase, pairs are as many as the product of both counts; they are taken PAIRS_AT_ONCE at a time, and only rows are kept.
+    """
+    parts, counts = [], np.cumsum(hi - lo)
+    start = 0
+    while start < len(places):
+        end = max(start + 1, int(np.searchsorted(counts, (counts[start - 1] if start else 0) + PAIRS_AT_ONCE, "right")))
+        n = hi[start:end] - lo[start:end]
+        seed = np.arange(n.sum()) + np.repeat(lo[start:end] - np.cumsum(n) + n, n)
+        parts.append(_joined(item[seed], np.repeat(places[start:end], n), at[seed], np.ones(len(seed), np.int64)))
+        start = end
+    return _joined(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+
+
+def _joined(item: np.ndarray, doc_at: np.ndarray, item_at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of runs, with those joined that follow each other in the document and the item."""
+    order = np.lexsort((doc_at, doc_at - item_at, item))
+    item, doc_at, item_at, n = item[order], doc_at[order], item_at[order], n[order]
+    follows = (item[1:] == item[:-1]) & (np.diff(doc_at - item_at) == 0) & (doc_at[1:] == doc_at[:-1] + n[:-1])
+    heads = np.flatnonzero(np.append(True, ~follows))
+    return item[heads], doc_at[heads], item_at[heads], np.add.reduceat(n, heads)
+
+
+def tiles(doc: np.ndarray, item: np.ndarray, doc_at: np.ndarray, item_at: np.ndarray, lengths: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Non-overlapping matches (doc start, item start, words), longest first.
 
-    doc_at and item_at are all pairs of places where runs of `least` words agree, by running hashes. Neighbouring pairs on one
-    diagonal join to the longest matches; what earlier tiles have covered is cut off, and a rest of `least` words or more
+    The longest matches of `least` words or more stand at doc_at and item_at. What earlier tiles have covered is cut off, and a rest of `least` words or more
     takes part again with its own length.
     """
-    order = np.lexsort((doc_at, doc_at - item_at))
-    d, i = doc_at[order], item_at[order]
-    breaks = np.flatnonzero((np.diff(d) != 1) | (np.diff(d - i) != 0)) + 1
-    heads = np.concatenate([[0], breaks])
-    lengths = np.diff(np.concatenate([heads, [len(d)]])) + least - 1
     waiting: dict[int, list[tuple[int, int]]] = {}
-    for a, b, n in zip(d[heads].tolist(), i[heads].tolist(), lengths.tolist(), strict=True):
+    for a, b, n in zip(doc_at.tolist(), item_at.tolist(), lengths.tolist(), strict=True):
         waiting.setdefault(n, []).append((a, b))
     in_doc, in_item, out = np.zeros(len(doc), bool), np.zeros(len(item), bool), []
     for n in range(max(waiting, default=0), least - 1, -1):
@@ -65,13 +89,13 @@ def benchmark_leaks(
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toPandas()
-        part = source.mapInPandas(_matcher(rows, least_match, coverage), "doc long, item long, coverage double, n_tiles int")
+        part = source.mapInArrow(_matcher(rows, least_match, coverage), "doc long, item long, coverage double, n_tiles int")
         found = part if found is None else found.union(part)
     return found.withColumnsRenamed({"doc": id_col, "item": item_col})
 
 
 def _matcher(rows: pd.DataFrame, least_match: int, coverage: float):
-    """A function for mapInPandas that finds the items of rows."""
+    """A function for mapInArrow that finds the items of rows."""
     texts, words = rows["text"].tolist(), []
     for a, b in batches(texts):
         w = Words(texts[a:b], lower=True)
@@ -86,36 +110,39 @@ def _matcher(rows: pd.DataFrame, least_match: int, coverage: float):
         seeds[least] = flat[order], item[order], at[order]
     ids = rows["item"].tolist()
 
-    def match(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def match(batches_of_rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         likely = {}
         for least, (known, _, _) in seeds.items():
             likely[least] = np.zeros(1 << 16, bool)
             likely[least][known >> np.uint64(48)] = True
-        for part in parts:
-            out, docs, doc_texts = [], part["doc"].tolist(), part["text"].tolist()
-            for a, b in batches(doc_texts):
-                w = Words(doc_texts[a:b], lower=True)
-                for least, (known, item, at) in seeds.items():
-                    runs = w.windows(least)
-                    near = np.flatnonzero(likely[least][runs >> np.uint64(48)])
-                    lo, hi = np.searchsorted(known, runs[near]), np.searchsorted(known, runs[near], "right")
-                    near, lo, hi = near[hi > lo], lo[hi > lo], hi[hi > lo]
-                    doc = np.searchsorted(w.first, near, "right") - 1
-                    inside = near + least <= w.first[doc + 1]
-                    for k in np.unique(doc[inside]):
-                        mine = inside & (doc == k)
-                        n = (hi - lo)[mine]
-                        places = np.repeat(near[mine] - w.first[k], n)
-                        seed = np.concatenate([np.arange(x, y) for x, y in zip(lo[mine], hi[mine], strict=True)])
-                        for j in np.unique(item[seed]):
-                            own = item[seed] == j
-                            if len(np.unique(at[seed[own]])) * least < coverage * len(words[j]):
-                                continue
-                            found = tiles(w.hash[w.first[k] : w.first[k + 1]], words[j], places[own], at[seed[own]], least)
-                            covered = sum(t[2] for t in found) / len(words[j])
-                            if covered >= coverage:
-                                out.append((docs[a + k], ids[j], covered, len(found)))
-            yield pd.DataFrame(out, columns=["doc", "item", "coverage", "n_tiles"])
+        for batch in batches_of_rows:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                yield pa.RecordBatch.from_pylist(find(likely, part.column(0).to_pylist(), part.column(1).to_pylist()), FOUND)
+
+    def find(likely: dict[int, np.ndarray], docs: list[int | None], doc_texts: list[str | None]) -> list[dict]:
+        out = []
+        for a, b in batches(doc_texts):
+            w = Words(doc_texts[a:b], lower=True)
+            for least, (known, item, at) in seeds.items():
+                runs = w.windows(least)
+                near = np.flatnonzero(likely[least][runs >> np.uint64(48)])
+                lo, hi = np.searchsorted(known, runs[near]), np.searchsorted(known, runs[near], "right")
+                near, lo, hi = near[hi > lo], lo[hi > lo], hi[hi > lo]
+                doc = np.searchsorted(w.first, near, "right") - 1
+                inside = near + least <= w.first[doc + 1]
+                for k in np.unique(doc[inside]):
+                    mine = inside & (doc == k)
+                    of, places, item_places, n = diagonals(near[mine] - w.first[k], lo[mine], hi[mine], item, at)
+                    for j in np.unique(of):
+                        own = of == j
+                        if (n[own] + least - 1).sum() < coverage * len(words[j]):
+                            continue
+                        found = tiles(w.hash[w.first[k] : w.first[k + 1]], words[j], places[own], item_places[own], n[own] + least - 1, least)
+                        covered = sum(t[2] for t in found) / len(words[j])
+                        if covered >= coverage:
+                            out.append({"doc": docs[a + k], "item": ids[j], "coverage": covered, "n_tiles": len(found)})
+        return out
 
     return match
 

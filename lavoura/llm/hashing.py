@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Bytes of text that one numpy pass takes at most, unless a single text is longer.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15

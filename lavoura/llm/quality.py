@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,8 @@ def quality_rules(docs: DataFrame, model: Trees, id_col: str = "doc_id", text_co
 def keep_good(docs: DataFrame, model: Trees, text_col: str = "text") -> DataFrame:
     """The rows of docs that judge() keeps, with all columns."""
 
-    def kept(texts: pd.Series) -> pd.Series:
-        return pd.Series(judge(texts.tolist(), model)["kept"])
+    def kept(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(start, 1000).to_pylist() for start in range(0, len(texts), 1000))
+        return pa.array(np.concatenate([np.empty(0, bool), *(judge(part, model)["kept"] for part in parts)]))
 
-    return docs.where(F.pandas_udf(kept, "boolean")(F.col(text_col)))
+    return docs.where(F.arrow_udf(kept, "boolean")(F.col(text_col)))

@@ -4,10 +4,14 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from lavoura.llm import decontamination
 from lavoura.llm.boosting import fit_trees
 from lavoura.llm.chat import ChatTemplate, chat_digests, format_chats
 from lavoura.llm.components import connected_components, spanning_links
@@ -227,6 +231,54 @@ def test_benchmark_passages_are_found_reordered_and_amid_text(spark):
     assert benchmark_leaks(docs_of(spark, rows), bench.limit(0)).count() == 0
 
 
+def greedy_tiles(doc, item, least):
+    """Greedy string tiling as it is defined: mark the longest common run of unmarked words, and again."""
+    marked, other, total = set(), set(), 0
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(doc)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] and i + n not in marked and j + n not in other:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        if best[0] < least:
+            return total
+        n, i, j = best[0], -best[1], -best[2]
+        marked |= set(range(i, i + n))
+        other |= set(range(j, j + n))
+        total += n
+
+
+def test_tiles_cover_what_brute_force_covers(spark, monkeypatch):
+    rng = random.Random(17)
+    items = [(k, " ".join(rng.choices("abcdefgh"[: rng.choice([1, 3, 8])], k=rng.randrange(5, 30)))) for k in range(12)]
+    rows = []
+    for i in range(40):
+        words = rng.choice(items)[1].split()
+        cut = rng.randrange(len(words))
+        rows.append((i, " ".join([*words[cut:], *rng.choices("abcxyz", k=4), *words[:cut]]), "a"))
+    want = {}
+    for (i, text, _), (k, item) in ((r, x) for r in rows for x in items):
+        covered = greedy_tiles(text.split(), item.split(), 5) / len(item.split())
+        if covered >= 0.6:
+            want[i, k] = covered
+    for at_once in (1 << 20, 7):  # the loop below runs in this process, where the setting holds
+        monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", at_once)
+        found = decontamination._matcher(pd.DataFrame(items, columns=["item", "text"]), 5, 0.6)
+        batch = pa.RecordBatch.from_pydict({"doc": [r[0] for r in rows], "text": [r[1] for r in rows]})
+        got = {(r["doc"], r["item"]): r["coverage"] for part in found(iter([batch])) for r in part.to_pylist()}
+        assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=0.2) for k in want)
+
+
+def test_long_repeated_texts_match_in_little_memory():
+    found = decontamination._matcher(pd.DataFrame({"item": [1], "text": ["again " * 400]}), 5, 0.6)
+    tracemalloc.start()
+    got = [r for part in found(iter([pa.RecordBatch.from_pydict({"doc": [7], "text": ["again " * 80_000]})])) for r in part.to_pylist()]
+    assert got == [{"doc": 7, "item": 1, "coverage": 1.0, "n_tiles": 1}] and tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
+
+
 def test_license_notices(spark):
     rows = [
         (1, "prose\nLicensed under the Apache License, version 2.0\nAll rights reserved.", "a"), (2, "this is released under the mit license", "a"), (3, None, "a"), (4, "", "a"),
