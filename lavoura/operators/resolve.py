@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text, trim_ws
 from ..session import materialize
+from ..sources.lakehouse import has_parquet
 
 # Botanical names and the common crop name they stand for, tried in order.
 CROP_SYNONYMS = (
@@ -74,7 +75,8 @@ def resolve_crop_names(names: DataFrame, dim_crop: DataFrame, synonyms=CROP_SYNO
     is contained in, the space-padded matching form wins.
     """
     distinct = names.select("raw").where(F.col("raw").isNotNull()).distinct()
-    keyed = distinct.select("raw", _with_synonyms(crop_key(F.col("raw")), synonyms).alias("key"))
+    # folded in a step of its own: the synonym rules read it several times
+    keyed = distinct.select("raw", crop_key(F.col("raw")).alias("folded")).select("raw", _with_synonyms(F.col("folded"), synonyms).alias("key"))
 
     dim = dim_crop.select("id_cultura", "nome_padronizado", crop_key(F.col("nome_padronizado")).alias("dkey"))
     if longest is None:
@@ -113,10 +115,34 @@ def longest_crop_name(dim_crop: DataFrame) -> int:
 
 def crop_lookup(names: DataFrame, dim_crop: DataFrame, longest: int | None = None) -> DataFrame:
     """Stored lookup ``raw`` to (``id_cultura``, normalised ``cultura``) for distinct raw texts."""
-    resolved = resolve_crop_names(names, dim_crop, longest=longest).withColumn(
-        "cultura", normalize_text(F.col("raw"))
-    )
-    return materialize(resolved)
+    return materialize(_with_text(resolve_crop_names(names, dim_crop, longest=longest)))
+
+
+def _with_text(resolved: DataFrame) -> DataFrame:
+    return resolved.withColumn("cultura", normalize_text(F.col("raw")))
+
+
+def dimension_digest(dim_crop: DataFrame) -> str:
+    """A text that two crop dimensions share only if they have the same ids and names."""
+    row = dim_crop.agg(F.count(F.lit(1)), F.sum(F.xxhash64("id_cultura", "nome_padronizado").cast("decimal(38,0)"))).first()
+    return f"{row[0]}-{row[1]}"
+
+
+def grow_crop_lookup(names: DataFrame, dim_crop: DataFrame, table: str) -> DataFrame:
+    """The crop lookup kept in the folder ``table``, after matching the texts of ``names`` that it lacks.
+
+    What a text stands for depends on the text and the dimension alone, so earlier matches stay right as long as
+    ``table`` serves one dimension (see :func:`dimension_digest`). An anti-join finds the new texts, and only these are
+    matched and appended. Jobs that run at the same time may add a text twice, with equal rows.
+    """
+    spark = dim_crop.sparkSession
+    stored = lambda: spark.read.schema("raw string, id_cultura int, cultura string").parquet(table).distinct()
+    new, first = names.select("raw").where(F.col("raw").isNotNull()).distinct(), not has_parquet(spark, table)
+    if not first:
+        new = new.join(stored().select("raw"), "raw", "left_anti")
+    if first or not new.isEmpty():
+        _with_text(resolve_crop_names(new, dim_crop)).coalesce(1).write.mode("append").parquet(table)
+    return stored()
 
 
 def attach_crop_id(
@@ -205,19 +231,22 @@ def attach_maintainer(df: DataFrame, name_col: str, dim_maint: DataFrame, out: s
     return keyed.join(lookup, keyed["__mkey"] == lookup["__mname"], "left").drop("__mkey", "__mname")
 
 
-def resolve_survey_categories(categories: DataFrame, crops: list[str] | tuple[str, ...]) -> DataFrame:
-    """Map each crop name to the smallest survey category id whose name contains it.
+# Survey category ids of crops that no category name contains.
+CONFIGURED_CATEGORIES = {"soja": 40124, "milho": 40122, "trigo": 40127, "algodao": 40100, "cana-de-acucar": 40111}
+
+
+def resolve_survey_categories(categories: DataFrame, crops: list[str] | tuple[str, ...], configured: dict[str, int] = CONFIGURED_CATEGORIES) -> DataFrame:
+    """Map each crop name to the smallest survey category id whose name contains it, else to its configured id.
 
     ``categories`` has ``categoria_id`` and ``categoria_nome``; names are
-    normalised and cut before the first ``(``.  ``crops`` is the seeded crop
-    list (``-`` read as a space).  One aggregate computes a conditional
+    normalised and cut before the first ``(``; hyphens count.  One aggregate computes a conditional
     minimum per crop, so no join or pairing of rows is needed.
     """
     cut = trim_ws(F.substring_index(normalize_text(F.col("categoria_nome")), "(", 1))
     cats = categories.select("categoria_id", cut.alias("cut"))
     mins = cats.agg(
         *[
-            F.min(F.when(F.col("cut").contains(c.replace("-", " ")), F.col("categoria_id"))).alias(f"c{i}")
+            F.coalesce(F.min(F.when(F.col("cut").contains(c), F.col("categoria_id"))), F.lit(configured.get(c)).cast("int")).alias(f"c{i}")
             for i, c in enumerate(crops)
         ]
     )

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import SEED_CROPS, build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
-from ..operators.resolve import crop_lookup, longest_crop_name, municipality_code_lookup, municipality_name_lookup
-from ..session import materialize
+from ..operators.resolve import dimension_digest, grow_crop_lookup, municipality_code_lookup, municipality_name_lookup
+from ..session import materialize, shared_dir
 from ..sources.landed import LINE_KEY, distinct_lines, read_raw
 from ..sources.layouts import LAYOUTS
 
@@ -67,12 +67,20 @@ class Landing:
         return self.raw(name).select(F.col(column).alias("raw"))
 
     def crop_lookup(self, name: str, column: str) -> DataFrame:
-        """Crop lookup for the distinct raw texts of one landed column, built once per landing."""
+        """Crop lookup that covers the distinct raw texts of one landed column.
+
+        All jobs of a cluster share one stored lookup for each crop dimension; only texts that no job has seen are matched.
+        """
         key = (name, column)
         if key not in self._lookups:
-            self._lookups[key] = crop_lookup(self.crop_texts(name, column), self.dim_cultura, self.crop_words)
+            self._lookups[key] = grow_crop_lookup(self.crop_texts(name, column), self.dim_cultura, self.crop_names_table)
         return self._lookups[key]
 
+    @cached_property
+    def crop_names_table(self) -> str:
+        """Folder of the stored crop lookup for this landing's crop dimension."""
+        return f"{shared_dir(self.spark).rstrip('/')}/lavoura-crop-names/{dimension_digest(self.dim_cultura)}"
+
     @cached_property
     def municipality_codes(self) -> DataFrame:
         """Code-to-id lookup of the municipality dimension."""
@@ -83,11 +91,6 @@ class Landing:
         """(name, state)-to-id lookup of the municipality dimension, stored once."""
         return municipality_name_lookup(self.dim_municipio)
 
-    @cached_property
-    def crop_words(self) -> int:
-        """Words in the longest crop name of the dimension."""
-        return longest_crop_name(self.dim_cultura)
-
     @cached_property
     def dim_cultura(self) -> DataFrame:
         """Crop dimension seeded with :data:`SEED_CROPS` (ids 1..n in list order)."""

@@ -366,9 +366,9 @@ CROP_IDS_SQL = "SELECT raw AS raw_name, id_cultura FROM (" + Q.crop_ids(
 SURVEY_CATEGORY_IDS_SQL = f"""
 WITH c AS (SELECT DISTINCT categoria_id, {Q.wtrim(f"split_part({Q.normalized('categoria_nome')}, '(', 1)")} AS cut
            FROM sidra_responses),
-crops AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in SEED_CROPS)}) t(cultura))
-SELECT crops.cultura, CAST(min(c.categoria_id) AS INTEGER) AS categoria_id
-FROM crops LEFT JOIN c ON contains(c.cut, replace(crops.cultura, '-', ' ')) GROUP BY 1
+crops AS (SELECT * FROM (VALUES ('soja', 40124), ('milho', 40122), ('trigo', 40127), ('algodao', 40100), ('cana-de-acucar', 40111)) t(cultura, configured))
+SELECT crops.cultura, CAST(coalesce(min(c.categoria_id), any_value(configured)) AS INTEGER) AS categoria_id
+FROM crops LEFT JOIN c ON contains(c.cut, crops.cultura) GROUP BY 1
 """
 
 CROP_ROUTES_SQL = f"""

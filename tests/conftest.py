@@ -12,6 +12,7 @@ def spark():
         .appName("lavoura-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "5")  # else the plans of all past queries fill the heap
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()

@@ -1,36 +1,11 @@
 import unicodedata
 
-
 from lavoura.operators.dimensions import upsert_dim_crop
-from lavoura.operators.resolve import CROP_SYNONYMS, resolve_crop_names, resolve_survey_categories
+from lavoura.operators.resolve import grow_crop_lookup, resolve_crop_names, resolve_survey_categories
+from lavoura.plans.lake import Landing
 from lavoura.plans.tables import CROP_NAME_COLUMNS
 
 
-def brute_force_crop(raw, dim):
-    """The matching rules written out directly, one name at a time."""
-    if raw is None or raw.strip() == "":
-        return None
-    by_name = {name: cid for cid, name in dim}
-    if raw in by_name:
-        return by_name[raw]
-
-    def norm(s):
-        d = unicodedata.normalize("NFKD", s)
-        s = "".join(c for c in d if not unicodedata.combining(c)).lower().strip()
-        return s.replace("-", " ").replace("_", " ")
-
-    key = norm(raw)
-    for botanical, common in CROP_SYNONYMS:
-        if botanical in key:
-            key = norm(common)
-            break
-    for cid, name in sorted(dim):
-        target = norm(name)
-        if f" {target} " in f" {key} " or f" {key} " in f" {target} ":
-            return cid
-    return None
-
-
 def resolve(spark, names, dim_df):
     df = spark.createDataFrame([(n,) for n in names], "raw string")
     return {r["raw"]: r["id_cultura"] for r in resolve_crop_names(df, dim_df).collect()}
@@ -49,23 +24,58 @@ def test_boundary_examples(spark):
     assert [got[n] for n in names] == [1, None, 5, 5, None, None, None, 1]
 
 
-def test_matches_brute_force_on_every_landed_crop_name(spark, sf01):
-    dim_df = upsert_dim_crop(spark)
-    dim = [(r[0], r[1]) for r in dim_df.collect()]
+# Words that decide which seeded crop a landed text names; the first row with a word in the text answers.
+SOYA, CORN, WHEAT, COTTON, CANE = 1, 2, 3, 4, 5
+CROP_WORDS = (
+    (SOYA, "soja", "glycine"), (CORN, "milho", "zea"), (WHEAT, "trigo", "triticum"), (COTTON, "algodao", "gossypium"), (CANE, "cana", "saccharum"),
+)
+
+
+def test_landed_names_get_the_crop_that_they_name(spark, sf01):
     names = set()
     for table, col in CROP_NAME_COLUMNS:
-        names |= {r[0] for r in spark.read.parquet(f"{sf01}/{table}.parquet").select(col).distinct().collect()}
-    names.discard(None)
-    # made-up odd spellings added to the landed ones
-    names |= {"Milho  safrinha", "soja-", "_trigo_", "ALGODÃO", "algodao herbaceo", "Cana", "de", "trigo mourisco"}
-    got = resolve(spark, sorted(names), dim_df)
-    assert got == {n: brute_force_crop(n, dim) for n in names}
+        names |= {r[0] for r in spark.read.parquet(f"{sf01}/{table}.parquet").select(col).distinct().collect() if r[0]}
+    got = resolve(spark, sorted(names), upsert_dim_crop(spark))
+    for name, crop in got.items():
+        words = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode().lower().replace("-", " ").split()
+        named = [k for k, *keys in CROP_WORDS if set(keys) & set(words)]
+        assert crop == (min(named) if named else None), name
+
+
+def test_odd_spellings(spark):
+    # made-up spellings
+    want = {"Milho  safrinha": 2, "soja-": 1, "_trigo_": 3, "ALGODÃO": 4, "algodao herbaceo": 4, "Cana": 5, "de": 5, "trigo mourisco": 3, "milhos": None, "Trigo/Soja": None, "Trigo Soja": 1}
+    assert resolve(spark, [*want], upsert_dim_crop(spark)) == want
+
+
+def test_stored_lookup_matches_only_new_texts(spark, scratch):
+    dim, table = upsert_dim_crop(spark), f"{scratch}/names"
+    texts = lambda *names: spark.createDataFrame([(n,) for n in names], "raw string")
+    stored = lambda: sorted((r.raw, r.id_cultura, r.cultura) for r in spark.read.parquet(table).collect())
+    grow_crop_lookup(texts("Soja", "Pera", None, "Soja"), dim, table)
+    first = spark.read.parquet(table).inputFiles()
+    assert stored() == [("Pera", None, "pera"), ("Soja", 1, "soja")]
+    grow_crop_lookup(texts("Pera", "Soja", None), dim, table)
+    assert spark.read.parquet(table).inputFiles() == first
+    got = grow_crop_lookup(texts("Soja", "Milho Verde"), dim, table)
+    assert stored() == sorted((r.raw, r.id_cultura, r.cultura) for r in got.collect()) == [("Milho Verde", 2, "milho verde"), ("Pera", None, "pera"), ("Soja", 1, "soja")]
+    assert grow_crop_lookup(texts(None), dim, f"{scratch}/none").count() == 0
+
+
+def test_lines_landed_between_two_jobs_get_their_crop(spark, sf001, scratch):
+    schema = spark.read.parquet(f"{sf001}/zarc_risk.parquet").schema
+    ids = lambda: {r.raw: r.id_cultura for r in Landing.of(spark, scratch).crop_lookup("zarc_risk", "nome_cultura").collect()}
+    line = lambda name: spark.createDataFrame([tuple(name if f.name == "nome_cultura" else None for f in schema)], schema)
+    line("Soja em teste").write.parquet(f"{scratch}/zarc_risk.parquet")
+    assert ids()["Soja em teste"] == 1
+    line("Trigo em teste").write.mode("append").parquet(f"{scratch}/zarc_risk.parquet")
+    assert (ids()["Soja em teste"], ids()["Trigo em teste"]) == (1, 3)
 
 
 def test_survey_categories(spark):
     cats = spark.createDataFrame(
-        [(51001, "Soja (em grão)"), (51002, "Milho (em grão)"), (51003, "Cana-de-açúcar"), (51004, "Cana de açúcar"), (50999, "Milho verde (espiga)")],
+        [(51001, "Soja (em grão)"), (51002, "Milho (em grão)"), (51003, "Cana-de-açúcar"), (51000, "Cana de açúcar"), (50999, "Milho verde (espiga)"), (50000, "Farelo (soja)")],
         "categoria_id int, categoria_nome string",
     )
-    got = {r[0]: r[1] for r in resolve_survey_categories(cats, ("soja", "milho", "trigo", "cana-de-acucar")).collect()}
-    assert got == {"soja": 51001, "milho": 50999, "trigo": None, "cana-de-acucar": 51004}
+    got = {r[0]: r[1] for r in resolve_survey_categories(cats, ("soja", "milho", "trigo", "algodao", "cana-de-acucar")).collect()}
+    assert got == {"soja": 51001, "milho": 50999, "trigo": 40127, "algodao": 40100, "cana-de-acucar": 51003}
