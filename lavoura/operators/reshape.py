@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.numbers import parse_decimal_point
 from ..functions.text import fold_accents, trim_ws
 from ..operators.numbering import first_per_key
+from ..sources.lakehouse import has_parquet
 
 # Survey measure labels (matched as substrings) and the column each feeds.
 SURVEY_MEASURES = (
@@ -75,6 +77,13 @@ def write_by_crop(lines: DataFrame, crops: tuple[str, ...], out: str) -> None:
     split_by_crop(lines, crops).write.mode("errorifexists").option("compression", "zstd").partitionBy("crop").parquet(out)
 
 
+def read_by_crop(lines: DataFrame, folder: str) -> DataFrame:
+    """What :func:`write_by_crop` wrote of ``lines``, with the column ``crop``; no rows where no line names a crop."""
+    schema = StructType([*lines.schema.fields, StructField("crop", StringType())])
+    spark = lines.sparkSession
+    return spark.read.schema(schema).parquet(folder) if has_parquet(spark, folder) else spark.createDataFrame([], schema)
+
+
 def distinct_municipalities(lines: DataFrame) -> DataFrame:
     """One (code, name, state) per 7-character code: the first line in file order."""
     t = trim_ws(F.col("geocodigo"))

@@ -8,6 +8,8 @@ the real data on its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..functions.numbers import parse_decimal_comma
 from ..functions.text import classify_sector, correct_spelling, normalize_text, scrub_text, split_alias
 from ..operators.dimensions import SEED_CROPS, upsert_dim_maintainer
 from ..operators.numbering import first_per_key
-from ..operators.reshape import distinct_municipalities, pivot_measures, split_by_crop, unpivot_periods
+from ..operators.reshape import distinct_municipalities, pivot_measures, read_by_crop, unpivot_periods, write_by_crop
 from ..operators.resolve import (
     attach_maintainer,
     attach_municipality_by_code,
@@ -27,7 +29,7 @@ from ..operators.resolve import (
 from ..sources.json_bodies import decode_municipality_json, decode_survey_json, decode_weather_json
 from .lake import Landing
 from .. import sql_fragments as Q
-from ..session import materialize
+from ..session import materialize, shared_dir
 from ..functions.text import SPELLING_FIXES
 
 # Raw crop-name columns of every landed source.
@@ -145,9 +147,11 @@ def distinct_municipalities_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_by_crop_job(spark: SparkSession, root: str) -> DataFrame:
-    """Risk lines routed to each seeded crop keyword their crop text contains."""
-    lines = Landing.of(spark, root).lines("zarc_risk", ["nome_cultura"])
-    return split_by_crop(lines, SEED_CROPS).select("crop", "source_file", "line_no", "nome_cultura")
+    """Write the risk lines into one folder per crop that they name, with all their columns, and list what each folder holds."""
+    out = f"{shared_dir(spark).rstrip('/')}/lavoura-crops-{uuid.uuid4().hex}"
+    lines = Landing.of(spark, root).lines("zarc_risk")
+    write_by_crop(lines, SEED_CROPS, out)
+    return read_by_crop(lines, out).select("crop", "source_file", "line_no", "nome_cultura")
 
 
 # -------------------------------------------------------------------- lookups

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lavoura.operators.quality import CONTRACTS, ContractViolation, enforce, failure_report, with_failures
 from lavoura.plans import ingest as I
+from lavoura.operators.reshape import read_by_crop, write_by_crop
 from lavoura.plans.lake import Landing
+from lavoura.plans.tables import split_by_crop_job
 from lavoura.sources import files
 from lavoura.sources import lakehouse as L
-from lavoura.streaming.risk_stream import incremental_risk_ingest, read_fact
+from lavoura.streaming.risk_stream import deal_by_landing, incremental_risk_ingest, incremental_risk_ingest_job, read_fact
 
 
 def test_contract_failures_and_modes(spark):
@@ -113,6 +115,37 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch):
     assert read_fact(spark, table).count() == before
 
 
+def test_dealt_lines_stream_in_order_of_landing(spark, sf001, scratch):
+    lake, name = Landing(spark, sf001), "spark.sql.streaming.stateStore.providerClass"
+    lines, before = spark.read.parquet(f"{sf001}/zarc_risk.parquet"), spark.conf.get(name)
+    assert deal_by_landing(lines, f"{scratch}/landed", lines.count() // 3) >= 3
+    totals = incremental_risk_ingest(spark, f"{scratch}/landed", f"{scratch}/fato", f"{scratch}/ckpt", lake.dim_cultura, lake.dim_municipio)
+    assert totals.count() >= 3 and spark.conf.get(name) == before
+    batch, streamed = I.ingest_climate_risk(lake), read_fact(spark, f"{scratch}/fato")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    files = sorted((os.path.getmtime(f), f) for f in (f"{scratch}/landed/{n}" for n in os.listdir(f"{scratch}/landed")) if f.endswith(".parquet"))
+    ends = [spark.read.parquet(f).agg(F.min("landed_at"), F.max("landed_at")).first() for _, f in files]
+    assert all(a[1] <= b[0] for a, b in zip(ends, ends[1:]))
+
+
+def test_an_empty_risk_table(spark, sf001, scratch):
+    for table in ("zarc_risk", "municipios_ibge"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        (rows.limit(0) if table == "zarc_risk" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    assert incremental_risk_ingest_job(spark, scratch).count() == 0
+    assert split_by_crop_job(spark, scratch).count() == 0
+
+
+def test_one_folder_for_each_crop_with_all_columns(spark, scratch):
+    # made-up lines
+    rows = [("f", 1, "Soja", "x"), ("f", 2, "Milho e SOJÁ", "y"), ("f", 3, None, "z"), ("f", 4, "Pera", "z"), ("f", 5, "Cana-de-Açúcar", None)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, nome_cultura string, dec1 string")
+    write_by_crop(lines, ("soja", "milho", "trigo", "cana-de-acucar"), f"{scratch}/crops")
+    assert sorted(n for n in os.listdir(f"{scratch}/crops") if "=" in n) == ["crop=cana-de-acucar", "crop=milho", "crop=soja"]
+    got = sorted((r.crop, *r[:4]) for r in read_by_crop(lines, f"{scratch}/crops").collect())
+    assert got == [("cana-de-acucar", *rows[4]), ("milho", *rows[1]), ("soja", *rows[0]), ("soja", *rows[1])]
+
+
 def test_run_summary_statuses(spark):
     from lavoura.plans.refresh import OUTCOME_SCHEMA, run_summary
 
