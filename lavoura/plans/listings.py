@@ -21,6 +21,10 @@ from .lake import Landing
 from .. import sql_fragments as Q
 
 
+#: The dataset of crop estimates that listings show.
+LISTED_ESTIMATES = "producao_estimativa"
+
+
 def given(value) -> bool:
     """A filter parameter counts only when it is neither null, empty nor zero."""
     if value is None:
@@ -56,6 +60,30 @@ def _municipality_names(lake: Landing, name: str = "municipio_nome") -> DataFram
     return lake.dim_municipio.select("id_municipio", "codigo_ibge", F.col("nome").alias(name), "uf")
 
 
+def with_names(lake: Landing, fact: DataFrame, crops: bool = True, places: str | None = "municipio_nome", cultura=None, codigo_ibge=None) -> DataFrame:
+    """A fact with crop names and, in the column ``places``, municipality names; rows without a match vanish.
+
+    A given crop or municipality code is looked up first, so that its id is a plain filter on the fact: on a stored fact it
+    prunes partitions or reaches the scan.
+    """
+    if crops:
+        names = _crop_names(lake)
+        if given(cultura):
+            fact = fact.where(F.col("id_cultura").isin(_ids(names, "id_cultura", F.col("cultura") == _text(cultura).lower())))
+        fact = fact.drop("cultura").join(names, "id_cultura")
+    if places:
+        names = _municipality_names(lake, places)
+        if given(codigo_ibge):
+            fact = fact.where(F.col("id_municipio").isin(_ids(names, "id_municipio", F.col("codigo_ibge") == _text(codigo_ibge))))
+        fact = fact.drop("uf", "municipio").join(names, "id_municipio")
+    return fact
+
+
+def _ids(names: DataFrame, column: str, condition: Column) -> list[int]:
+    """The ids of one name or code, which are unique in their dimension."""
+    return [r[0] for r in names.where(condition).select(column).collect()]
+
+
 def list_crops(dim_crop: DataFrame, cultura: str | None = None) -> DataFrame:
     """Crops of the crop dimension, optionally one by name."""
     rows = dim_crop.select("id_cultura", "nome_padronizado")
@@ -73,7 +101,7 @@ def list_municipalities(dim_mun: DataFrame, uf: str | None = None, codigo_ibge:
 
 def list_municipal_production(lake: Landing, pam: DataFrame, cultura=None, uf=None, ano=None) -> DataFrame:
     """Survey production with crop and municipality names (orphans vanish)."""
-    rows = pam.join(_crop_names(lake), "id_cultura").join(_municipality_names(lake), "id_municipio")
+    rows = with_names(lake, pam, cultura=cultura)
     rows = optional_filters(
         rows,
         [
@@ -89,10 +117,10 @@ def list_municipal_production(lake: Landing, pam: DataFrame, cultura=None, uf=No
 
 
 def list_crop_estimates(lake: Landing, estimates: DataFrame, cultura=None, uf=None, ano_agricola=None,
-                        dataset: str | None = "producao_estimativa") -> DataFrame:
+                        dataset: str | None = LISTED_ESTIMATES) -> DataFrame:
     """State crop estimates of one dataset with crop names."""
     rows = estimates if dataset is None else estimates.where(F.col("dataset") == dataset)
-    rows = rows.drop("cultura").join(_crop_names(lake), "id_cultura")
+    rows = with_names(lake, rows, places=None, cultura=cultura)
     rows = optional_filters(
         rows,
         [
@@ -106,11 +134,7 @@ def list_crop_estimates(lake: Landing, estimates: DataFrame, cultura=None, uf=No
 
 def list_seed_fields(lake: Landing, seed: DataFrame, cultura=None, uf=None, safra=None) -> DataFrame:
     """Seed-production fields with crop and municipality names."""
-    rows = (
-        seed.drop("cultura", "uf", "municipio")
-        .join(_crop_names(lake), "id_cultura")
-        .join(_municipality_names(lake), "id_municipio")
-    )
+    rows = with_names(lake, seed, cultura=cultura)
     rows = optional_filters(
         rows,
         [
@@ -127,11 +151,7 @@ def list_seed_fields(lake: Landing, seed: DataFrame, cultura=None, uf=None, safr
 
 def list_saved_seed(lake: Landing, declarations: DataFrame, cultura=None, uf=None, periodo=None) -> DataFrame:
     """Saved-seed declarations with crop and municipality names."""
-    rows = (
-        declarations.drop("cultura", "uf", "municipio")
-        .join(_crop_names(lake), "id_cultura")
-        .join(_municipality_names(lake), "id_municipio")
-    )
+    rows = with_names(lake, declarations, cultura=cultura)
     rows = optional_filters(
         rows,
         [
@@ -149,7 +169,7 @@ def list_saved_seed(lake: Landing, declarations: DataFrame, cultura=None, uf=Non
 def list_ndvi(lake: Landing, ndvi: DataFrame, codigo_ibge=None, ano_inicio=None, ano_fim=None) -> DataFrame:
     """Yearly vegetation indices with municipality names, by code and inclusive year range."""
     rows = optional_filters(
-        ndvi.join(_municipality_names(lake), "id_municipio"),
+        with_names(lake, ndvi, crops=False, codigo_ibge=codigo_ibge),
         [
             (codigo_ibge, F.col("codigo_ibge") == _text(codigo_ibge)),
             (ano_inicio, F.col("ano") >= F.lit(_text(ano_inicio)).try_cast("int")),
@@ -161,7 +181,7 @@ def list_ndvi(lake: Landing, ndvi: DataFrame, codigo_ibge=None, ano_inicio=None,
 
 def list_pesticides(lake: Landing, pesticides: DataFrame, cultura=None, classe=None) -> DataFrame:
     """Pesticide label rows with crop names; the class filter ignores case."""
-    rows = pesticides.drop("cultura").join(_crop_names(lake), "id_cultura")
+    rows = with_names(lake, pesticides, places=None, cultura=cultura)
     rows = optional_filters(
         rows,
         [
@@ -192,9 +212,13 @@ def list_weather(lake: Landing, weather: DataFrame, codigo_ibge=None, data_inici
     """Daily weather with municipality names, by code and inclusive date range.
 
     Date bounds are literals compared with the ``data`` column, so they
-    reach the scan of a stored weather table as pushed filters.
+    reach the scan of a stored weather table as pushed filters. Where the table has the year
+    as ``ano``, they also prune its yearly folders.
     """
-    rows = weather.join(_municipality_names(lake), "id_municipio")
+    if "ano" in weather.columns:
+        weather = weather.where(F.col("ano") >= _as_date(data_inicio).year) if given(data_inicio) else weather
+        weather = weather.where(F.col("ano") <= _as_date(data_fim).year) if given(data_fim) else weather
+    rows = with_names(lake, weather, crops=False, codigo_ibge=codigo_ibge)
     rows = optional_filters(
         rows,
         [
@@ -208,7 +232,7 @@ def list_weather(lake: Landing, weather: DataFrame, codigo_ibge=None, data_inici
 
 def list_climate_risk(lake: Landing, risk: DataFrame, codigo_ibge=None, cultura=None, id_solo=None) -> DataFrame:
     """Climate-risk rows with crop and municipality names; no row number, repeats kept."""
-    rows = risk.join(_crop_names(lake), "id_cultura").join(_municipality_names(lake, "municipio"), "id_municipio")
+    rows = with_names(lake, risk, places="municipio", cultura=cultura, codigo_ibge=codigo_ibge)
     return optional_filters(
         rows,
         [
