@@ -10,12 +10,14 @@ decides by it whether to broadcast them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_text, trim_ws
 from ..session import materialize
-from ..sources.lakehouse import has_parquet
+from ..sources.lakehouse import exists, subfolders
 
 # Botanical names and the common crop name they stand for, tried in order.
 CROP_SYNONYMS = (
@@ -133,15 +135,23 @@ def grow_crop_lookup(names: DataFrame, dim_crop: DataFrame, table: str) -> DataF
 
     What a text stands for depends on the text and the dimension alone, so earlier matches stay right as long as
     ``table`` serves one dimension (see :func:`dimension_digest`). An anti-join finds the new texts, and only these are
-    matched and appended. Jobs that run at the same time may add a text twice, with equal rows.
+    matched and added, in a subfolder of their own. Jobs that run at the same time may add a text twice, with equal rows.
+
+    The result names the subfolders that it reads. Spark takes two scans of one path for the same, even if files came between
+    them, and would reuse a lookup from before.
     """
     spark = dim_crop.sparkSession
-    stored = lambda: spark.read.schema("raw string, id_cultura int, cultura string").parquet(table).distinct()
-    new, first = names.select("raw").where(F.col("raw").isNotNull()).distinct(), not has_parquet(spark, table)
-    if not first:
-        new = new.join(stored().select("raw"), "raw", "left_anti")
-    if first or not new.isEmpty():
-        _with_text(resolve_crop_names(new, dim_crop)).coalesce(1).write.mode("append").parquet(table)
+
+    def stored() -> DataFrame | None:
+        parts = [f"{table}/{name}" for name in subfolders(spark, table) if exists(spark, f"{table}/{name}/_SUCCESS")]
+        return spark.read.schema("raw string, id_cultura int, cultura string").parquet(*parts).distinct() if parts else None
+
+    new, known = names.select("raw").where(F.col("raw").isNotNull()).distinct(), stored()
+    if known is not None:
+        new = new.join(known.select("raw"), "raw", "left_anti")
+        if new.isEmpty():
+            return known
+    _with_text(resolve_crop_names(new, dim_crop)).coalesce(1).write.parquet(f"{table}/{uuid.uuid4().hex}")
     return stored()
 
 

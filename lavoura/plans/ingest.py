@@ -585,6 +585,7 @@ STAGES = {
 
 def line_stages(lake: Landing, sources: tuple[str, ...] | None = None) -> list[Staged]:
     """Staged rows of the given landed line sources (all of them by default), in a fixed order."""
+    lake.with_crop_names(*(STAGES if sources is None else sources))
     return [replace(build(lake), absent=lake.absent(name)) for name, build in STAGES.items() if sources is None or name in sources]
 
 

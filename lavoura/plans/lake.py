@@ -7,7 +7,7 @@ fact that joins them reads the same ids without recomputing them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,18 @@ from ..session import materialize, shared_dir
 from ..sources.landed import LINE_KEY, distinct_lines, read_raw
 from ..sources.layouts import LAYOUTS
 
+# Raw crop-name columns of every landed source.
+CROP_NAME_COLUMNS = (
+    ("zarc_risk", "nome_cultura"),
+    ("conab_levantamento", "produto"),
+    ("conab_precos", "produto"),
+    ("rnc_cultivares", "nome_comum"),
+    ("agrofit_produtos", "cultura"),
+    ("sigef_producao", "ds_especie"),
+    ("sigef_reserva", "especie"),
+    ("sidra_responses", "categoria_nome"),
+)
+
 
 class Landing:
     """Landed raw tables under ``root`` plus the crop and municipality dimensions.
@@ -76,6 +88,14 @@ class Landing:
             self._lookups[key] = grow_crop_lookup(self.crop_texts(name, column), self.dim_cultura, self.crop_names_table)
         return self._lookups[key]
 
+    def with_crop_names(self, *sources: str) -> "Landing":
+        """This landing, after matching the crop texts of several sources in one go; jobs that read more than one source begin with it."""
+        columns = [(name, column) for name, column in CROP_NAME_COLUMNS if name in sources]
+        if columns:
+            texts = reduce(DataFrame.unionByName, (self.crop_texts(*key) for key in columns))
+            self._lookups |= dict.fromkeys(columns, grow_crop_lookup(texts, self.dim_cultura, self.crop_names_table))
+        return self
+
     @cached_property
     def crop_names_table(self) -> str:
         """Folder of the stored crop lookup for this landing's crop dimension."""

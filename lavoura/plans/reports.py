@@ -104,7 +104,7 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
 
 def municipal_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Municipal x-ray for every surveyed municipality, crop and year."""
-    lake = Landing.of(spark, root)
+    lake = Landing.of(spark, root).with_crop_names("sidra_responses", "zarc_risk")
     return municipal_profile(
         I.ingest_municipal_production(lake), I.ingest_climate_risk(lake), I.ingest_weather(lake), lake
     )
@@ -150,7 +150,7 @@ def input_dossier(cultivars: DataFrame, seed_fields: DataFrame, pesticides: Data
 
 def input_dossier_job(spark: SparkSession, root: str) -> DataFrame:
     """Input dossier for every crop of the crop dimension."""
-    lake = Landing.of(spark, root)
+    lake = Landing.of(spark, root).with_crop_names("agrofit_produtos", "rnc_cultivares", "sigef_producao")
     pesticides = I.ingest_pesticides(lake)
     return input_dossier(I.ingest_cultivars(lake), I.ingest_seed_fields(lake), pesticides, lake)
 
@@ -187,7 +187,7 @@ def economic_viability(state_prod: DataFrame, prices: DataFrame, lake: Landing)
 
 def economic_viability_job(spark: SparkSession, root: str) -> DataFrame:
     """Economic viability for every crop, state and year with production or prices."""
-    lake = Landing.of(spark, root)
+    lake = Landing.of(spark, root).with_crop_names("sidra_responses", "conab_precos")
     prod = A.state_production(I.ingest_municipal_production(lake), lake.dim_municipio)
     prices = A.mean_price(I.ingest_monthly_prices(lake))
     return economic_viability(prod, prices, lake)
@@ -267,7 +267,7 @@ def estimate_audit(estimates: DataFrame, state_prod: DataFrame, lake: Landing) -
 
 def estimate_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimate audit for every crop, state and crop year with an estimate."""
-    lake = Landing.of(spark, root)
+    lake = Landing.of(spark, root).with_crop_names("sidra_responses", "conab_levantamento")
     est = A.state_estimates(I.ingest_crop_estimates(lake))
     prod = A.state_production(I.ingest_municipal_production(lake), lake.dim_municipio)
     return estimate_audit(est, prod, lake)

@@ -27,24 +27,11 @@ from ..operators.resolve import (
     resolve_survey_categories,
 )
 from ..sources.json_bodies import decode_municipality_json, decode_survey_json, decode_weather_json
-from .lake import Landing
+from .lake import CROP_NAME_COLUMNS, Landing
 from .. import sql_fragments as Q
 from ..session import materialize, shared_dir
 from ..functions.text import SPELLING_FIXES
 
-# Raw crop-name columns of every landed source.
-CROP_NAME_COLUMNS = (
-    ("zarc_risk", "nome_cultura"),
-    ("conab_levantamento", "produto"),
-    ("conab_precos", "produto"),
-    ("rnc_cultivares", "nome_comum"),
-    ("agrofit_produtos", "cultura"),
-    ("sigef_producao", "ds_especie"),
-    ("sigef_reserva", "especie"),
-    ("sidra_responses", "categoria_nome"),
-)
-
-
 def _distinct_values(df: DataFrame, col: str, alias: str = "texto") -> DataFrame:
     return df.select(F.col(col).alias(alias)).distinct()
 

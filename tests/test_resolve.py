@@ -51,17 +51,24 @@ def test_odd_spellings(spark):
 def test_stored_lookup_matches_only_new_texts(spark, scratch):
     dim, table = upsert_dim_crop(spark), f"{scratch}/names"
     texts = lambda *names: spark.createDataFrame([(n,) for n in names], "raw string")
-    stored = lambda: sorted((r.raw, r.id_cultura, r.cultura) for r in spark.read.parquet(table).collect())
+    stored = lambda: sorted((r.raw, r.id_cultura, r.cultura) for r in spark.read.parquet(f"{table}/*").collect())
     grow_crop_lookup(texts("Soja", "Pera", None, "Soja"), dim, table)
-    first = spark.read.parquet(table).inputFiles()
+    first = spark.read.parquet(f"{table}/*").inputFiles()
     assert stored() == [("Pera", None, "pera"), ("Soja", 1, "soja")]
     grow_crop_lookup(texts("Pera", "Soja", None), dim, table)
-    assert spark.read.parquet(table).inputFiles() == first
+    assert spark.read.parquet(f"{table}/*").inputFiles() == first
     got = grow_crop_lookup(texts("Soja", "Milho Verde"), dim, table)
     assert stored() == sorted((r.raw, r.id_cultura, r.cultura) for r in got.collect()) == [("Milho Verde", 2, "milho verde"), ("Pera", None, "pera"), ("Soja", 1, "soja")]
     assert grow_crop_lookup(texts(None), dim, f"{scratch}/none").count() == 0
 
 
+def test_lookups_of_one_query_each_have_their_texts(spark, scratch):
+    dim, names = upsert_dim_crop(spark), [spark.createDataFrame([(n,)], "raw string") for n in ("Soja", "Milho", "Trigo")]
+    lookups = [(n, grow_crop_lookup(n, dim, f"{scratch}/names")) for n in names]
+    joined = [n.join(found, "raw", "left") for n, found in lookups]
+    assert sorted(r.id_cultura for r in joined[0].union(joined[1]).union(joined[2]).collect()) == [1, 2, 3]
+
+
 def test_lines_landed_between_two_jobs_get_their_crop(spark, sf001, scratch):
     schema = spark.read.parquet(f"{sf001}/zarc_risk.parquet").schema
     ids = lambda: {r.raw: r.id_cultura for r in Landing.of(spark, scratch).crop_lookup("zarc_risk", "nome_cultura").collect()}
