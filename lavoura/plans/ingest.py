@@ -12,6 +12,7 @@ Each job is three steps, in this order:
 
 The staged frame (cleaned rows with failures) feeds the fact, the
 quarantine, the failure report and the cleaning profile, so all four agree.
+Jobs take a frame that is staged already, so a refresh stages each source once.
 Every job is narrow except for the copy removal on the line key and the
 per-key first-row aggregates, which shuffle on high-cardinality keys.
 """
@@ -119,9 +120,9 @@ def stage_climate_risk(lake: Landing, keep: tuple[str, ...] = ()) -> Staged:
     )
 
 
-def ingest_climate_risk(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_climate_risk(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_risco_zarc``: one row per line with both ids and per period with a risk."""
-    staged = stage_climate_risk(lake)
+    staged = staged or stage_climate_risk(lake)
     rows = staged.loadable(mode)
     return unpivot_periods(rows, ["id_cultura", "id_municipio", "tipo_solo"]).select(*staged.fact_columns)
 
@@ -156,9 +157,9 @@ def stage_crop_estimates(lake: Landing) -> Staged:
     return Staged("conab_levantamento", "conab_producao", staged, CROP_ESTIMATE_COLUMNS, required_ids=("id_cultura",))
 
 
-def ingest_crop_estimates(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_crop_estimates(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_producao_conab`` from both estimate datasets, kept apart by ``dataset``."""
-    staged = stage_crop_estimates(lake)
+    staged = staged or stage_crop_estimates(lake)
     return staged.loadable(mode).select(*staged.fact_columns)
 
 
@@ -201,16 +202,16 @@ def stage_prices(lake: Landing, datasets: tuple[str, ...] | None) -> Staged:
     return Staged("conab_precos", "conab_precos", staged, PRICE_COLUMNS, required_ids=("id_cultura",))
 
 
-def ingest_monthly_prices(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_monthly_prices(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_precos_conab_mensal`` from the state and municipal monthly datasets."""
-    staged = stage_prices(lake, MONTHLY_DATASETS)
-    return staged.loadable(mode).select(*PRICE_COLUMNS)
+    staged = staged or stage_prices(lake, MONTHLY_DATASETS)
+    return staged.loadable(mode).where(F.col("dataset").isin(*MONTHLY_DATASETS)).select(*PRICE_COLUMNS)
 
 
-def ingest_weekly_prices(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_weekly_prices(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_precos_conab_semanal``: monthly columns plus week and raw date range."""
-    staged = stage_prices(lake, WEEKLY_DATASETS)
-    return staged.loadable(mode).select(*PRICE_COLUMNS, "semana", "data_referencia")
+    staged = staged or stage_prices(lake, WEEKLY_DATASETS)
+    return staged.loadable(mode).where(F.col("dataset").isin(*WEEKLY_DATASETS)).select(*PRICE_COLUMNS, "semana", "data_referencia")
 
 
 # ------------------------------------------------------------------ varieties
@@ -254,14 +255,14 @@ def stage_cultivars(lake: Landing, dim_maint: DataFrame | None = None) -> Staged
     return Staged("rnc_cultivares", "cultivares", staged, CULTIVAR_COLUMNS, required_ids=("id_cultura",))
 
 
-def ingest_cultivars(lake: Landing, mode: str = "quarantine", dim_maint: DataFrame | None = None) -> DataFrame:
+def ingest_cultivars(lake: Landing, mode: str = "quarantine", dim_maint: DataFrame | None = None, staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_registro_cultivares``: first line per registration number, with a crop.
 
     Lines failing the contract are set aside first; then the first remaining
     line per ``nr_registro`` (null is one group) in file order is kept and
     dropped if its crop is unresolved.
     """
-    staged = stage_cultivars(lake, dim_maint)
+    staged = staged or stage_cultivars(lake, dim_maint)
     rows = staged.loadable(mode).select(*CULTIVAR_COLUMNS, "source_file", "line_no")
     first = first_per_key(rows, ["nr_registro"], ["source_file", "line_no"])
     return first.where(F.col("id_cultura").isNotNull()).select(*CULTIVAR_COLUMNS)
@@ -302,9 +303,9 @@ def stage_pesticides(lake: Landing) -> Staged:
     return Staged("agrofit_produtos", "agrofit", staged, PESTICIDE_COLUMNS, required_ids=("id_cultura",))
 
 
-def ingest_pesticides(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_pesticides(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_agrofit``: one row per product, crop and pest line with a resolved crop."""
-    staged = stage_pesticides(lake)
+    staged = staged or stage_pesticides(lake)
     return staged.loadable(mode).select(*PESTICIDE_COLUMNS)
 
 
@@ -344,12 +345,12 @@ def stage_fertilizer_sites(lake: Landing) -> Staged:
     return Staged("sipeagro_estabelecimentos", "fertilizantes", staged, FERTILIZER_COLUMNS, has_crop=False)
 
 
-def ingest_fertilizer_sites(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_fertilizer_sites(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_fertilizantes_estabelecimentos``: first line per registration number.
 
     Establishments whose municipality does not resolve are kept with a null id.
     """
-    staged = stage_fertilizer_sites(lake)
+    staged = staged or stage_fertilizer_sites(lake)
     rows = staged.loadable(mode).select(*FERTILIZER_COLUMNS, "source_file", "line_no")
     return first_per_key(rows, ["nr_registro_estabelecimento"], ["source_file", "line_no"]).select(*FERTILIZER_COLUMNS)
 
@@ -399,9 +400,9 @@ def stage_seed_fields(lake: Landing) -> Staged:
                   required_ids=("id_cultura", "id_municipio"))
 
 
-def ingest_seed_fields(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_seed_fields(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_sigef_producao``: seed fields with crop and municipality ids."""
-    staged = stage_seed_fields(lake)
+    staged = staged or stage_seed_fields(lake)
     return staged.loadable(mode).select(*SEED_FIELD_COLUMNS)
 
 
@@ -449,9 +450,9 @@ def stage_saved_seed(lake: Landing) -> Staged:
                   required_ids=("id_cultura", "id_municipio"))
 
 
-def ingest_saved_seed(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_saved_seed(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_sigef_reserva_semente``: saved-seed declarations with both ids."""
-    staged = stage_saved_seed(lake)
+    staged = staged or stage_saved_seed(lake)
     return staged.loadable(mode).select(*SAVED_SEED_COLUMNS)
 
 
@@ -477,9 +478,9 @@ def stage_ndvi(lake: Landing) -> Staged:
     return Staged("ndvi_safra", "ndvi", staged, NDVI_COLUMNS, has_crop=False, required_ids=("id_municipio",))
 
 
-def ingest_ndvi(lake: Landing, mode: str = "quarantine") -> DataFrame:
+def ingest_ndvi(lake: Landing, mode: str = "quarantine", staged: Staged | None = None) -> DataFrame:
     """Fact ``fato_ndvi_satelite``: first resolved line per (municipality, year) in file order."""
-    staged = stage_ndvi(lake)
+    staged = staged or stage_ndvi(lake)
     rows = staged.loadable(mode).select(*NDVI_COLUMNS, "source_file", "line_no")
     return first_per_key(rows, ["id_municipio", "ano"], ["source_file", "line_no"]).select(*NDVI_COLUMNS)
 

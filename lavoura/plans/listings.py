@@ -278,10 +278,6 @@ def paginate(listing: DataFrame, order: list[str], page: int = 1, page_size: int
 
 # ------------------------------------------------------------------ jobs
 
-def list_crops_job(spark: SparkSession, root: str, cultura=None) -> DataFrame:
-    return list_crops(Landing.of(spark, root).dim_cultura, cultura)
-
-
 def list_municipalities_job(spark: SparkSession, root: str, uf=None, codigo_ibge=None) -> DataFrame:
     return list_municipalities(Landing.of(spark, root).dim_municipio, uf, codigo_ibge)
 

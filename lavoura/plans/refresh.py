@@ -3,8 +3,9 @@
 The refresh upserts the dimensions first (reading the current ones back so
 ids never change), then runs every ingestion job and writes each fact as a
 new snapshot.  A failing source is recorded and does not stop the others.
-Lines that fail their contract are stored with the failed checks below
-``_quarantine``.
+Each source of lines is cleaned and checked once and stored for the run:
+its facts, the lines that fail their contract (below ``_quarantine``) and
+its cleaning profile (below ``_runs/profile``) all come from there.
 Each run appends its per-source outcomes to a run table; the run summary
 and the manifest are computed from the written lakehouse and saved next to
 it as JSON (and CSV for the summary).
@@ -14,15 +15,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import build_municipality_dimension, upsert_dim_crop, upsert_dim_maintainer
-from ..session import shared_dir
+from ..session import shared_dir, temporary_tables
 from ..sources import lakehouse as L
 from . import ingest as I
+from .audit import cleaning_profile
 from .lake import Landing
+from .listings import list_crops
 
 DIMENSIONS = ("dim_cultura", "dim_municipio", "dim_mantenedor")
 
@@ -33,7 +38,7 @@ FACTS = (
     ("fato_producao_conab", I.ingest_crop_estimates, "conab_levantamento", None),
     ("fato_precos_conab_mensal", I.ingest_monthly_prices, "conab_precos_mensal", None),
     ("fato_precos_conab_semanal", I.ingest_weekly_prices, "conab_precos_semanal", None),
-    ("fato_registro_cultivares", None, "rnc_cultivares", None),
+    ("fato_registro_cultivares", I.ingest_cultivars, "rnc_cultivares", None),
     ("fato_agrofit", I.ingest_pesticides, "agrofit_produtos", None),
     ("fato_fertilizantes_estabelecimentos", I.ingest_fertilizer_sites, "sipeagro_estabelecimentos", None),
     ("fato_sigef_producao", I.ingest_seed_fields, "sigef_producao", None),
@@ -42,6 +47,9 @@ FACTS = (
     ("fato_ndvi_satelite", I.ingest_ndvi, "ndvi_safra", None),
 )
 
+# Landed tables of sources that are named otherwise in the run table.
+LANDED_AS = {"conab_precos_mensal": "conab_precos", "conab_precos_semanal": "conab_precos"}
+
 OUTCOME_SCHEMA = "run_id string, fonte string, tabela string, ok boolean, linhas bigint, erro string, at timestamp_ntz"
 
 
@@ -50,49 +58,62 @@ def _count_current(spark: SparkSession, path: str) -> int:
     return 0 if df is None else df.count()
 
 
-def full_lakehouse_refresh(spark: SparkSession, landing_root: str, lake_root: str,
-                           run_id: str | None = None) -> DataFrame:
-    """Run the whole ingestion into ``lake_root``; return (``tabela``, ``linhas``) per written table."""
-    run_id = run_id or dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-
-    dim_crop = upsert_dim_crop(spark, existing=L.read_table(spark, f"{lake_root}/dim_cultura"))
-    L.write_snapshot(dim_crop, f"{lake_root}/dim_cultura")
+def refresh_dimensions(spark: SparkSession, landing_root: str, lake_root: str) -> Landing:
+    """Add new crops and municipalities to the stored dimensions; the landing, reading its ids from them."""
+    L.write_snapshot(upsert_dim_crop(spark, existing=L.read_table(spark, f"{lake_root}/dim_cultura")), f"{lake_root}/dim_cultura")
     municipios = spark.read.parquet(f"{landing_root.rstrip('/')}/municipios_ibge.parquet")
     dim_mun = build_municipality_dimension(municipios, existing=L.read_table(spark, f"{lake_root}/dim_municipio"))
     L.write_snapshot(dim_mun, f"{lake_root}/dim_municipio")
-    lake = Landing(
+    return Landing(
         spark,
         landing_root,
         dim_cultura=L.read_table(spark, f"{lake_root}/dim_cultura"),
         dim_municipio=L.read_table(spark, f"{lake_root}/dim_municipio"),
     )
 
-    outcomes = []
-    for table, job, source, parts in FACTS:
-        started = dt.datetime.now(dt.UTC).replace(tzinfo=None)
-        try:
-            if table == "fato_registro_cultivares":
-                dim_maint = upsert_dim_maintainer(
-                    lake.lines("rnc_cultivares", ["mantenedor"]),
-                    existing=L.read_table(spark, f"{lake_root}/dim_mantenedor"),
-                )
-                L.write_snapshot(dim_maint, f"{lake_root}/dim_mantenedor")
-                fact = I.ingest_cultivars(lake, dim_maint=L.read_table(spark, f"{lake_root}/dim_mantenedor"))
-            else:
-                fact = job(lake)
-            if table == "fato_meteorologia":
-                fact = fact.withColumn("ano", F.year("data"))
-            written = L.write_snapshot(fact, f"{lake_root}/{table}", parts)
-            rows = 0 if written is None else _count_current(spark, f"{lake_root}/{table}")
-            outcomes.append((run_id, source, table, True, rows, None, started))
-        except Exception as exc:
-            outcomes.append((run_id, source, table, False, None, f"{type(exc).__name__}: {exc}", started))
-
-    for source, stage in I.STAGES.items():
-        try:
-            I.quarantine_of(stage(lake)).write.mode("errorifexists").parquet(f"{lake_root}/_quarantine/run_id={run_id}/{source}")
-        except Exception as exc:
-            outcomes.append((run_id, source, f"_quarantine/{source}", False, None, f"{type(exc).__name__}: {exc}", dt.datetime.now(dt.UTC).replace(tzinfo=None)))
+
+def _stage(lake: Landing, source: str, lake_root: str, store: Callable[[DataFrame], DataFrame]) -> I.Staged:
+    """Cleaned and checked lines of a source, stored once for its facts, its quarantine and its profile."""
+    if source == "rnc_cultivares":
+        existing = L.read_table(lake.spark, f"{lake_root}/dim_mantenedor")
+        L.write_snapshot(upsert_dim_maintainer(lake.lines(source, ["mantenedor"]), existing=existing), f"{lake_root}/dim_mantenedor")
+        staged = I.stage_cultivars(lake, L.read_table(lake.spark, f"{lake_root}/dim_mantenedor"))
+    else:
+        staged = I.STAGES[source](lake)
+    return replace(staged, rows=store(staged.rows))
+
+
+def full_lakehouse_refresh(spark: SparkSession, landing_root: str, lake_root: str,
+                           run_id: str | None = None) -> DataFrame:
+    """Run the whole ingestion into ``lake_root``; return (``tabela``, ``linhas``) per written table."""
+    run_id = run_id or dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    lake = refresh_dimensions(spark, landing_root, lake_root)
+
+    outcomes, stages = [], {}
+    now = lambda: dt.datetime.now(dt.UTC).replace(tzinfo=None)
+    with temporary_tables(spark) as store:
+        for table, job, source, parts in FACTS:
+            started, landed = now(), LANDED_AS.get(source, source)
+            try:
+                if landed in I.STAGES:
+                    stages[landed] = stages.get(landed) or _stage(lake, landed, lake_root, store)
+                    fact = job(lake, staged=stages[landed])
+                else:
+                    fact = job(lake)
+                if table == "fato_meteorologia":
+                    fact = fact.withColumn("ano", F.year("data"))
+                written = L.write_snapshot(fact, f"{lake_root}/{table}", parts)
+                rows = 0 if written is None else _count_current(spark, f"{lake_root}/{table}")
+                outcomes.append((run_id, source, table, True, rows, None, started))
+            except Exception as exc:
+                outcomes.append((run_id, source, table, False, None, f"{type(exc).__name__}: {exc}", started))
+
+        for source, staged in stages.items():
+            try:
+                I.quarantine_of(staged).write.mode("errorifexists").parquet(f"{lake_root}/_quarantine/run_id={run_id}/{source}")
+                cleaning_profile(lake, [staged]).write.mode("append").json(f"{lake_root}/_runs/profile/run_id={run_id}")
+            except Exception as exc:
+                outcomes.append((run_id, source, f"_quarantine/{source}", False, None, f"{type(exc).__name__}: {exc}", now()))
 
     runs = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     runs.write.mode("append").json(f"{lake_root}/_runs/outcomes")
@@ -176,6 +197,18 @@ def assert_manifest(manifest: DataFrame) -> None:
 
 # ------------------------------------------------------------------ jobs
 
+def stored_crops(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Crop dimension of a new lakehouse after two loads; the second finds every crop there and adds none."""
+    lake_root = f"{shared_dir(spark).rstrip('/')}/lavoura-lake-{uuid.uuid4().hex}"
+    refresh_dimensions(spark, landing_root, lake_root)
+    return refresh_dimensions(spark, landing_root, lake_root).dim_cultura.select("id_cultura", "nome_padronizado")
+
+
+def list_stored_crops(spark: SparkSession, landing_root: str, cultura: str | None = None) -> DataFrame:
+    """Crops of the stored dimension, all or the one named."""
+    return list_crops(stored_crops(spark, landing_root), cultura)
+
+
 def lakehouse_for(spark: SparkSession, landing_root: str) -> str:
     """A lakehouse refreshed from ``landing_root`` in a new folder of the shared checkpoint folder."""
     lake_root = f"{shared_dir(spark).rstrip('/')}/lavoura-lake-{uuid.uuid4().hex}"

@@ -200,11 +200,6 @@ def first_registrations_job(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def upsert_dim_crop_job(spark: SparkSession, root: str) -> DataFrame:
-    """Crop dimension after inserting the seeded crops."""
-    return Landing.of(spark, root).dim_cultura.select("id_cultura", "nome_padronizado")
-
-
 def build_municipality_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """Municipality dimension from the official list."""
     return Landing.of(spark, root).dim_municipio.select("id_municipio", "codigo_ibge", "nome", "uf")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,22 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/lavoura-tables/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores frames like :func:`materialize`, in a new folder that is removed at the end.
+
+    For jobs that write all their results before they return.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark).rstrip('/')}/lavoura-run-{uuid.uuid4().hex}")
+
+    def store(df: DataFrame) -> DataFrame:
+        table = f"{path.toString()}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(table)
+        return spark.read.parquet(table)
+
+    try:
+        yield store
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lavoura.operators.quality import CONTRACTS, ContractViolation, enforce, failure_report, with_failures
 from lavoura.plans import ingest as I
+from lavoura.plans.audit import cleaning_profile
 from lavoura.operators.reshape import read_by_crop, write_by_crop
 from lavoura.plans.lake import Landing
 from lavoura.plans.tables import split_by_crop_job
+from lavoura.session import temporary_tables
 from lavoura.sources import files
 from lavoura.sources import lakehouse as L
 from lavoura.streaming.risk_stream import deal_by_landing, incremental_risk_ingest, incremental_risk_ingest_job, read_fact
@@ -178,6 +180,20 @@ def test_refresh_is_idempotent(spark, sf001, scratch):
     assert manifest_passes(lakehouse_manifest(spark, lake_root)) == all(r["linhas"] for r in manifest.values())
     lake = Landing(spark, sf001)
     assert first["fato_risco_zarc"] == I.ingest_climate_risk(lake).count()
+    profile = lambda rows: sorted(tuple(r[c] for c in ("fonte", "linhas", "linhas_distintas", "quarentena", "sem_id", "culturas")) for r in rows)
+    written = spark.read.schema("fonte string, linhas long, linhas_distintas long, quarentena long, sem_id long, culturas long").json(f"{lake_root}/_runs/profile/run_id=a")
+    assert profile(written.collect()) == profile(cleaning_profile(lake, I.line_stages(lake)).collect())
+    failed = {r[0]: r[3] for r in profile(written.collect())}
+    for source, n in failed.items():
+        assert spark.read.parquet(f"{lake_root}/_quarantine/run_id=a/{source}").count() == n
+
+
+def test_tables_of_a_run_are_removed_with_it(spark):
+    with temporary_tables(spark) as store:
+        kept = store(spark.range(3))
+        folder = kept.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+        assert kept.count() == 3 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
 
 
 def test_approximate_count_within_bound(spark, sf01):

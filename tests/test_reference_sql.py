@@ -7,6 +7,7 @@ from lavoura.plans import aggregates as A
 from lavoura.plans import audit as AU
 from lavoura.plans import ingest as I
 from lavoura.plans import listings as LS
+from lavoura.plans import refresh as RF
 from lavoura.plans import reports as R
 from lavoura.plans import tables as T
 from lavoura.plans.lake import Landing
@@ -30,8 +31,8 @@ CASES = [
     ("resolve_maintainer", T.resolve_maintainer_job, T.MAINTAINER_IDS_SQL),
     ("resolve_municipality_code", T.resolve_municipality_code_job, T.RISK_MUNICIPALITY_IDS_SQL),
     ("resolve_municipality_name", T.resolve_municipality_name_job, T.SITE_MUNICIPALITY_IDS_SQL),
-    ("upsert_dim_crop", T.upsert_dim_crop_job, T.SEEDED_CROPS_SQL),
-    ("list_crops", LS.list_crops_job, LS.CROP_LISTING_SQL),
+    ("upsert_dim_crop", RF.stored_crops, T.SEEDED_CROPS_SQL),
+    ("list_crops", RF.list_stored_crops, LS.CROP_LISTING_SQL),
     ("list_municipalities", LS.list_municipalities_job, LS.MUNICIPALITY_LISTING_SQL),
     ("ingest_weather", I.ingest_weather_job, I.DAILY_WEATHER_SQL),
     ("ingest_fertilizer_sites", I.ingest_fertilizer_sites_job, I.FERTILIZER_SITES_SQL),
