@@ -8,7 +8,7 @@ result to the keys they want.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import ceiling_band, leading_year, nz, r2, threshold_band, year_month_key
@@ -43,13 +43,13 @@ def _municipalities(lake: Landing) -> DataFrame:
 
 # ---------------------------------------------------------------- municipal profile
 
-def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake: Landing) -> DataFrame:
-    """Harvest, dominant risk, climate summary and crop-failure flag per municipality, crop and year.
+def harvest_results(pam: DataFrame) -> DataFrame:
+    """One harvest (``resultado_safra``) per municipality, crop and year.
 
     Where several production rows share a key, the row with the smallest
     area, then the smallest tonnes, is the harvest.
     """
-    harvest = pam.groupBy("id_municipio", "id_cultura", "ano").agg(
+    return pam.groupBy("id_municipio", "id_cultura", "ano").agg(
         F.min_by(
             F.struct(
                 F.col("ano").alias("ano"),
@@ -59,6 +59,22 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             F.struct("area_plantada_ha", "qtde_produzida_ton"),
         ).alias("resultado_safra")
     )
+
+
+def harvest_failed() -> Column:
+    """Whether ``resultado_safra`` is a failure: nothing planted, or under one tonne per hectare; null if unknown."""
+    area = F.col("resultado_safra.area_plantada_ha")
+    tonnes = F.col("resultado_safra.qtde_produzida_ton")
+    return (
+        F.when(area.isNull() | tonnes.isNull(), F.lit(None).cast("boolean"))
+        .when(area <= 0, F.lit(True))
+        .otherwise(tonnes / area < 1.0)
+    )
+
+
+def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake: Landing) -> DataFrame:
+    """Harvest, dominant risk, climate summary and crop-failure flag per municipality, crop and year."""
+    harvest = harvest_results(pam)
     # Both aggregates collapse to their key cardinality (municipalities x
     # crops x risk values, municipalities x years) in partial aggregation
     # before the shuffle, so they run over all keys and join afterwards.
@@ -75,13 +91,6 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             ),
         ).alias("resumo_climatico"),
     )
-    area = F.col("resultado_safra.area_plantada_ha")
-    tonnes = F.col("resultado_safra.qtde_produzida_ton")
-    failure = (
-        F.when(area.isNull() | tonnes.isNull(), F.lit(None).cast("boolean"))
-        .when(area <= 0, F.lit(True))
-        .otherwise(tonnes / area < 1.0)
-    )
     return (
         harvest.join(_municipalities(lake), "id_municipio")
         .join(_crop_names(lake), "id_cultura")
@@ -97,7 +106,7 @@ def municipal_profile(pam: DataFrame, risk: DataFrame, weather: DataFrame, lake:
             "resultado_safra",
             "risco_zarc_predominante",
             "resumo_climatico",
-            failure.alias("ocorreu_quebra_safra"),
+            harvest_failed().alias("ocorreu_quebra_safra"),
         )
     )
 

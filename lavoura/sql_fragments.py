@@ -244,10 +244,10 @@ SELECT * FROM x WHERE id_cultura IS NOT NULL AND cultura IS NOT NULL
 """
 
 
-def prices(datasets: tuple[str, ...], weekly: bool) -> str:
+def prices(datasets: tuple[str, ...], weekly: bool, line: bool = False) -> str:
     listed = ", ".join(f"'{d}'" for d in datasets)
     extra = (f", {integer_or_zero('l.semana')} AS semana, {wtrim('l.data_inicial_final_semana')} AS data_referencia"
-             if weekly else "")
+             if weekly else "") + (", l.source_file, l.line_no" if line else "")
     return f"""
 WITH l AS {lines('conab_precos')}, c AS ({crop_ids("SELECT produto AS raw FROM conab_precos")}), dim AS ({DIM_MUNICIPIO}),
 x AS (

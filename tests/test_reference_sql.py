@@ -7,9 +7,12 @@ from lavoura.plans import aggregates as A
 from lavoura.plans import audit as AU
 from lavoura.plans import ingest as I
 from lavoura.plans import listings as LS
+from lavoura.plans import price_checks as PC
 from lavoura.plans import refresh as RF
+from lavoura.plans import registrations as RG
 from lavoura.plans import reports as R
 from lavoura.plans import tables as T
+from lavoura.plans import weather_cover as W
 from lavoura.plans.lake import Landing
 from lavoura.plans.listings import list_municipalities
 
@@ -76,13 +79,18 @@ CASES = [
     ("municipal_profile", R.municipal_profile_job, R.MUNICIPAL_PROFILE_SQL),
     ("input_dossier", R.input_dossier_job, R.INPUT_DOSSIER_SQL),
     ("paginate", LS.paginate_job, LS.FIRST_PAGE_SQL),
+    ("price_outliers", PC.price_outliers_job, PC.PRICE_OUTLIERS_SQL),
+    ("registration_history", RG.registration_history, RG.REGISTRATION_VERSIONS_SQL),
+    ("available_varieties", RG.available_varieties_job, RG.AVAILABLE_VARIETIES_SQL),
+    ("nearest_weather", W.nearest_weather_job, W.NEAREST_WEATHER_SQL),
+    ("harvest_loss_weather", W.harvest_loss_weather_job, W.HARVEST_LOSS_WEATHER_SQL),
     ("normalize_text", T.normalize_text_job, T.FOLDED_PEST_NAMES_SQL),
     ("resolve_survey_categories", T.resolve_survey_categories_job, T.SURVEY_CATEGORY_IDS_SQL),
 ]
 
 TABLES = ("municipios_ibge", "conab_precos", "sigef_producao", "zarc_risk", "sidra_responses", "open_meteo_responses",
           "rnc_cultivares", "sipeagro_estabelecimentos", "ndvi_safra", "conab_levantamento", "agrofit_produtos",
-          "sigef_reserva")
+          "sigef_reserva", "municipios_coords")
 
 
 def _norm(v):
