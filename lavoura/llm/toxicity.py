@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from .hashing import Words, batches, mix
 from .labelled import labelled_sample
 
-#: Common insults, the voter that needs no labels. A word counts with any ending.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting")
+#: Word lists in English, German, French and Spanish. Each is a voter that needs no labels; a word counts with any ending.
+LEXICONS = (
+    # names that people are called
+    ("idiot", "moron", "loser", "imbecile", "dumbass", "trottel", "versager", "dummkopf", "crétin", "imbécil", "abruti", "gilipollas"),
+    # contempt for what someone is
+    ("stupid", "worthless", "pathetic", "disgusting", "wertlos", "erbärmlich", "widerlich", "stupide", "minable", "dégoûtant", "estúpid", "patétic", "asqueros"),
+    # people as dirt or vermin
+    ("scum", "trash", "vermin", "subhuman", "abschaum", "ungeziefer", "ordure", "vermine", "escoria", "alimaña"),
+)
+#: Without labels: the log odds of a text that no list votes on, and what each list adds.
+PRIOR = (-4.0, 3.5)
 #: Bytes of a word's start that make a pattern; 0 is the whole word.
 STARTS = (4, 5, 6, 7, 8, 10, 0)
 
@@ -110,13 +119,14 @@ def _linear(x: np.ndarray, q: np.ndarray, damping: float = 0.3, rounds: int = 30
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, where: Column | None = None, max_labelled: int = 12_000, max_voters: int = 96, least_found: int = 5,
-    insults: tuple[str, ...] = INSULTS, id_col: str = "doc_id", text_col: str = "text",
+    max_candidates: int = 4_000, lexicons: tuple[tuple[str, ...], ...] = LEXICONS, id_col: str = "doc_id", text_col: str = "text",
 ) -> ToxicityModel:
     """A model of the label toxic (0 or 1) from at most max_labelled labelled documents drawn by hash.
 
-    where says which rows of labels may be drawn. Voters are the given insults, words, and starts of words that stand in
-    least_found toxic documents or more and in few others. They are chosen one by one for the toxic documents that
-    have under three voters so far, until max_voters or until a new one would serve too few.
+    where says which rows of labels may be drawn. Voters are the given lexicons, and words and starts of words that stand in
+    least_found toxic documents or more and in few others; of these the max_candidates found in most toxic documents are looked
+    at. They are chosen one by one for the toxic documents that have under three voters so far, until max_voters or until a
+    new one would serve too few. If no labelled document is toxic, nothing can be learnt, and the lexicons vote with the weights of PRIOR.
     """
     sample = labelled_sample(docs, labels, "toxic", max_labelled, id_col, text_col, where)
 
@@ -136,9 +146,9 @@ def fit_toxicity(
                     yield pd.DataFrame({"part": found.view(np.int64), "toxic": n * label, "other": n * (1 - label)})
 
     counts = sample.mapInPandas(count, "part long, toxic long, other long").groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    best = counts.where((F.col("toxic") >= least_found) & (F.col("toxic") >= 4 * F.col("other"))).orderBy(F.desc("toxic"), "other", "part").limit(4000).toPandas()
-    given = np.unique(np.concatenate([h for w in insults for h in _starts(w)]))
-    parts = np.unique(np.concatenate([best["part"].to_numpy(np.int64).view(np.uint64), given]))
+    best = counts.where((F.col("toxic") >= least_found) & (F.col("toxic") >= 4 * F.col("other"))).orderBy(F.desc("toxic"), "other", "part").limit(max_candidates).toPandas()
+    given = [np.concatenate([h for w in words for h in _starts(w)]) for words in lexicons]
+    parts = np.unique(np.concatenate([best["part"].to_numpy(np.int64).view(np.uint64), *given]))
 
     def hits(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in found:
@@ -153,12 +163,12 @@ def fit_toxicity(
     for row, places in zip(votes, rows["hits"], strict=True):
         row[np.asarray(places, int)] = True
 
-    voter, chosen = np.full(len(parts), -1), [np.isin(parts, given)]
-    voter[chosen[0]] = 0
-    served = (votes[:, chosen[0]].sum(1) > 0).astype(int) if len(rows) else np.zeros(0, int)
-    toxic = votes[labelled == 1].astype(np.float32)
-    served = served[labelled == 1]
-    for v in range(1, max_voters):
+    voter, toxic = np.full(len(parts), -1), votes[labelled == 1].astype(np.float32)
+    served = np.zeros(len(toxic), int)
+    for v, words in enumerate(given):
+        voter[of_list := np.isin(parts, words)] = v
+        served += toxic[:, of_list].any(1)
+    for v in range(len(given), max_voters):
         gain = np.where(voter < 0, (served < 3) @ toxic, 0) if len(toxic) else np.zeros(len(parts))
         if gain.max() < max(least_found, 0.002 * len(toxic)):
             break
@@ -166,7 +176,9 @@ def fit_toxicity(
         served = served + (toxic[:, k] > 0)
     kept = voter >= 0
     model = ToxicityModel(parts[kept], voter[kept], np.zeros(voter.max() + 3))
-    if len(rows):
+    if not len(toxic):
+        model.weights[: len(given) + 1] = [PRIOR[0], *[PRIOR[1]] * len(given)]
+    else:
         by_voter = np.zeros((len(rows), voter.max() + 1))
         for k in np.flatnonzero(kept):
             by_voter[:, voter[k]] = np.maximum(by_voter[:, voter[k]], votes[:, k])

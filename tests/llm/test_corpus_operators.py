@@ -178,7 +178,17 @@ def test_toxicity_on_held_out_texts(spark):
     got = {r.doc_id: r for r in toxicity(docs, fit_toxicity(docs, labels)).collect()}
     right = [got[i].predicted == (i % 5 == 0) for i in range(400, 600)]
     assert sum(right) >= 195 and got[900].predicted == got[901].predicted == 0
-    assert toxicity(docs, fit_toxicity(docs, labels.limit(0))).count() == len(rows)
+
+
+def test_toxicity_without_toxic_labels_goes_by_the_word_lists(spark):
+    # made-up insults
+    rng, insults = random.Random(8), ["What an IDIOT, really.", "du bist wertlos", "eres escoria y un imbécil", "ces minables"]
+    docs = docs_of(spark, [(i, f"{prose(rng, 30)} {t}", "a") for i, t in enumerate([*insults, "A kind word.", ""])] + [(9, None, "a")])
+    for labels in ([], [(4, 0), (5, 0)]):
+        model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        got = {r.doc_id: (r.predicted, r.score) for r in toxicity(docs, model).collect()}
+        assert {i for i, (predicted, _) in got.items() if predicted} == {0, 1, 2, 3}
+        assert got[2][1] > got[1][1] > 0.3 and got[4][1] == got[5][1] == got[9][1] < 0.05
 
 
 def test_targets_share_the_total_by_weight_up_to_the_cap(spark):
