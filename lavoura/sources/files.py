@@ -7,13 +7,13 @@ cleaning jobs parse values explicitly.
 from __future__ import annotations
 
 import csv
-import gzip
-import io
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from . import lakehouse as L
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -109,21 +109,20 @@ def scan_skip_bad_lines(spark: SparkSession, path: str, sep: str = ";") -> tuple
     return rows, skipped
 
 
-def _gzip_rows(names: list[str], sep: str):
-    import pandas as pd
+def _named_as_gzip(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths of gzip files, copied to the shared folder under a ``.gz`` name where theirs doesn't say what they are.
 
-    def parse(batches):
-        for batch in batches:
-            for content in batch["content"]:
-                text = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(content)), encoding="utf-8", newline="")
-                reader = pd.read_csv(
-                    text, sep=sep, dtype=str, keep_default_na=False, na_values=[""], quotechar='"', doublequote=True,
-                    header=0, names=names, index_col=False, chunksize=20_000,
-                )
-                for chunk in reader:
-                    yield chunk.astype(object).where(chunk.notna(), None)
-
-    return parse
+    Spark tells a compressed file by its name alone. Copies stream the packed bytes in small blocks, whatever the file's size.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, out = f"{shared_dir(spark).rstrip('/')}/lavoura-packed/{uuid.uuid4().hex}", []
+    for i, path in enumerate(paths):
+        if not path.endswith(".gz"):
+            (fs, source), (shared, copy) = L._fs(spark, path), L._fs(spark, f"{folder}/{i}.gz")
+            hadoop.FileUtil.copy(fs, source, shared, copy, False, conf)
+            path = copy.toString()
+        out.append(path)
+    return out
 
 
 def read_header(spark: SparkSession, path: str, sep: str) -> tuple[bool, tuple[str, ...]]:
@@ -146,15 +145,12 @@ def read_header(spark: SparkSession, path: str, sep: str) -> tuple[bool, tuple[s
 
 
 def read_files(spark: SparkSession, paths: list[str], names: list[str], sep: str = ";", packed: bool = False) -> DataFrame:
-    """Files that share a header, as text columns called ``names``.
+    """Files that share a header, as text columns called ``names``; ``packed`` if they are gzip-compressed.
 
-    Plain files go through the CSV reader. Gzip files, whose names may hide it from Spark, are unpacked as streams on the
-    executors, one task for each file, as gzip can't be split.
+    A compressed file is one task, as gzip can't be split.
     """
     schema = ", ".join(f"`{n}` string" for n in names)
-    if not packed:
-        return _csv(spark, sep).schema(schema).csv(paths)
-    return spark.read.format("binaryFile").load(paths).select("content").mapInPandas(_gzip_rows(names, sep), schema)
+    return _csv(spark, sep).schema(schema).csv(_named_as_gzip(spark, paths) if packed else paths)
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
