@@ -29,6 +29,11 @@ def shuffle_files(spark) -> int:
     return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
 
 
+@F.udf(StringType())
+def open_folders(_):
+    return TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters")
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
     assert materialize(spark.range(1000).groupBy(F.col("id") % 7).count()).count() == 7
@@ -36,3 +41,12 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     while shuffle_files(spark) > before and time.time() < until:
         time.sleep(0.2)
     assert shuffle_files(spark) <= before
+
+
+def test_folders_are_written_without_sorting_all_rows(spark, scratch):
+    rows = spark.range(20).select((F.col("id") % 3).alias("part"), open_folders("id").alias("open"))
+    L.write_snapshot(rows, f"{scratch}/facts", ["part"])
+    assert {r.open for r in L.read_table(spark, f"{scratch}/facts").collect()} == {"100"}
+    lines = spark.createDataFrame([("soja",), ("Milho",)], "nome_cultura string")
+    write_by_crop(lines.withColumn("open", open_folders("nome_cultura")), ("soja", "milho"), f"{scratch}/crops")
+    assert {(r.crop, r.open) for r in spark.read.parquet(f"{scratch}/crops").collect()} == {("soja", "100"), ("milho", "100")}
