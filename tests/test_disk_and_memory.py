@@ -34,6 +34,18 @@ def open_folders(_):
     return TaskContext.get().getLocalProperty("spark.sql.maxConcurrentOutputFileWriters")
 
 
+def test_lines_are_compared_with_their_periods_in_one_text(spark):
+    # Control characters in period texts are made up for the test.
+    rows = [
+        ("a", 1, "20", None, ""), ("a", 1, "20", None, ""), ("a", 2, None, None, None), ("a", 3, "\x1e", "x\x1fy", None),
+        ("a", 3, "\x1e", "x\x1fy", None), ("a", 4, "", "20", None), ("a", 4, "20", "", None), (None, None, "1", "2", "3"),
+    ]
+    lines = distinct_lines(spark.createDataFrame(rows, "source_file string, line_no long, dec1 string, dec2 string, dec3 string"))
+    assert lines.columns == ["source_file", "line_no", "dec1", "dec2", "dec3"]
+    assert sorted(map(tuple, lines.collect()), key=repr) == sorted(set(rows), key=repr)
+    assert "dec2" not in next(x for x in plan(lines).splitlines() if "hashpartitioning" in x)
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
     assert materialize(spark.range(1000).groupBy(F.col("id") % 7).count()).count() == 7
