@@ -48,11 +48,12 @@ def test_lines_are_compared_with_their_periods_in_one_text(spark):
 
 def test_stored_tables_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
-    assert materialize(spark.range(1000).groupBy(F.col("id") % 7).count()).count() == 7
+    stored = materialize(spark.range(1000).groupBy(F.col("id") % 7).count())
     until = time.time() + 10
     while shuffle_files(spark) > before and time.time() < until:
         time.sleep(0.2)
     assert shuffle_files(spark) <= before
+    assert stored.count() == 7
 
 
 def test_folders_are_written_without_sorting_all_rows(spark, scratch):
@@ -62,3 +63,16 @@ def test_folders_are_written_without_sorting_all_rows(spark, scratch):
     lines = spark.createDataFrame([("soja",), ("Milho",)], "nome_cultura string")
     write_by_crop(lines.withColumn("open", open_folders("nome_cultura")), ("soja", "milho"), f"{scratch}/crops")
     assert {(r.crop, r.open) for r in spark.read.parquet(f"{scratch}/crops").collect()} == {("soja", "100"), ("milho", "100")}
+
+
+def test_raw_files_are_cleaned_once_for_quarantine_and_fact(spark, scratch, monkeypatch):
+    calls, stage = [], I.stage_ndvi
+    counted = lambda lake: calls.append(1) or stage(lake)
+    monkeypatch.setattr(I, "stage_ndvi", counted)
+    monkeypatch.setitem(I.STAGES, "ndvi_safra", counted)
+    for source in LAYOUTS:
+        (Path(scratch) / "raw" / source).mkdir(parents=True)
+    municipios = spark.createDataFrame([(1, "A")], "id long, nome string").limit(0)
+    monkeypatch.setattr("lavoura.plans.raw_files.build_municipality_dimension", lambda *_: spark.createDataFrame([(1, "1100015", "A", "RO")], "id_municipio int, codigo_ibge string, nome string, uf string"))
+    assert {r.linhas for r in load_raw_files(spark, f"{scratch}/raw", municipios, f"{scratch}/lake").collect()} == {0}
+    assert len(calls) == 1
