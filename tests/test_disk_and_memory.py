@@ -46,6 +46,15 @@ def test_lines_are_compared_with_their_periods_in_one_text(spark):
     assert "dec2" not in next(x for x in plan(lines).splitlines() if "hashpartitioning" in x)
 
 
+def test_large_tables_are_dealt_out_before_their_lines_are_compared(spark):
+    line = F.col("id") % 1_100_000
+    landed = spark.range(1_200_000).select((line % 3).cast("string").alias("source_file"), line.alias("line_no"))
+    lines = distinct_lines(landed)
+    before_shuffle = plan(lines).split("Exchange hashpartitioning")[1]
+    assert "Aggregate" not in before_shuffle
+    assert lines.count() == 1_100_000
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
     stored = materialize(spark.range(1000).groupBy(F.col("id") % 7).count())
