@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from lavoura.operators.reshape import write_by_crop
 from lavoura.plans import ingest as I
+from lavoura.plans.lake import Landing
 from lavoura.plans.raw_files import load_raw_files
 from lavoura.session import materialize
 from lavoura.sources import lakehouse as L
@@ -55,6 +56,21 @@ def test_large_tables_are_dealt_out_before_their_lines_are_compared(spark):
     assert lines.count() == 1_100_000
 
 
+def test_many_weather_bodies_are_dealt_out_before_their_days_are_sorted(spark, scratch):
+    # Weather made up for the test: every municipality is fetched 300 times, and the newest response has the most rain.
+    body = F.format_string('{"daily": {"time": ["2024-01-01", "2024-01-02"], "precipitation_sum": [%d.0, null]}}', "id")
+    code = F.when(F.col("id") % 4 == 0, "1100015").when(F.col("id") % 4 == 1, "1100023").when(F.col("id") % 4 == 2, "1100031").otherwise("1100049")
+    fetched = F.timestamp_seconds(F.col("id") + 1_700_000_000)
+    responses = spark.range(0, 1200, 1, 1).select(F.col("id").alias("response_id"), code.alias("codigo_ibge"), fetched.alias("fetched_at"), body.alias("body"))
+    responses.write.parquet(f"{scratch}/open_meteo_responses.parquet")
+    towns = spark.createDataFrame([(1, "1100015"), (2, "1100023"), (3, "1100031"), (4, "1100049")], "id_municipio int, codigo_ibge string")
+    weather = I.ingest_weather(Landing(spark, scratch, dim_municipio=towns))
+    scan_to_aggregate = plan(weather).split("SortAggregate")[-1]
+    assert "hashpartitioning(response_id" in scan_to_aggregate
+    rain = {(r.id_municipio, r.data.day): r.precipitacao_total_mm for r in weather.collect()}
+    assert rain == {(i, 1): 1195.0 + i for i in range(1, 5)} | {(i, 2): None for i in range(1, 5)}
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     before = shuffle_files(spark)
     stored = materialize(spark.range(1000).groupBy(F.col("id") % 7).count())
